@@ -63,3 +63,32 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     root = checkpoint_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Functions run by ``mapInPandas`` refer to library modules, so workers must be
+    able to import them; a zip of the package is added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    marker = "spark.panelfx.shipped"
+    if sc.getConf().get(marker, "") == "true" or getattr(sc, "_panelfx_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = checkpoint_root(spark)
+    local_root = root[len("file:"):] if root.startswith("file:") else root
+    folder = local_root if local_root.startswith("/") else tempfile.mkdtemp(prefix="panelfx-py-")
+    os.makedirs(f"{folder}/_pyfiles", exist_ok=True)
+    path = f"{folder}/_pyfiles/panelfx-{uuid.uuid4().hex}.zip"
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(path)
+    sc._panelfx_shipped = True
