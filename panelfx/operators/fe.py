@@ -59,6 +59,7 @@ class Design:
     weight: str | None = None
     cluster: str | None = None
     intercept: bool = False
+    tags: list[str] = field(default_factory=list)   # extra keys carried through the reduction
 
 
 @dataclass
@@ -126,7 +127,7 @@ def _pairs(n: int) -> list[tuple[int, int]]:
 def _reduce(df: DataFrame, d: Design, cont: list[str]) -> DataFrame:
     """Moments per (group, cell, cluster, shared index, term index)."""
     w = F.col("_w")
-    keys = ["_grp", "_cell", "_clu", "_s", "_t"]
+    keys = ["_grp", "_cell", "_clu", "_s", "_t"] + list(d.tags)
     aggs = [F.count(F.lit(1)).alias("n"), F.sum(w).alias("W")]
     for j, c in enumerate(cont):
         aggs.append(F.sum(w * F.col(c)).alias(f"c{j}"))
@@ -563,3 +564,46 @@ def fitted_part(fit_: Fit, rows: DataFrame, outcome: int = 0) -> DataFrame:
         xb = xb + shift
     drop = [c for c in ["_s", "_t", "_bs", "_bt", "_cell", "_alpha", "_xbar", "_gamma"] if c in out.columns]
     return out.withColumn("_fit", xb).drop(*drop)
+
+
+def design_projection(fit_: Fit, proj: np.ndarray) -> DataFrame:
+    """Per tag value: ``sum over its rows of w * X~ (after absorption)`` projected by ``proj``.
+
+    With ``proj = bread @ selector`` this is the coefficient vector obtained when a
+    tag's indicator replaces the outcome (Frisch-Waugh-Lovell), for every tag at once.
+    Returns the tag columns and ``p0..p{n-1}``.
+    """
+    d = fit_.design
+    lay = _Layout(d, len(fit_.shared_levels), len(fit_.term_levels))
+    kk = fit_.kept_index()
+    n_a = proj.shape[1]
+
+    def run(batches):
+        parts = [b for b in batches]
+        if not parts:
+            return
+        pdf = pd.concat(parts, ignore_index=True)
+        if len(pdf) == 0:
+            return
+        st = _cell_and_slope(pdf, lay)
+        A, W = st["A"], st["W"]
+        if lay.absorbed:
+            m = np.zeros((len(st["Wc"]), lay.K))
+            g = st["Wc"] > 0
+            m[g] = st["S"][g] / st["Wc"][g, None]
+            sums = A - W[:, None] * m[st["cinv"]]
+            if lay.slope:
+                z = st["x1"] - W * st["xbar"][st["cinv"]]
+                sums = sums - z[:, None] * st["rho"][st["ginv_row"]]
+        else:
+            sums = A
+        psi = sums[:, kk] @ proj
+        out = pdf[list(d.tags)].copy()
+        for j in range(n_a):
+            out[f"p{j}"] = psi[:, j]
+        yield out
+
+    schema = T.StructType([fit_.reduced.schema[c] for c in d.tags]
+                          + [T.StructField(f"p{j}", T.DoubleType()) for j in range(n_a)])
+    rows = fit_.reduced.mapInPandas(run, schema)
+    return rows.groupBy(*d.tags).agg(*[F.sum(f"p{j}").alias(f"p{j}") for j in range(n_a)])
