@@ -247,7 +247,11 @@ def _cell_and_slope(pdf: pd.DataFrame, lay: _Layout):
 
 
 def _moment_partials(lay: _Layout):
-    """Per partition: the non-zero entries of its share of the within cross-product."""
+    """Per partition: the non-zero entries of its share of the within cross-product.
+
+    Only the columns that occur in the partition are materialised, so wide term
+    sets (cohort-by-event cells) cost what the partition's groups touch.
+    """
     def run(batches):
         parts = [b for b in batches]
         if not parts:
@@ -257,34 +261,37 @@ def _moment_partials(lay: _Layout):
             return
         st = _cell_and_slope(pdf, lay)
         A, W = st["A"], st["W"]
-        K = lay.K
+        active = np.flatnonzero((A != 0).any(axis=0))
+        active = np.union1d(active, np.arange(lay.off_c, lay.K))
+        cont = np.searchsorted(active, np.arange(lay.off_c, lay.K))
+        Aa = A[:, active]
         # Raw X'WX: indicator blocks from W, indicator-continuous from weighted sums,
         # continuous-continuous from the paired sums.
-        E = np.zeros((len(pdf), K))
-        ind = A.copy()
-        ind[:, lay.off_c:] = 0.0
+        ind = Aa.copy()
+        ind[:, cont] = 0.0
+        E = np.zeros_like(Aa)
         nz = W > 0
         E[nz] = ind[nz] / W[nz, None]
         M = (E * W[:, None]).T @ E
-        C = np.zeros((len(pdf), K))
-        C[:, lay.off_c:] = A[:, lay.off_c:]
+        C = np.zeros_like(Aa)
+        C[:, cont] = Aa[:, cont]
         M += E.T @ C + C.T @ E
         for a, b in _pairs(lay.n_cont):
             v = pdf[f"cc{a}_{b}"].to_numpy(float).sum()
-            M[lay.off_c + a, lay.off_c + b] += v
+            M[cont[a], cont[b]] += v
             if a != b:
-                M[lay.off_c + b, lay.off_c + a] += v
+                M[cont[b], cont[a]] += v
         if lay.absorbed:
-            S, Wc = st["S"], st["Wc"]
+            S, Wc = st["S"][:, active], st["Wc"]
             good = Wc > 0
             Sg = S[good]
             M -= (Sg / Wc[good, None]).T @ Sg
             if lay.slope:
-                R, q, ok = st["R"], st["q"], st["ok"]
+                R, q, ok = st["R"][:, active], st["q"], st["ok"]
                 M -= (R[ok] / q[ok, None]).T @ R[ok]
         ii, jj = np.nonzero(np.triu(M))
         if len(ii):
-            yield pd.DataFrame({"i": ii.astype(np.int32), "j": jj.astype(np.int32), "v": M[ii, jj]})
+            yield pd.DataFrame({"i": active[ii].astype(np.int32), "j": active[jj].astype(np.int32), "v": M[ii, jj]})
     return run
 
 
