@@ -32,13 +32,15 @@ VERSION_COLUMNS = ingest.VERSION_ORDER
 
 
 def reading_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """The raw readings as a file stream over the folder (schema taken from the stored table).
+    """The raw readings as a file stream (schema taken from the stored table).
 
-    Files named ``area_days*.parquet`` in ``data_dir`` are picked up as they land.
+    Everything matching ``area_days*.parquet`` in ``data_dir`` is picked up as it lands:
+    single files and table folders of part files alike, so new extracts can be
+    dropped beside the table.
     """
     schema = read_table(spark, data_dir, "area_days").schema
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .option("pathGlobFilter", "area_days*.parquet").parquet(data_dir))
+            .parquet(f"{data_dir.rstrip('/')}/area_days*.parquet"))
 
 
 def _clean_batch(batch: DataFrame, areas: DataFrame) -> tuple[DataFrame, DataFrame]:
