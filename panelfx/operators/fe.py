@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelfx.operators.panel import MAX_SMALL_DIMENSION
+from panelfx import reuse
 from panelfx.session import ship_package
 
 DROP_TOLERANCE = 1e-9
@@ -328,7 +329,7 @@ def fit(df: DataFrame, design: Design, partitions: int | None = None) -> Fit:
     lay = _Layout(design, len(shared_levels), len(term_levels))
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    reduced = _reduce(rows, design, cont).repartition(n_parts, "_grp").cache()
+    reduced = reuse.keep(_reduce(rows, design, cont).repartition(n_parts, "_grp"), outside=True)
     entries = (reduced.mapInPandas(_moment_partials(lay), "i int, j int, v double")
                .groupBy("i", "j").agg(F.sum("v").alias("v")).collect())
     M = np.zeros((lay.K, lay.K))

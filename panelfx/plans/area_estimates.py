@@ -17,6 +17,7 @@ from panelfx.operators import diagnostics as dg
 from panelfx.operators import did, fe, imputation
 from panelfx.plans.area_panel import area_panel, prepare_area_panel
 from panelfx.plans.unit_estimates import Z95, _df, comparison_rows, COMPARISON_SCHEMA, two_stage_plain
+from panelfx.reuse import keep, small_table
 from panelfx.session import run_folder
 from panelfx.sources.tables import stage_table
 
@@ -26,7 +27,7 @@ REPORT_WINDOW = (-12, 18)
 
 
 def _obs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return area_panel(spark, data_dir).where(F.col("y").isNotNull())
+    return keep(area_panel(spark, data_dir).where(F.col("y").isNotNull()))
 
 
 def _weighted(p: DataFrame) -> DataFrame:
@@ -52,12 +53,14 @@ def _row_weights(resid: DataFrame) -> DataFrame:
     return resid.withColumn("weight_twfe", F.col("d_resid") / F.lit(sdd))
 
 
+@small_table
 def twfe_weight_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean implicit TWFE weight per cohort and month under rich effects, labelled."""
     w = _row_weights(rich_residuals(_obs(spark, data_dir))).withColumn("weight", F.col("weight_twfe"))
     return dg.weight_map(w, "cohort", "period").select("cohort", "period", "mean_weight", "n_rows", "label")
 
 
+@small_table
 def diagnose_area_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rich-effect TWFE diagnostics; writes row weights and residual slopes, returns the weight map.
 
@@ -90,6 +93,7 @@ def twfe_weighted_table(p: DataFrame) -> pd.DataFrame:
     return t[["rel_time", "coef", "se"]]
 
 
+@small_table
 def es_twfe_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted naive event study within +-24 months under rich effects, cluster-robust SEs."""
     return _df(spark, twfe_weighted_table(_weighted(_obs(spark, data_dir))), "rel_time int, coef double, se double")
@@ -122,6 +126,7 @@ def sunab_never_table(p: DataFrame) -> pd.DataFrame:
     return out[has]
 
 
+@small_table
 def es_sunab_never(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sun-Abraham with never-treated controls, weights and rich effects; event times -12..18."""
     return _df(spark, sunab_never_table(_weighted(_obs(spark, data_dir))), "rel_time int, coef double, se double")
@@ -160,6 +165,7 @@ def att_gt_cs_table(rows: DataFrame) -> DataFrame:
                     (F.col("key") - F.col("g")).cast("int").alias("rel_time"), att.alias("att"), se.alias("se"))
 
 
+@small_table
 def att_gt_cross_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted group-time effects on first-stage residuals, never-treated controls."""
     _, rows = first_stage_rows(_weighted(_obs(spark, data_dir)))
@@ -184,7 +190,7 @@ def _area_switchers(p: DataFrame, horizons) -> pd.DataFrame:
     cohorts, periods = did.cohorts_and_periods(cellp, "cohort", "period")
     spark = p.sparkSession
     tg = did.targets_frame(spark, did.switcher_targets(cohorts, periods, horizons))
-    changes = did.unit_changes(cellp, tg, unit="area_id", period="period").cache()
+    changes = keep(did.unit_changes(cellp, tg, unit="area_id", period="period"))
     comps = did.compare(did.change_cells(changes), tg)
     coefs = did.size_weighted(comps)
     se = did.score_se(did.event_scores(changes, comps, coefs))
@@ -207,15 +213,16 @@ def _weighted_means(rows: DataFrame, post_only: bool) -> pd.DataFrame:
                                           .alias("se")).toPandas())
 
 
+@small_table
 def estimate_area_panel_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every event-study estimator on the staged area panel, one table, event times -12..18."""
     folder = out_dir or run_folder(spark, "estimate_area_panel")
     staged = prepare_area_panel(spark, data_dir)
-    p = _weighted(staged).cache()
+    p = keep(_weighted(staged))
     parts = [comparison_rows("es_twfe_weighted", twfe_weighted_table(p), REPORT_WINDOW, True),
              comparison_rows("es_sunab_never", sunab_never_table(p), REPORT_WINDOW, True)]
     _, rows = first_stage_rows(p)
-    rows = rows.cache()
+    rows = keep(rows)
     parts.append(comparison_rows("es_callaway", _cs_event(att_gt_cs_table(rows), rows), REPORT_WINDOW, False))
     parts.append(comparison_rows("es_switchers", _area_switchers(p, range(0, REPORT_WINDOW[1] + 1)),
                                  REPORT_WINDOW, True))
@@ -226,6 +233,7 @@ def estimate_area_panel_all(spark: SparkSession, data_dir: str, out_dir: str | N
     return out
 
 
+@small_table
 def fe_regression_crossed(spark: SparkSession, data_dir: str, max_levels: int = 20000) -> DataFrame:
     """Treatment coefficient absorbing crossed area-by-month and region-by-day effects.
 

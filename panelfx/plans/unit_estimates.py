@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from panelfx.operators import diagnostics as dg
 from panelfx.operators import did, fe, imputation, panel
-from panelfx.plans.unit_years import INJECTED_SLOPES, WINDOW, balanced_panel, stacked_panel, unit_panel
+from panelfx.plans.unit_years import INJECTED_SLOPES, WINDOW, stacked_panel, unit_panel
+from panelfx.reuse import keep, small_table
 from panelfx.session import run_folder
 from panelfx.sources.tables import read_table, stage_table
 
@@ -27,7 +28,12 @@ def _df(spark: SparkSession, pdf: pd.DataFrame, schema: str) -> DataFrame:
 
 
 def _obs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return unit_panel(spark, data_dir).where(F.col("y").isNotNull())
+    return keep(unit_panel(spark, data_dir).where(F.col("y").isNotNull()))
+
+
+def balanced_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The balanced sample, kept for reuse within one estimator run."""
+    return keep(panel.balanced_units(keep(unit_panel(spark, data_dir))))
 
 
 # --- two-way residuals and TWFE diagnostics --------------------------------------
@@ -38,6 +44,7 @@ def residualize_two_way(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.select("id", "year", "y_resid", "d_resid")
 
 
+@small_table
 def static_twfe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Static TWFE treatment coefficient with a unit-clustered SE (balanced panel)."""
     return dg.static_twfe(balanced_panel(spark, data_dir))
@@ -48,12 +55,14 @@ def twfe_row_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return dg.twfe_row_weights(balanced_panel(spark, data_dir)).select("id", "year", "treated", "d_resid", "weight")
 
 
+@small_table
 def residual_slopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line of residual outcome on residual treatment, by treatment status."""
     r = dg.two_way_residuals(dg.with_d(balanced_panel(spark, data_dir)), ["y", "d"])
     return dg.residual_slopes(r)
 
 
+@small_table
 def fwl_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Direct FE coefficient of treatment beside the residual-on-residual slope."""
     b = dg.with_d(balanced_panel(spark, data_dir))
@@ -67,22 +76,26 @@ def fwl_check(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "side string, coef double, n_obs long")
 
 
+@small_table
 def bacon_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 2x2 comparison behind the static TWFE coefficient, with its weight."""
     return dg.bacon_pairs(balanced_panel(spark, data_dir))
 
 
+@small_table
 def bacon_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decomposition pooled by comparison type."""
     return dg.bacon_summary(dg.bacon_pairs(balanced_panel(spark, data_dir)))
 
 
+@small_table
 def twfe_cell_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """TWFE weights on treated cohort-year cells (fe_tr) and on switching cells (fe_s)."""
     w = dg.twfe_row_weights(balanced_panel(spark, data_dir))
     return dg.twfe_cell_weights(w, "cohort", "year").select("kind", "cohort", "year", "weight")
 
 
+@small_table
 def diagnose_unit_years(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the TWFE diagnostics on the balanced annual panel; return the Bacon pairs.
 
@@ -129,12 +142,14 @@ def es_twfe_fit(spark: SparkSession, data_dir: str) -> tuple[fe.Fit, np.ndarray]
     return f, V
 
 
+@small_table
 def es_twfe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive event study: one indicator per event time, unit and year effects, unit-clustered SEs."""
     f, V = es_twfe_fit(spark, data_dir)
     return _df(spark, _term_frame(f, V), "rel_time int, coef double, se double")
 
 
+@small_table
 def linear_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average of the naive event-study coefficients at event times 0..5, with its SE."""
     p = _obs(spark, data_dir).withColumn("_term", F.when(F.col("rel_time") != -1, F.col("rel_time")))
@@ -149,6 +164,7 @@ def linear_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(est, float(np.sqrt(V[0, 0])), 6)], "estimate double, se double, n_terms int")
 
 
+@small_table
 def contamination_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight of each cohort-by-event cell in each naive event-study coefficient."""
     p = (_obs(spark, data_dir).withColumn("_term", F.when(F.col("rel_time") != -1, F.col("rel_time")))
@@ -168,6 +184,7 @@ def contamination_weights(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("rel_time").cast("int"), "cohort", "cell_rel_time", "weight")
 
 
+@small_table
 def imputation_pretrends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead coefficients (event times -1..-5) estimated on untreated rows only."""
     p = (_obs(spark, data_dir).where(~F.col("treated"))
@@ -179,6 +196,7 @@ def imputation_pretrends(spark: SparkSession, data_dir: str) -> DataFrame:
     return _df(spark, full, "rel_time int, coef double, se double")
 
 
+@small_table
 def es_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead/lag regression on the stacked cohort windows with clean controls."""
     s = stacked_panel(spark, data_dir)
@@ -213,6 +231,7 @@ def _aggregate_cells(f: fe.Fit, weights: dict, keys: list[int], small: float | N
     return pd.DataFrame({"rel_time": keys, "coef": coef, "se": se})
 
 
+@small_table
 def es_wooldridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort-by-event regression with cohort and year effects, cohorts averaged by plan weight."""
     out = wooldridge_table(spark, balanced_panel(spark, data_dir), read_table(spark, data_dir, "wave_plan"))
@@ -231,6 +250,7 @@ def wooldridge_table(spark: SparkSession, b: DataFrame, wave_plan: DataFrame) ->
     return _aggregate_cells(f, weights, keys)
 
 
+@small_table
 def etwfe_att(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extended TWFE with post-treatment cohort-by-event cells, averaged by cell size."""
     p = _obs(spark, data_dir)
@@ -243,6 +263,7 @@ def etwfe_att(spark: SparkSession, data_dir: str) -> DataFrame:
     return _df(spark, out, "rel_time int, coef double, se double")
 
 
+@small_table
 def weighted_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted least squares of y on an intercept, treatment and x, with conventional SEs."""
     p = _obs(spark, data_dir).where(F.col("wgt") > 0).withColumn("d", F.col("treated").cast("double"))
@@ -256,6 +277,7 @@ def weighted_ols(spark: SparkSession, data_dir: str) -> DataFrame:
     return _df(spark, out, "term string, coef double, se double")
 
 
+@small_table
 def fe_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted regression on treatment and x absorbing unit and year effects, unit-clustered SEs."""
     p = _obs(spark, data_dir).where(F.col("wgt") > 0).withColumn("d", F.col("treated").cast("double"))
@@ -288,6 +310,7 @@ def _imputation(rows: DataFrame, f: fe.Fit) -> pd.DataFrame:
     return coefs.merge(se, on="rel_time", how="left")[["rel_time", "coef", "se", "n_obs"]]
 
 
+@small_table
 def es_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imputation event study: mean imputed effect per event time, first-stage-aware SEs."""
     f, rows = _first_stage(spark, data_dir)
@@ -303,6 +326,7 @@ def _two_stage(rows: DataFrame, f: fe.Fit) -> pd.DataFrame:
     return coefs.merge(se, on="rel_time", how="left")
 
 
+@small_table
 def es_two_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-stage event study: mean first-stage residual per event time, corrected SEs."""
     f, rows = _first_stage(spark, data_dir)
@@ -324,12 +348,14 @@ def two_stage_plain(rows: DataFrame, unit: str = "id") -> DataFrame:
                     (F.sqrt(F.lit(m) * F.col("_ss")) / F.col("n_e")).alias("se")))
 
 
+@small_table
 def es_two_stage_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-stage residuals averaged per event time, with ordinary unit-clustered SEs."""
     _, rows = _first_stage(spark, data_dir)
     return two_stage_plain(rows)
 
 
+@small_table
 def compare_to_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bias and coverage of the imputation event study against an injected known effect."""
     p = panel.inject_effect(_obs(spark, data_dir), INJECTED_SLOPES).withColumn("y", F.col("y_new"))
@@ -349,11 +375,12 @@ def compare_to_truth(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cs(spark: SparkSession, b: DataFrame):
     cohorts, periods = did.cohorts_and_periods(b)
     targets = did.targets_frame(spark, did.att_gt_targets(cohorts, periods))
-    changes = did.unit_changes(b, targets).cache()
+    changes = keep(did.unit_changes(b, targets))
     comps = did.compare(did.change_cells(changes), targets, exclude_self=True)
     return targets, changes, comps
 
 
+@small_table
 def att_gt_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Callaway-Sant'Anna ATT(g, t) with not-yet-treated controls (balanced panel)."""
     _, _, comps = _cs(spark, balanced_panel(spark, data_dir))
@@ -376,6 +403,7 @@ def callaway_event(spark: SparkSession, b: DataFrame):
     return coefs, scores
 
 
+@small_table
 def es_callaway(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size-weighted event-time averages of ATT(g, t), with unit influence-score SEs."""
     coefs, scores = callaway_event(spark, balanced_panel(spark, data_dir))
@@ -385,6 +413,7 @@ def es_callaway(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("n_cohorts").cast("int").alias("n_cohorts")))
 
 
+@small_table
 def es_sunab_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sun-Abraham against the last-treated cohort, cohorts weighted by size."""
     return sunab_last(spark, balanced_panel(spark, data_dir))
@@ -398,7 +427,7 @@ def sunab_last(spark: SparkSession, b: DataFrame) -> DataFrame:
     rows = [(t - g, g, t, g - 1, last) for g in cohorts if g != last for t in periods
             if t - g != -1 and t < last and g - 1 in have]
     targets = did.targets_frame(spark, rows)
-    changes = did.unit_changes(b, targets).cache()
+    changes = keep(did.unit_changes(b, targets))
     comps = did.compare(did.change_cells(changes), targets, fixed_control=last)
     coefs = did.size_weighted(comps).where(F.col("key").between(*WINDOW))
     se = did.score_se(did.event_scores(changes, comps, coefs, fixed_control=last))
@@ -408,10 +437,11 @@ def sunab_last(spark: SparkSession, b: DataFrame) -> DataFrame:
 def _switchers(spark: SparkSession, b: DataFrame, horizons=range(0, 6)):
     cohorts, periods = did.cohorts_and_periods(b)
     targets = did.targets_frame(spark, did.switcher_targets(cohorts, periods, horizons))
-    changes = did.unit_changes(b, targets).cache()
+    changes = keep(did.unit_changes(b, targets))
     return targets, changes
 
 
+@small_table
 def es_switchers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Switcher effects at horizons 0..5 against not-yet-treated units, SEs from influence scores."""
     b = balanced_panel(spark, data_dir)
@@ -423,6 +453,7 @@ def es_switchers(spark: SparkSession, data_dir: str) -> DataFrame:
                                                 F.col("n_units").cast("long").alias("n_switchers"))
 
 
+@small_table
 def switcher_placebos(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-difference and long-difference placebos at lags 1..5 (reported at -l)."""
     b = balanced_panel(spark, data_dir)
@@ -443,6 +474,7 @@ def switcher_placebos(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+@small_table
 def cluster_bootstrap_se(spark: SparkSession, data_dir: str, reps: int = 100, seed: int = 12345) -> DataFrame:
     """Switcher effects with SEs from resampling units with replacement (one job for all replicates)."""
     b = balanced_panel(spark, data_dir)
@@ -455,6 +487,7 @@ def cluster_bootstrap_se(spark: SparkSession, data_dir: str, reps: int = 100, se
             .select(F.col("key").cast("int").alias("rel_time"), "coef", "se", F.col("n_reps").cast("int")))
 
 
+@small_table
 def multiplier_bootstrap_bands(spark: SparkSession, data_dir: str, reps: int = 1000,
                                seed: int = 20240611) -> DataFrame:
     """Multiplier-bootstrap SEs and uniform 95% bands for the Callaway-Sant'Anna curve."""
@@ -492,6 +525,7 @@ def comparison_rows(method: str, df: pd.DataFrame, window: tuple[int, int], refe
     return d[["method", "rel_time", "coef", "se", "ci_low", "ci_high", "is_reference"]]
 
 
+@small_table
 def estimate_unit_years_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every event-study estimator on the staged annual panel, in one table with 95% bands."""
     folder = out_dir or run_folder(spark, "estimate_unit_years")
@@ -523,7 +557,7 @@ def estimate_unit_years_all(spark: SparkSession, data_dir: str, out_dir: str | N
         F.col("key").alias("rel_time"), "coef", "se").toPandas()
     parts.append(comparison_rows("es_switchers", sw, WINDOW, True))
     f1, rows = imputation.first_stage(obs)
-    rows = rows.cache()
+    rows = keep(rows)
     parts.append(comparison_rows("es_imputation", _imputation(rows, f1), WINDOW, True))
     parts.append(comparison_rows("es_two_stage", _two_stage(rows, f1), WINDOW, False))
     table = pd.concat(parts, ignore_index=True)
@@ -532,6 +566,7 @@ def estimate_unit_years_all(spark: SparkSession, data_dir: str, out_dir: str | N
     return out
 
 
+@small_table
 def placebo_rollout_study(spark: SparkSession, data_dir: str, draws: int = 5, seed: int = 7) -> DataFrame:
     """Placebo rollouts on real units: random waves, a known injected effect, bias and coverage.
 
@@ -548,7 +583,7 @@ def placebo_rollout_study(spark: SparkSession, data_dir: str, draws: int = 5, se
         p = panel.prepare_unit_years(base.drop("grp").join(waves.withColumnRenamed("_pgrp", "grp"), "id"), plan)
         p = panel.inject_effect(p.where(F.col("y").isNotNull()), INJECTED_SLOPES).withColumn("y", F.col("y_new"))
         f1, rows = imputation.first_stage(p)
-        rows = rows.cache()
+        rows = keep(rows)
         truth = (rows.where(F.col("treated") & F.col("resid").isNotNull()).groupBy("rel_time")
                  .agg(F.avg("true_effect").alias("truth")).toPandas())
         for name, est in (("es_imputation", _imputation(rows, f1)), ("es_two_stage", _two_stage(rows, f1))):
