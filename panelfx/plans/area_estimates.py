@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfx.operators import diagnostics as dg
-from panelfx.operators import did, fe, imputation
+from panelfx.operators import crossed, did, fe, imputation
 from panelfx.plans.area_panel import area_panel, prepare_area_panel
 from panelfx.plans.unit_estimates import Z95, _df, comparison_rows, COMPARISON_SCHEMA, two_stage_plain
 from panelfx.reuse import keep, small_table
@@ -234,27 +234,31 @@ def estimate_area_panel_all(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 @small_table
-def fe_regression_crossed(spark: SparkSession, data_dir: str, max_levels: int = 20000) -> DataFrame:
+def fe_regression_crossed(spark: SparkSession, data_dir: str, max_levels: int = 5000) -> DataFrame:
     """Treatment coefficient absorbing crossed area-by-month and region-by-day effects.
 
-    Region-by-day is absorbed as the cell; area-by-month levels become explicit
-    columns solved exactly (no iteration), so the answer is the least-squares
-    coefficient.  Clusters (area-month) need not nest in either effect.
+    While area-by-month levels are few (at most ``max_levels``) they become explicit
+    columns beside the absorbed region-by-day cells and the system is solved exactly.
+    Beyond that the two effects are absorbed by alternating projections on cell
+    moments (``panelfx.operators.crossed``), whose cost grows with cells, not levels.
+    Clusters (area-month) need not nest in either effect.
     """
     p = _weighted(_obs(spark, data_dir)).withColumn("d", F.col("treated").cast("double"))
+    schema = "term string, coef double, se double, n_obs long"
     n_levels = p.select("pca_month").distinct().count()
     if n_levels > max_levels:
-        raise ValueError(f"{n_levels} area-by-month levels exceed the explicit-column limit {max_levels}")
+        fit = crossed.crossed_regression(p, "y", "d", "pca_month", "datetime_region", weight="weight",
+                                         cluster="cluster")
+        return spark.createDataFrame([("d", fit.coef, fit.se, fit.n_obs)], schema)
     f = fe.fit(p, fe.Design(outcomes=["y"], shared="pca_month", covariates=["d"],
                             absorb=fe.Absorb(cell="datetime_region"), weight="weight", cluster="cluster"))
     i = f.n_regressors - 1
     if not f.kept[i]:
-        return spark.createDataFrame([("d", None, None, f.n_obs)], "term string, coef double, se double, n_obs long")
+        return spark.createDataFrame([("d", None, None, f.n_obs)], schema)
     A = np.zeros((f.n_regressors, 1))
     A[i, 0] = 1.0
     V = fe.contrast_vcov(f, A, k_params=1)
-    return spark.createDataFrame([("d", float(f.beta[i, 0]), float(np.sqrt(V[0, 0])), f.n_obs)],
-                                 "term string, coef double, se double, n_obs long")
+    return spark.createDataFrame([("d", float(f.beta[i, 0]), float(np.sqrt(V[0, 0])), f.n_obs)], schema)
 
 
 __all__ = ["residualize_rich_fe", "twfe_weight_map", "diagnose_area_panel", "es_twfe_weighted", "es_sunab_never",

@@ -132,10 +132,11 @@ def test_fe_regression_crossed(spark, made_up, panel):
     absorb = np.hstack([bf.dummies(wv["pca_month"]), bf.dummies(wv["datetime_region"])])
     beta, V, kept, _, _ = bf.dense_fit(X, wv["y"].to_numpy(), w=wv["weight"].to_numpy(), absorb=absorb,
                                        cluster=wv["cluster"].to_numpy(), k_params=1)
-    got = ae.fe_regression_crossed(spark, made_up).first()
-    assert got["coef"] == pytest.approx(beta[0], rel=1e-6)
-    assert got["se"] == pytest.approx(np.sqrt(V[0, 0]), rel=1e-4)
-    assert got["n_obs"] == len(wv)
+    for limit in (5000, 0):  # explicit area-by-month columns, then alternating projections
+        got = ae.fe_regression_crossed(spark, made_up, max_levels=limit).first()
+        assert got["coef"] == pytest.approx(beta[0], rel=1e-6)
+        assert got["se"] == pytest.approx(np.sqrt(V[0, 0]), rel=1e-4)
+        assert got["n_obs"] == len(wv)
 
 
 def test_area_comparison_table(spark, made_up):
