@@ -8,6 +8,7 @@ never by rows, so Catalyst/AQE broadcast them on their measured size.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -282,3 +283,77 @@ def dense_ids(df: DataFrame, key: str, id_name: str) -> DataFrame:
     return (ordered.withColumn("_local", local)
             .join(F.broadcast(offsets.select("_pid", "_offset")), "_pid")
             .select(key, (F.col("_offset") + F.col("_local")).cast("long").alias(id_name)))
+
+
+# --- column roles and small table helpers -----------------------------------------------
+
+@dataclass(frozen=True)
+class PanelSpec:
+    """Source column for each role of an estimation panel (``None`` = not in the source).
+
+    ``treated`` is taken as reported when given, else derived from period and cohort.
+    ``never_codes`` are cohort codes that mean never treated (besides NULL).
+    """
+    unit: str
+    period: str
+    cohort: str
+    y: str
+    treated: str | None = None
+    weight: str | None = None
+    cluster: str | None = None
+    never_codes: tuple = (0, 1000)
+
+
+def as_panel(df: DataFrame, spec: PanelSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """Select, rename and cast source columns into the canonical roles.
+
+    Returns ``unit, period, cohort, treated, rel_time, y, weight, cluster`` plus ``keep``:
+    cohort is NULL for never-treated units, ``y`` has NaN turned into NULL, ``weight``
+    defaults to 1 and ``cluster`` to the unit.
+    """
+    cohort = recode_never(spec.cohort, spec.never_codes)
+    period = F.col(spec.period).cast("int")
+    treated = (F.coalesce(F.col(spec.treated).cast("boolean"), F.lit(False)) if spec.treated
+               else treatment_flag(period, cohort))
+    return df.select(
+        F.col(spec.unit).alias("unit"), period.alias("period"), cohort.alias("cohort"), treated.alias("treated"),
+        event_time(period, cohort).alias("rel_time"), nan_to_null(F.col(spec.y).cast("double")).alias("y"),
+        (F.col(spec.weight).cast("double") if spec.weight else F.lit(1.0)).alias("weight"),
+        F.col(spec.cluster or spec.unit).alias("cluster"), *keep)
+
+
+def complete_cases(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows with no NULL (or NaN) in ``cols``."""
+    return df.dropna(subset=list(cols))
+
+
+def treatment_sample(panel: DataFrame, treated: bool, flag: str = "treated") -> DataFrame:
+    """The treated rows (``treated=True``) or the untreated ones."""
+    return panel.where(F.col(flag) if treated else ~F.col(flag))
+
+
+def side_by_side(left: DataFrame, right: DataFrame, on: Sequence[str],
+                 suffixes: tuple[str, str] = ("_left", "_right")) -> DataFrame:
+    """Left-join two keyed tables, suffixing the non-key columns they share."""
+    shared = (set(left.columns) & set(right.columns)) - set(on)
+    lft = left.withColumnsRenamed({c: c + suffixes[0] for c in shared})
+    rgt = right.withColumnsRenamed({c: c + suffixes[1] for c in shared})
+    return lft.join(rgt, list(on), "left")
+
+
+def normalize_by_total(df: DataFrame, value: str, total_of: str | None = None, name: str | None = None) -> DataFrame:
+    """Divide ``value`` by the whole-table sum of ``total_of`` (default: of ``value``).
+
+    The total is one aggregate brought back as a scalar; NULL when the total is 0.
+    """
+    total = df.agg(F.sum(total_of or value)).first()[0]
+    out = F.lit(None).cast("double") if not total else F.col(value) / F.lit(float(total))
+    return df.withColumn(name or f"{value}_share", out)
+
+
+def append_rows(*dfs: DataFrame) -> DataFrame:
+    """Bag union by column name; columns missing on one side are NULL."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d, allowMissingColumns=True)
+    return out

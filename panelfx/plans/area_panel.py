@@ -44,9 +44,10 @@ WITH chk AS (
 """
 
 
-def clean_readings(spark: SparkSession, data_dir: str, keep_roles: bool = False) -> DataFrame:
+def clean_readings(spark: SparkSession, data_dir: str, keep_roles: bool = False,
+                   columns: list[str] | None = None) -> DataFrame:
     return ingest.clean_readings(read_table(spark, data_dir, "area_days"), read_table(spark, data_dir, "areas"),
-                                 keep_roles=keep_roles)
+                                 keep_roles=keep_roles, columns=columns)
 
 
 INGEST_AREA_DAYS_SQL = CLEAN_SQL + """
@@ -107,13 +108,17 @@ def build_area_panel(clean: DataFrame) -> DataFrame:
         F.col("wgt").alias("weight"), F.col("pca_modate").alias("cluster"), "pca_month", "datetime_region")
 
 
+# Clean-reading columns the estimation panel is built from.
+SOURCE_COLUMNS = ["node_id", "area_id", "date", "year", "month", "mkt_ym", "market_operation",
+                  "log_ideal_trade_surplus", "log_load", "wgt", "pca_modate", "pca_month", "datetime_region"]
+
 PANEL_COLUMNS = ["node_id", "area_id", "date", "year", "month", "period", "month_start", "cohort", "treated",
                  "rel_time", "mismatch", "y", "x", "weight", "cluster", "pca_month", "datetime_region"]
 
 
 def area_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimation panel of the area readings (not staged)."""
-    return build_area_panel(clean_readings(spark, data_dir, keep_roles=True))
+    return build_area_panel(clean_readings(spark, data_dir, keep_roles=True, columns=SOURCE_COLUMNS))
 
 
 PREPARE_AREA_PANEL_SQL = CLEAN_SQL + """
@@ -172,7 +177,8 @@ MOMENT_COLUMNS = ["ideal_trade_surplus", "imperf_netgen_cost", "log_ideal_trade_
 
 def moments_by_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and sample SD of surplus, cost and log surplus for treated and untreated days."""
-    return describe.moments_by_treatment(clean_readings(spark, data_dir), MOMENT_COLUMNS, "market_operation")
+    clean = clean_readings(spark, data_dir, columns=["market_operation", *MOMENT_COLUMNS])
+    return describe.moments_by_treatment(clean, MOMENT_COLUMNS, "market_operation")
 
 
 COHORT_EXPOSURE_SQL = CLEAN_SQL + """

@@ -558,7 +558,7 @@ def estimate_unit_years_all(spark: SparkSession, data_dir: str, out_dir: str | N
     parts.append(comparison_rows("es_switchers", sw, WINDOW, True))
     f1, rows = imputation.first_stage(obs)
     rows = keep(rows)
-    parts.append(comparison_rows("es_imputation", _imputation(rows, f1), WINDOW, True))
+    parts.append(comparison_rows("es_imputation", _imputation(rows, f1), WINDOW, False))
     parts.append(comparison_rows("es_two_stage", _two_stage(rows, f1), WINDOW, False))
     table = pd.concat(parts, ignore_index=True)
     out = _df(spark, table, COMPARISON_SCHEMA)

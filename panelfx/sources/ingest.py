@@ -45,20 +45,29 @@ def latest_versions(valid: DataFrame) -> DataFrame:
     return best.select("node_id", "date", *[F.col(f"_v.{c}").alias(c) for c in ordered])
 
 
-def clean_readings(area_days: DataFrame, areas: DataFrame, keep_roles: bool = False) -> DataFrame:
+ROLE_COLUMNS = ["year", "month", "mkt_ym"]
+
+
+def clean_readings(area_days: DataFrame, areas: DataFrame, keep_roles: bool = False,
+                   columns: list[str] | None = None) -> DataFrame:
     """The clean readings table: valid rows, latest version per (node_id, date).
 
     With ``keep_roles`` the calendar parts and adoption month are kept for staging the
-    estimation panel.
+    estimation panel.  ``columns`` narrows the payload carried through the version
+    choice to what the caller uses, so the scan and the shuffle stay narrow; the
+    surviving version is the same (rows tied on load time and delivery id are copies).
     """
     checked = check_readings(area_days, areas).where(F.col("reject_reason").isNull())
-    cols = ["reading_id", "node_id", "date", "market_operation", "ideal_trade_surplus", "imperf_netgen_cost",
-            "log_load", "wgt", "pca_modate", "datetime_region", "pca_month", "loaded_at", "area_id",
-            F.col("_code").alias("pca_abbrev"), nan_to_null("log_ideal_trade_surplus").alias("log_ideal_trade_surplus")]
+    exprs = {c: F.col(c) for c in CLEAN_COLUMNS}
+    exprs["pca_abbrev"] = F.col("_code")
+    exprs["log_ideal_trade_surplus"] = nan_to_null("log_ideal_trade_surplus")
     if keep_roles:
-        cols += ["year", "month", recode_never("mkt_ym").alias("mkt_ym")]
-    best = latest_versions(checked.select(*cols))
-    order = CLEAN_COLUMNS + (["year", "month", "mkt_ym"] if keep_roles else [])
+        exprs.update({"year": F.col("year"), "month": F.col("month"), "mkt_ym": recode_never("mkt_ym")})
+    order = CLEAN_COLUMNS + (ROLE_COLUMNS if keep_roles else [])
+    if columns is not None:
+        wanted = set(columns) | {"node_id", "date", *VERSION_ORDER}
+        order = [c for c in order if c in wanted]
+    best = latest_versions(checked.select(*[exprs[c].alias(c) for c in order]))
     return best.select(*order)
 
 

@@ -79,6 +79,8 @@ def area_days_stream_upsert(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 CURVE_DELTA_SCHEMA = "month_start date, d_rows long, d_treated long"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 COUNTED_STATE_SCHEMA = "loaded_at timestamp, reading_id long, month_start date, treated boolean"
 
 
@@ -130,6 +132,12 @@ def stream_adoption_curve(spark: SparkSession, data_dir: str, out_dir: str | Non
                           files_per_trigger: int = 1) -> DataFrame:
     """Maintain the monthly adoption curve over a stream of readings; return its final state."""
     ship_package(spark)
+    current = spark.conf.get(STATE_STORE_KEY, "") or ""
+    if current == "" or current.endswith("HDFSBackedStateStoreProvider"):
+        # One state entry per reading key is kept for good (late rows are never dropped),
+        # so unless another store was chosen the state lives in RocksDB on local disk
+        # rather than in executor memory.
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
     folder = out_dir or run_folder(spark, "adoption_stream")
     areas = read_table(spark, data_dir, "areas")
     raw = reading_stream(spark, data_dir, files_per_trigger)

@@ -359,6 +359,8 @@ def test_comparison_table(spark, made_up):
     assert not got.duplicated(["method", "rel_time"]).any()
     ref = got[got["is_reference"]]
     assert (ref["rel_time"] == -1).all() and (ref["coef"] == 0).all()
+    # Only estimators measured against the period before adoption carry the zero row.
+    assert set(ref["method"]) == {"es_twfe", "es_stacked", "es_sunab_last", "es_wooldridge", "es_switchers"}
     ok = got.dropna(subset=["coef", "se"])
     assert np.allclose(ok["ci_low"], ok["coef"] - 1.96 * ok["se"])
     single = ue.es_twfe(spark, made_up).toPandas().set_index("rel_time")
