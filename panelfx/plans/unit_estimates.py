@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfx.operators import diagnostics as dg
+from panelfx.functions.stats import chi2_sf
 from panelfx.operators import did, fe, imputation, panel
 from panelfx.plans.unit_years import INJECTED_SLOPES, WINDOW, stacked_panel, unit_panel
 from panelfx.reuse import keep, small_table
@@ -196,6 +197,38 @@ def imputation_pretrends(spark: SparkSession, data_dir: str) -> DataFrame:
     return _df(spark, full, "rel_time int, coef double, se double")
 
 
+def _wald(f: fe.Fit, idx: list[int], label: str) -> tuple:
+    """Joint cluster-robust Wald test that the coefficients at ``idx`` are all zero."""
+    idx = [i for i in idx if f.kept[i]]
+    if not idx:
+        return (label, None, 0, None)
+    A = np.zeros((f.n_regressors, len(idx)))
+    A[idx, range(len(idx))] = 1.0
+    V = fe.contrast_vcov(f, A, k_params=_k_terms(f))
+    b = f.beta[idx, 0]
+    stat = float(b @ np.linalg.lstsq(V, b, rcond=None)[0])
+    return (label, stat, len(idx), chi2_sf(stat, len(idx)))
+
+
+@small_table
+def pretrend_wald_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joint tests that pre-treatment coefficients are zero, clustered by unit.
+
+    ``imputation_leads``: the leads -1..-5 of the imputation pre-trend regression on
+    untreated rows.  ``twfe_leads``: the leads -2..-5 of the naive event study.  The
+    statistic is ``b' V^-1 b`` with the cluster-robust covariance of the kept leads;
+    the p-value is its chi-square tail with as many degrees of freedom as leads kept.
+    """
+    p = (_obs(spark, data_dir).where(~F.col("treated"))
+         .withColumn("_term", F.when(F.col("rel_time").between(-5, -1), F.col("rel_time"))))
+    f = _event_fit(p)
+    rows = [_wald(f, [i for i, k in enumerate(f.kinds) if k == "term"], "imputation_leads")]
+    g = _event_fit(_obs(spark, data_dir).withColumn("_term", F.when(F.col("rel_time") != -1, F.col("rel_time"))))
+    leads = [i for i, (k, n) in enumerate(zip(g.kinds, g.names)) if k == "term" and -5 <= n[0] <= -2]
+    rows.append(_wald(g, leads, "twfe_leads"))
+    return spark.createDataFrame(rows, "test string, statistic double, df int, p_value double")
+
+
 @small_table
 def es_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead/lag regression on the stacked cohort windows with clean controls."""

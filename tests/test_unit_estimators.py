@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from statistics import NormalDist
 
 import numpy as np
@@ -366,3 +367,37 @@ def test_comparison_table(spark, made_up):
     single = ue.es_twfe(spark, made_up).toPandas().set_index("rel_time")
     mine = got[(got["method"] == "es_twfe") & ~got["is_reference"]].set_index("rel_time")
     assert np.allclose(mine["coef"], single.loc[mine.index, "coef"], atol=1e-9)
+
+
+def test_chi2_tail():
+    from panelfx.functions.stats import chi2_sf
+    assert chi2_sf(3.841458820694124, 1) == pytest.approx(0.05, rel=1e-9)
+    assert chi2_sf(11.070497693516351, 5) == pytest.approx(0.05, rel=1e-9)
+    assert chi2_sf(0.5, 4) == pytest.approx(0.9735009788392561, rel=1e-9)
+    # Closed forms: df 3 is erfc(sqrt(x/2)) + sqrt(2x/pi) exp(-x/2); df 4 is exp(-x/2)(1 + x/2).
+    for x in (0.3, 2.5, 7.0, 40.0):
+        closed = math.erfc(math.sqrt(x / 2)) + math.sqrt(2 * x / math.pi) * math.exp(-x / 2)
+        assert chi2_sf(x, 3) == pytest.approx(closed, rel=1e-10)
+        assert chi2_sf(x, 4) == pytest.approx(math.exp(-x / 2) * (1 + x / 2), rel=1e-10)
+    assert chi2_sf(0.0, 2) == 1.0
+
+
+def test_pretrend_wald_test(spark, made_up, tables):
+    from panelfx.functions.stats import chi2_sf
+    got = ue.pretrend_wald_test(spark, made_up).toPandas().set_index("test")
+    obs = tables["obs"]
+    u = obs[~obs["treated"]].reset_index(drop=True)
+    beta, V, kept, ny = _event_fit(u, [-1, -2, -3, -4, -5], mask=u["rel_time"].between(-5, -1))
+    b = beta[ny:][kept[ny:]]
+    Vb = V[-len(b):, -len(b):]
+    stat = float(b @ np.linalg.solve(Vb, b))
+    assert got.loc["imputation_leads", "statistic"] == pytest.approx(stat, rel=1e-7)
+    assert got.loc["imputation_leads", "df"] == len(b)
+    assert got.loc["imputation_leads", "p_value"] == pytest.approx(chi2_sf(stat, len(b)), rel=1e-9)
+    levels = sorted(v for v in obs["rel_time"].dropna().unique() if v != -1)
+    beta, V, kept, ny = _event_fit(obs, levels)
+    pos = [ny + levels.index(e) for e in (-5, -4, -3, -2)]
+    kpos = [int(np.flatnonzero(np.flatnonzero(kept) == q)[0]) for q in pos]
+    b = beta[pos]
+    stat = float(b @ np.linalg.solve(V[np.ix_(kpos, kpos)], b))
+    assert got.loc["twfe_leads", "statistic"] == pytest.approx(stat, rel=1e-7)
