@@ -35,9 +35,9 @@ def check_readings(area_days: DataFrame, areas: DataFrame) -> DataFrame:
 def latest_versions(valid: DataFrame) -> DataFrame:
     """One row per (node_id, date): the latest ``loaded_at``, ties to the largest ``reading_id``.
 
-    A ``max`` over a struct led by the version columns is a hash aggregate with a
-    map-side partial phase, so exact copies and re-sends collapse before the shuffle
-    and no per-key sort is needed.
+    A ``max`` over a struct led by the version columns is one aggregate with a
+    map-side partial phase (sort-based, as its buffer is a struct), so exact copies and
+    re-sends collapse before the shuffle and no window or self-join is needed.
     """
     payload = [c for c in valid.columns if c not in ("node_id", "date")]
     ordered = VERSION_ORDER + [c for c in payload if c not in VERSION_ORDER]
