@@ -183,12 +183,17 @@ def _cs_event(att: DataFrame, rows: DataFrame) -> pd.DataFrame:
     return ev.select("rel_time", "coef", (F.col("_sn") / F.col("_n")).alias("se")).toPandas()
 
 
-def _area_switchers(p: DataFrame, horizons) -> pd.DataFrame:
-    """Switcher effects on weight-weighted area-month means of the outcome."""
-    cellp = (p.groupBy("area_id", "period", "cohort")
-             .agg((F.sum(F.col("weight") * F.col("y")) / F.sum("weight")).alias("y")))
+def _area_switchers(rows: DataFrame, horizons) -> pd.DataFrame:
+    """Switcher effects on weight-weighted area-month means of first-stage residuals.
+
+    Residuals net of year, area-by-month and area load-slope effects (fitted on
+    untreated rows) replace the outcome; rows without a prediction are left out.
+    """
+    r = rows.where(F.col("resid").isNotNull())
+    cellp = (r.groupBy("area_id", "period", "cohort")
+             .agg((F.sum(F.col("weight") * F.col("resid")) / F.sum("weight")).alias("y")))
     cohorts, periods = did.cohorts_and_periods(cellp, "cohort", "period")
-    spark = p.sparkSession
+    spark = rows.sparkSession
     tg = did.targets_frame(spark, did.switcher_targets(cohorts, periods, horizons))
     changes = keep(did.unit_changes(cellp, tg, unit="area_id", period="period"))
     comps = did.compare(did.change_cells(changes), tg)
@@ -224,7 +229,7 @@ def estimate_area_panel_all(spark: SparkSession, data_dir: str, out_dir: str | N
     _, rows = first_stage_rows(p)
     rows = keep(rows)
     parts.append(comparison_rows("es_callaway", _cs_event(att_gt_cs_table(rows), rows), REPORT_WINDOW, False))
-    parts.append(comparison_rows("es_switchers", _area_switchers(p, range(0, REPORT_WINDOW[1] + 1)),
+    parts.append(comparison_rows("es_switchers", _area_switchers(rows, range(0, REPORT_WINDOW[1] + 1)),
                                  REPORT_WINDOW, True))
     parts.append(comparison_rows("es_imputation", _weighted_means(rows, True), REPORT_WINDOW, False))
     parts.append(comparison_rows("es_two_stage_plain", _weighted_means(rows, False), REPORT_WINDOW, False))

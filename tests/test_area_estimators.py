@@ -149,3 +149,33 @@ def test_area_comparison_table(spark, made_up):
     single = ae.es_sunab_never(spark, made_up).toPandas().set_index("rel_time")
     mine = got[(got["method"] == "es_sunab_never") & ~got["is_reference"]].set_index("rel_time")
     assert np.allclose(mine["coef"], single.loc[mine.index, "coef"], atol=1e-9)
+
+
+def test_area_switchers_on_residuals(spark, made_up, panel):
+    wv = _weighted_obs(panel)
+    yh = bf.untreated_fit(wv, unit="pca_month", period="year",
+                          absorb_extra=bf.dummies(wv["area_id"]) * wv["x"].to_numpy()[:, None])
+    r = wv.assign(res=wv["y"] - yh)
+    r = r[r["res"].notna()]
+    cell = (r.assign(wr=r["weight"] * r["res"]).groupby(["area_id", "period"])
+            .agg(wr=("wr", "sum"), w=("weight", "sum"), cohort=("cohort", "first")))
+    cell["m"] = cell["wr"] / cell["w"]
+    Y = cell["m"].unstack("period")
+    coh = cell["cohort"].groupby("area_id").first()
+    acc = {}
+    for g in sorted(coh.dropna().unique()):
+        for l in range(0, 19):
+            t1, t0 = g + l, g - 1
+            if t1 not in Y.columns or t0 not in Y.columns:
+                continue
+            ch = (Y[t1] - Y[t0]).dropna()
+            tr = ch[coh.reindex(ch.index) == g]
+            ct = ch[(coh.reindex(ch.index).isna()) | (coh.reindex(ch.index) > t1)]
+            if len(tr) == 0 or len(ct) == 0:
+                continue
+            s, n = acc.get(l, (0.0, 0))
+            acc[l] = (s + len(tr) * (tr.mean() - ct.mean()), n + len(tr))
+    exp = pd.DataFrame([(l, s / n) for l, (s, n) in acc.items()], columns=["rel_time", "coef"])
+    got = ae.estimate_area_panel_all(spark, made_up, out_dir=os.path.join(made_up, "_cmp2")).toPandas()
+    mine = got[(got["method"] == "es_switchers") & ~got["is_reference"]][["rel_time", "coef"]]
+    assert_close(mine, exp, ["rel_time"], ["coef"], tol=1e-7)
