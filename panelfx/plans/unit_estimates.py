@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelfx.operators import diagnostics as dg
 from panelfx.functions.stats import chi2_sf
 from panelfx.operators import did, fe, imputation, panel
-from panelfx.plans.unit_years import INJECTED_SLOPES, WINDOW, stacked_panel, unit_panel
+from panelfx.plans.unit_years import INJECTED_SLOPES, PANEL_SQL, WINDOW, stacked_panel, unit_panel
 from panelfx.reuse import keep, small_table
 from panelfx.session import run_folder
 from panelfx.sources.tables import read_table, stage_table
@@ -39,6 +39,99 @@ def balanced_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- two-way residuals and TWFE diagnostics --------------------------------------
 
+# The balanced annual panel and its two-way residuals in SQL; the diagnostics below
+# build on it.  Units qualify with a non-NULL outcome in every year of the panel.
+BALANCED_SQL = PANEL_SQL + """
+, n_years AS (SELECT count(DISTINCT year) AS n FROM panel)
+, full_units AS (
+  SELECT id FROM panel WHERE y IS NOT NULL GROUP BY id
+  HAVING count(DISTINCT year) = (SELECT n FROM n_years)
+), bal AS (
+  SELECT p.*, CAST(p.treated AS DOUBLE) AS d FROM panel p WHERE p.id IN (SELECT id FROM full_units)
+), res AS (
+  SELECT id, year, cohort, treated, y, d,
+         y - avg(y) OVER (PARTITION BY id) - avg(y) OVER (PARTITION BY year) + avg(y) OVER () AS y_resid,
+         d - avg(d) OVER (PARTITION BY id) - avg(d) OVER (PARTITION BY year) + avg(d) OVER () AS d_resid
+  FROM bal
+)
+"""
+
+RESIDUALIZE_TWO_WAY_SQL = BALANCED_SQL + "SELECT id, year, y_resid, d_resid FROM res"
+
+STATIC_TWFE_SQL = BALANCED_SQL + """
+, tot AS (
+  SELECT sum(d_resid * y_resid) / sum(d_resid * d_resid) AS coef, sum(d_resid * d_resid) AS sdd,
+         count(*) AS n, count(DISTINCT id) AS g, count(DISTINCT year) AS t
+  FROM res
+), scores AS (
+  SELECT sum(d_resid * (y_resid - (SELECT coef FROM tot) * d_resid)) AS u FROM res GROUP BY id
+)
+SELECT coef,
+       sqrt(g / (g - 1.0) * (n - 1.0) / (n - 1.0 - t) * (SELECT sum(u * u) FROM scores)) / sdd AS se,
+       n AS n_obs, g AS n_units
+FROM tot
+"""
+
+TWFE_ROW_WEIGHTS_SQL = BALANCED_SQL + """
+SELECT id, year, treated, d_resid, d_resid / sum(d_resid * d_resid) OVER () AS weight FROM res
+"""
+
+RESIDUAL_SLOPES_SQL = BALANCED_SQL + """
+SELECT treated, regr_slope(y_resid, d_resid) AS slope, regr_intercept(y_resid, d_resid) AS intercept,
+       count(*) AS n
+FROM res GROUP BY treated
+"""
+
+FWL_CHECK_SQL = BALANCED_SQL + """
+, tot AS (SELECT sum(d_resid * y_resid) / sum(d_resid * d_resid) AS coef, count(*) AS n FROM res)
+SELECT 'direct' AS side, coef, n AS n_obs FROM tot
+UNION ALL SELECT 'residual', coef, n FROM tot
+"""
+
+BACON_PAIRS_SQL = BALANCED_SQL + """
+, sizes AS (SELECT cohort, count(DISTINCT id) AS n FROM bal GROUP BY cohort)
+, cells AS (SELECT cohort, year, avg(y) AS m FROM bal GROUP BY cohort, year)
+, pairs AS (
+  SELECT k.cohort AS k, l.cohort AS l, k.n AS nk, l.n AS nl FROM sizes k JOIN sizes l
+    ON k.cohort IS NOT NULL AND k.cohort IS DISTINCT FROM l.cohort
+), used AS (
+  SELECT p.k, p.l, p.nk, p.nl, c.year, c.year >= p.k AS post,
+         CASE WHEN p.l IS NULL THEN 'treated_vs_never' WHEN p.l > p.k THEN 'earlier_vs_later'
+              ELSE 'later_vs_earlier' END AS type
+  FROM pairs p JOIN (SELECT DISTINCT year FROM bal) c
+    ON p.l IS NULL OR (p.l > p.k AND c.year < p.l) OR (p.l < p.k AND c.year >= p.l)
+), diffs AS (
+  SELECT u.k, u.l, u.type, u.nk, u.nl,
+         count(*) FILTER (WHERE NOT u.post) AS t_pre, count(*) FILTER (WHERE u.post) AS t_post,
+         avg(ck.m) FILTER (WHERE u.post) - avg(ck.m) FILTER (WHERE NOT u.post)
+         - (avg(cl.m) FILTER (WHERE u.post) - avg(cl.m) FILTER (WHERE NOT u.post)) AS estimate
+  FROM used u JOIN cells ck ON ck.cohort = u.k AND ck.year = u.year
+              JOIN cells cl ON cl.cohort IS NOT DISTINCT FROM u.l AND cl.year = u.year
+  GROUP BY u.k, u.l, u.type, u.nk, u.nl
+), kept AS (SELECT *, nk * nl * t_pre * t_post AS raw_weight FROM diffs WHERE t_pre > 0 AND t_post > 0)
+"""
+
+BACON_DECOMPOSITION_SQL = BACON_PAIRS_SQL + """
+SELECT CAST(k AS INT) AS treated_cohort, CAST(l AS INT) AS control_cohort, type, estimate,
+       raw_weight / sum(raw_weight) OVER () AS weight
+FROM kept
+"""
+
+BACON_SUMMARY_SQL = BACON_PAIRS_SQL + """
+SELECT type, sum(raw_weight) / (SELECT sum(raw_weight) FROM kept) AS weight,
+       sum(raw_weight * estimate) / sum(raw_weight) AS estimate, count(*) AS n_pairs
+FROM kept GROUP BY type
+"""
+
+TWFE_CELL_WEIGHTS_SQL = BALANCED_SQL + """
+, t AS (SELECT cohort, year, d_resid FROM res WHERE treated)
+, fe_tr AS (SELECT 'fe_tr' AS kind, cohort, year, sum(d_resid) AS s FROM t GROUP BY cohort, year)
+, fe_s AS (SELECT 'fe_s' AS kind, cohort, cohort AS year, sum(d_resid) AS s FROM t GROUP BY cohort)
+SELECT kind, CAST(cohort AS INT) AS cohort, CAST(year AS INT) AS year, s / sum(s) OVER (PARTITION BY kind) AS weight
+FROM (SELECT * FROM fe_tr UNION ALL SELECT * FROM fe_s)
+"""
+
+
 def residualize_two_way(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit- and year-demeaned outcome and treatment on the balanced panel."""
     r = dg.two_way_residuals(dg.with_d(balanced_panel(spark, data_dir)), ["y", "d"])

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from conftest import normalise
-from panelfx.plans import area_panel, reports, unit_years
+from panelfx.plans import area_panel, reports, unit_estimates, unit_years
 from panelfx.streaming import area_stream
 
 JOBS = {
@@ -40,6 +40,15 @@ JOBS = {
     "dense_area_ids": (area_panel.dense_area_ids, area_panel.DENSE_AREA_IDS_SQL),
     "recode_never_treated": (area_panel.recode_never_treated, area_panel.RECODE_NEVER_TREATED_SQL),
     "estimable_sample": (area_panel.estimable_sample, area_panel.ESTIMABLE_SAMPLE_SQL),
+    "residualize_two_way": (unit_estimates.residualize_two_way, unit_estimates.RESIDUALIZE_TWO_WAY_SQL),
+    "static_twfe": (unit_estimates.static_twfe, unit_estimates.STATIC_TWFE_SQL),
+    "twfe_row_weights": (unit_estimates.twfe_row_weights, unit_estimates.TWFE_ROW_WEIGHTS_SQL),
+    "residual_slopes": (unit_estimates.residual_slopes, unit_estimates.RESIDUAL_SLOPES_SQL),
+    "fwl_check": (unit_estimates.fwl_check, unit_estimates.FWL_CHECK_SQL),
+    "bacon_decomposition": (unit_estimates.bacon_decomposition, unit_estimates.BACON_DECOMPOSITION_SQL),
+    "bacon_summary": (unit_estimates.bacon_summary, unit_estimates.BACON_SUMMARY_SQL),
+    "diagnose_unit_years": (unit_estimates.diagnose_unit_years, unit_estimates.BACON_DECOMPOSITION_SQL),
+    "twfe_cell_weights": (unit_estimates.twfe_cell_weights, unit_estimates.TWFE_CELL_WEIGHTS_SQL),
     "confidence_bands": (reports.confidence_bands, reports.CONFIDENCE_BANDS_SQL),
     "pooled_estimates": (reports.pooled_estimates, reports.POOLED_ESTIMATES_SQL),
     "benchmark_report": (reports.benchmark_report, reports.BENCHMARK_REPORT_SQL),
