@@ -11,6 +11,27 @@ from panelfx.session import checkpoint_root
 from panelfx.sources.tables import read_table, write_tsv
 
 
+PARSE_ESTIMATE_TERMS_SQL = r"""
+WITH t AS (SELECT est_id, lower(trim(method)) AS method, trim(term) AS term FROM estimate_rows)
+SELECT est_id, method,
+  CAST(CASE
+    WHEN term = 'effect' THEN 0
+    WHEN regexp_matches(term, '^cohort::(-?\d+):rel_time::(-?\d+)$')
+      THEN TRY_CAST(regexp_extract(term, '^cohort::(-?\d+):rel_time::(-?\d+)$', 2) AS INT)
+    WHEN regexp_matches(term, '^rel_time::(-?\d+)$') THEN TRY_CAST(regexp_extract(term, '^rel_time::(-?\d+)$', 1) AS INT)
+    WHEN regexp_matches(term, '^lead(\d+)$') THEN -TRY_CAST(regexp_extract(term, '^lead(\d+)$', 1) AS INT)
+    WHEN regexp_matches(term, '^lag(\d+)$') THEN TRY_CAST(regexp_extract(term, '^lag(\d+)$', 1) AS INT)
+    WHEN regexp_matches(term, '^placebo_(\d+)$') THEN -TRY_CAST(regexp_extract(term, '^placebo_(\d+)$', 1) AS INT)
+    WHEN regexp_matches(term, '^dynamic_(\d+)$') THEN TRY_CAST(regexp_extract(term, '^dynamic_(\d+)$', 1) AS INT)
+    WHEN regexp_matches(term, '^Tp(\d+)$') THEN TRY_CAST(regexp_extract(term, '^Tp(\d+)$', 1) AS INT)
+    WHEN regexp_matches(term, '^Tm(\d+)$') THEN -TRY_CAST(regexp_extract(term, '^Tm(\d+)$', 1) AS INT)
+  END AS INT) AS rel_time,
+  CASE WHEN regexp_matches(term, '^cohort::(-?\d+):rel_time::(-?\d+)$')
+    THEN TRY_CAST(regexp_extract(term, '^cohort::(-?\d+):rel_time::(-?\d+)$', 1) AS INT) END AS term_cohort
+FROM t
+"""
+
+
 def parse_estimate_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event time and cohort read from coefficient names of the different tools."""
     rows = read_table(spark, data_dir, "estimate_rows")

@@ -175,6 +175,12 @@ def event_window_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "year", "cohort", "treated", "rel_time", "y")
 
 
+RESHAPE_LOAD_LONG_SQL = """
+SELECT id, CAST(substr(name, 5) AS INT) AS year, load
+FROM unit_years_wide UNPIVOT INCLUDE NULLS (load FOR name IN (COLUMNS('^load[0-9]{4}$')))
+"""
+
+
 def reshape_load_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide yearly load table as one row per unit and year."""
     wide = read_table(spark, data_dir, "unit_years_wide")

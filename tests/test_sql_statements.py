@@ -49,6 +49,8 @@ JOBS = {
     "bacon_summary": (unit_estimates.bacon_summary, unit_estimates.BACON_SUMMARY_SQL),
     "diagnose_unit_years": (unit_estimates.diagnose_unit_years, unit_estimates.BACON_DECOMPOSITION_SQL),
     "twfe_cell_weights": (unit_estimates.twfe_cell_weights, unit_estimates.TWFE_CELL_WEIGHTS_SQL),
+    "reshape_load_long": (unit_years.reshape_load_long, unit_years.RESHAPE_LOAD_LONG_SQL),
+    "parse_estimate_terms": (reports.parse_estimate_terms, reports.PARSE_ESTIMATE_TERMS_SQL),
     "confidence_bands": (reports.confidence_bands, reports.CONFIDENCE_BANDS_SQL),
     "pooled_estimates": (reports.pooled_estimates, reports.POOLED_ESTIMATES_SQL),
     "benchmark_report": (reports.benchmark_report, reports.BENCHMARK_REPORT_SQL),
