@@ -183,21 +183,22 @@ def reshape_wide(df: DataFrame, index: str, key: str, value: str, levels: Sequen
     return out.agg(*aggs)
 
 
-def uniform_hash(seed: int, key: str) -> Column:
-    """Reproducible uniform draw in [0, 1) from (seed, key), independent of partitioning."""
-    h = F.xxhash64(F.lit(int(seed)), F.col(key))
+def uniform_hash(seed: int | Column, key: str) -> Column:
+    """Reproducible uniform draw in [0, 1) from (seed, key), independent of partitioning.
+
+    ``seed`` may be a column (an int column hashes like the same int literal).
+    """
+    h = F.xxhash64(seed if isinstance(seed, Column) else F.lit(int(seed)), F.col(key))
     return h.bitwiseAND(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
 
 
-def assign_cohorts(units: DataFrame, wave_plan: DataFrame, seed: int, unit: str = "id") -> DataFrame:
-    """Assign units to waves at random with the plan's shares, reproducibly from a seed.
+def wave_of(wave_plan: DataFrame, u: Column) -> Column:
+    """The wave whose slice of [0, 1) holds ``u``; slices follow the plan's normalised shares.
 
-    Each unit's draw is a hash of (seed, unit), so the result does not depend on row
-    order or partitioning.  The plan has a handful of waves and is collected.
+    The plan has a handful of waves and is collected.
     """
     plan = sorted(wave_plan.select("grp", "share").collect(), key=lambda r: r["grp"])
     total = sum(r["share"] for r in plan)
-    u = uniform_hash(seed, unit)
     expr = F.lit(plan[-1]["grp"])
     cum = 0.0
     bounds = []
@@ -206,6 +207,16 @@ def assign_cohorts(units: DataFrame, wave_plan: DataFrame, seed: int, unit: str
         bounds.append((cum, r["grp"]))
     for bound, grp in reversed(bounds):
         expr = F.when(u < F.lit(bound), F.lit(grp)).otherwise(expr)
+    return expr
+
+
+def assign_cohorts(units: DataFrame, wave_plan: DataFrame, seed: int, unit: str = "id") -> DataFrame:
+    """Assign units to waves at random with the plan's shares, reproducibly from a seed.
+
+    Each unit's draw is a hash of (seed, unit), so the result does not depend on row
+    order or partitioning.  The plan has a handful of waves and is collected.
+    """
+    expr = wave_of(wave_plan, uniform_hash(seed, unit))
     drawn = units.select(F.col(unit).cast("long").alias("id")).distinct().withColumn("grp", expr.cast("int"))
     first = wave_plan.select("grp", F.col("first_year").cast("int").alias("first_year"))
     return drawn.join(first, "grp", "left").select("id", "grp", "first_year")

@@ -692,32 +692,69 @@ def estimate_unit_years_all(spark: SparkSession, data_dir: str, out_dir: str | N
     return out
 
 
+# Keys that keep placebo draws apart in one fit: years and event times stay far below
+# these spans, so draw * span + value never collides across draws.
+DRAW_YEAR_SPAN = 10_000
+DRAW_EVENT_SPAN = 1_000
+
+
+def placebo_draw_panel(spark: SparkSession, data_dir: str, draws: int, seed: int) -> DataFrame:
+    """All placebo draws of the annual panel as one table, with the known effect injected.
+
+    Each draw re-assigns every real unit to a planned wave from a hash of
+    (seed + draw, unit), the same draw ``assign_cohorts(seed + draw)`` makes, and the
+    outcome gets the known effect.  Draw-specific keys: ``_du`` (draw, unit),
+    ``_dy`` (draw, year) and ``_drel`` (draw, event time).
+    """
+    plan = read_table(spark, data_dir, "wave_plan")
+    base = (read_table(spark, data_dir, "unit_years").where(F.col("grp").isNotNull())
+            .dropDuplicates(["id", "year"]).select("id", "year", "y"))
+    rows = base.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(draws - 1))))
+    grp = panel.wave_of(plan, panel.uniform_hash((F.lit(int(seed)) + F.col("draw")).cast("int"), "id"))
+    first = F.broadcast(plan.select("grp", F.col("first_year").cast("int").alias("cohort")))
+    p = rows.withColumn("grp", grp.cast("int")).join(first, "grp", "left")
+    p = p.withColumns({"treated": F.coalesce(F.col("year") >= F.col("cohort"), F.lit(False)),
+                       "rel_time": (F.col("year") - F.col("cohort")).cast("int"),
+                       "y": F.when(F.isnan("y"), F.lit(None)).otherwise(F.col("y"))})
+    p = panel.inject_effect(p.where(F.col("y").isNotNull()), INJECTED_SLOPES).withColumn("y", F.col("y_new"))
+    return p.withColumns({"_du": F.struct("draw", "id"),
+                          "_dy": F.col("draw") * F.lit(DRAW_YEAR_SPAN) + F.col("year"),
+                          "_drel": F.col("draw") * F.lit(DRAW_EVENT_SPAN) + F.col("rel_time")})
+
+
+def _by_draw(frame: pd.DataFrame) -> pd.DataFrame:
+    """Split a draw-keyed event time back into (draw, rel_time)."""
+    k = frame["rel_time"].astype(int)
+    draw = np.floor_divide(k + DRAW_EVENT_SPAN // 2, DRAW_EVENT_SPAN)
+    return frame.assign(draw=draw, rel_time=k - draw * DRAW_EVENT_SPAN)
+
+
 @small_table
 def placebo_rollout_study(spark: SparkSession, data_dir: str, draws: int = 5, seed: int = 7) -> DataFrame:
     """Placebo rollouts on real units: random waves, a known injected effect, bias and coverage.
 
-    For each draw, real units are assigned to the planned waves at random, the known
-    effect is added to their real outcome, and the imputation, two-stage and
-    not-yet-treated comparison estimators are run.  Reported per estimator and event
-    time: mean bias, RMSE and the share of draws whose 95% interval covers the truth.
+    All draws run as one table (the draw is a column): real units are assigned to the
+    planned waves at random per draw, the known effect is added to their real outcome,
+    one first-stage fit covers every draw (its system is block-diagonal by draw), and
+    the imputation and two-stage estimators with their SEs come out per draw and event
+    time.  Reported per estimator and event time 0..5: mean bias, RMSE and the share of
+    draws whose 95% interval covers the truth.
     """
-    base = read_table(spark, data_dir, "unit_years").where(F.col("grp").isNotNull()).dropDuplicates(["id", "year"])
-    plan = read_table(spark, data_dir, "wave_plan")
-    results = []
-    for k in range(draws):
-        waves = panel.assign_cohorts(base, plan, seed + k).select("id", F.col("grp").alias("_pgrp"))
-        p = panel.prepare_unit_years(base.drop("grp").join(waves.withColumnRenamed("_pgrp", "grp"), "id"), plan)
-        p = panel.inject_effect(p.where(F.col("y").isNotNull()), INJECTED_SLOPES).withColumn("y", F.col("y_new"))
-        f1, rows = imputation.first_stage(p)
-        rows = keep(rows)
-        truth = (rows.where(F.col("treated") & F.col("resid").isNotNull()).groupBy("rel_time")
-                 .agg(F.avg("true_effect").alias("truth")).toPandas())
-        for name, est in (("es_imputation", _imputation(rows, f1)), ("es_two_stage", _two_stage(rows, f1))):
-            e = est.merge(truth, on="rel_time", how="inner")
-            e["method"], e["draw"] = name, k
-            results.append(e[["method", "draw", "rel_time", "coef", "se", "truth"]])
-        rows.unpersist()
-    allr = pd.concat(results, ignore_index=True)
+    p = keep(placebo_draw_panel(spark, data_dir, draws, seed))
+    f, rows = imputation.first_stage(p, unit="_du", period="_dy")
+    ok = F.col("resid").isNotNull()
+    parts = []
+    for name, post_only, center in (("es_imputation", True, "cell"), ("es_two_stage", False, "horizon")):
+        use = ok & F.col("_drel").isNotNull() & (F.col("treated") if post_only else F.lit(True))
+        keys = [int(r[0]) for r in rows.where(use).select("_drel").distinct().collect()]
+        avg = imputation.horizon_rows(rows, keys, rel_time="_drel", post_only=post_only)
+        coefs = imputation.horizon_means(avg, rel_time="_drel").toPandas().sort_values("rel_time")
+        se = imputation.imputation_se(f, rows, avg, coefs, unit="_du", period="_dy", rel_time="_drel",
+                                      center=center)
+        est = coefs.merge(se, on="rel_time", how="left")
+        truth = avg.groupBy(F.col("_drel").alias("rel_time")).agg(F.avg("true_effect").alias("truth")).toPandas()
+        parts.append(_by_draw(est.merge(truth, on="rel_time")).assign(method=name))
+    allr = pd.concat(parts, ignore_index=True)
     allr = allr[(allr["rel_time"] >= 0) & (allr["rel_time"] <= WINDOW[1])]
     allr["bias"] = allr["coef"] - allr["truth"]
     allr["covered"] = (allr["bias"].abs() <= Z95 * allr["se"]).astype(float)

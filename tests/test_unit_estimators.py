@@ -401,3 +401,37 @@ def test_pretrend_wald_test(spark, made_up, tables):
     b = beta[pos]
     stat = float(b @ np.linalg.solve(V[np.ix_(kpos, kpos)], b))
     assert got.loc["twfe_leads", "statistic"] == pytest.approx(stat, rel=1e-7)
+
+
+def test_placebo_study_matches_draw_by_draw(spark, made_up):
+    from pyspark.sql import functions as F
+    from panelfx.operators import imputation, panel
+    from panelfx.sources.tables import read_table
+    draws, seed = 3, 21
+    got = ue.placebo_rollout_study(spark, made_up, draws=draws, seed=seed).toPandas()
+    base = (read_table(spark, made_up, "unit_years").where(F.col("grp").isNotNull())
+            .dropDuplicates(["id", "year"]))
+    plan = read_table(spark, made_up, "wave_plan")
+    parts = []
+    for k in range(draws):
+        waves = panel.assign_cohorts(base, plan, seed + k).select("id", "grp")
+        p = panel.prepare_unit_years(base.drop("grp").join(waves, "id"), plan)
+        p = panel.inject_effect(p.where(F.col("y").isNotNull()), uyp.INJECTED_SLOPES).withColumn("y", F.col("y_new"))
+        f, rows = imputation.first_stage(p)
+        truth = (rows.where(F.col("treated") & F.col("resid").isNotNull()).groupBy("rel_time")
+                 .agg(F.avg("true_effect").alias("truth")).toPandas())
+        for name, fn in (("es_imputation", ue._imputation), ("es_two_stage", ue._two_stage)):
+            e = fn(rows, f).merge(truth, on="rel_time") if name == "es_imputation" else fn(rows, f)
+            if name == "es_two_stage":
+                t2 = (rows.where(F.col("resid").isNotNull() & F.col("rel_time").isNotNull()).groupBy("rel_time")
+                      .agg(F.avg("true_effect").alias("truth")).toPandas())
+                e = e.merge(t2, on="rel_time")
+            parts.append(e.assign(method=name, draw=k))
+    allr = pd.concat(parts, ignore_index=True)
+    allr = allr[allr["rel_time"].between(0, 5)]
+    allr["bias"] = allr["coef"] - allr["truth"]
+    allr["covered"] = (allr["bias"].abs() <= 1.96 * allr["se"]).astype(float)
+    exp = allr.groupby(["method", "rel_time"]).agg(
+        n_draws=("draw", "nunique"), mean_bias=("bias", "mean"),
+        rmse=("bias", lambda v: float(np.sqrt(np.mean(np.square(v))))), coverage=("covered", "mean")).reset_index()
+    assert_close(got, exp, ["method", "rel_time"], ["n_draws", "mean_bias", "rmse", "coverage"])
