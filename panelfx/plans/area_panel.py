@@ -58,8 +58,19 @@ FROM clean
 """
 
 
-def _stage_key(data_dir: str) -> str:
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+def _stage_key(spark: SparkSession, data_dir: str) -> str:
+    """Key of the staged tables: the input folder and a fingerprint of its reading files.
+
+    Files are listed with the ``binaryFile`` source (paths, sizes and modification
+    times only; contents are not read), so new or changed inputs get a new key and a
+    restart on unchanged inputs finds its committed tables.
+    """
+    base = data_dir.rstrip("/")
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+               .load([f"{base}/area_days*", f"{base}/areas*"])
+               .select("path", "length", F.col("modificationTime").cast("long").alias("mtime")))
+    sig = listing.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "length", "mtime"))).first()
+    return hashlib.sha1(f"{base}|{sig[0]}|{sig[1]}".encode()).hexdigest()[:16]
 
 
 def _reuse_or_write(spark: SparkSession, build, path: str) -> DataFrame:
@@ -83,7 +94,7 @@ def ingest_area_days(spark: SparkSession, data_dir: str, out_dir: str | None = N
     a one-row ``counts`` table of duplicate deliveries, re-sends and rejects.  The
     clean table is deterministic, so a rerun or restart yields the same rows.
     """
-    out_dir = out_dir or f"{checkpoint_root(spark)}/ingest/{_stage_key(data_dir)}"
+    out_dir = out_dir or f"{checkpoint_root(spark)}/ingest/{_stage_key(spark, data_dir)}"
     raw = read_table(spark, data_dir, "area_days")
     areas = read_table(spark, data_dir, "areas")
     clean = _reuse_or_write(spark, lambda: ingest.clean_readings(raw, areas), f"{out_dir}/clean")
@@ -135,7 +146,7 @@ def prepare_area_panel(spark: SparkSession, data_dir: str, stage_path: str | Non
     restarted job finds the committed table and resumes from it.  The count of rows
     whose reported treatment disagrees with the adoption month is written beside it.
     """
-    stage_path = stage_path or f"{checkpoint_root(spark)}/area_panel/{_stage_key(data_dir)}"
+    stage_path = stage_path or f"{checkpoint_root(spark)}/area_panel/{_stage_key(spark, data_dir)}"
     staged = _reuse_or_write(spark, lambda: area_panel(spark, data_dir), f"{stage_path}/panel")
     (staged.agg(F.count_if("mismatch").alias("mismatch_rows"), F.count(F.lit(1)).alias("rows"))
      .write.mode("overwrite").parquet(f"{stage_path}/mismatch_report"))
@@ -157,7 +168,7 @@ def area_overview_report(spark: SparkSession, data_dir: str, out_dir: str | None
     """Overview of the staged area panel; also writes overview, moments and adoption TSVs."""
     staged = prepare_area_panel(spark, data_dir)
     overview = describe.panel_overview(staged, unit="area_id", period="period")
-    out_dir = out_dir or f"{checkpoint_root(spark)}/area_report/{_stage_key(data_dir)}"
+    out_dir = out_dir or f"{checkpoint_root(spark)}/area_report/{_stage_key(spark, data_dir)}"
     write_tsv(overview, f"{out_dir}/overview.tsv")
     write_tsv(moments_by_treatment(spark, data_dir), f"{out_dir}/moments.tsv")
     write_tsv(describe.adoption_curve(staged), f"{out_dir}/adoption.tsv")

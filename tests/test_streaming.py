@@ -50,3 +50,25 @@ def test_adoption_curve_stream_matches_batch(spark, made_up, tmp_path):
     assert normalise(streamed) == normalise(batch[streamed.columns])
     again = area_stream.stream_adoption_curve(spark, folder, out_dir=out, files_per_trigger=1).toPandas()
     assert normalise(again) == normalise(streamed)
+
+
+def test_staged_panel_follows_its_inputs(spark, tmp_path):
+    import synthetic
+    folder = str(tmp_path / "tables")
+    synthetic.area_tables(folder)
+    first = ap.prepare_area_panel(spark, folder).count()
+    assert ap.prepare_area_panel(spark, folder).count() == first  # a restart reuses the committed table
+    table = pq.read_table(f"{folder}/area_days.parquet")
+    pq.write_table(table.slice(0, table.num_rows // 2), f"{folder}/area_days.parquet")
+    fresh = ap.prepare_area_panel(spark, folder).count()
+    assert fresh < first
+    expected = duck_count(folder)
+    assert fresh == expected
+
+
+def duck_count(folder: str) -> int:
+    import duckdb
+    con = duckdb.connect()
+    for t in ("area_days", "areas"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con.execute(f"SELECT count(*) FROM ({ap.PREPARE_AREA_PANEL_SQL})").fetchone()[0]
