@@ -337,12 +337,13 @@ def fit(df: DataFrame, design: Design, partitions: int | None = None) -> Fit:
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     reduced = reuse.keep(_reduce(rows, design, cont).repartition(n_parts, "_grp"), outside=True)
+    # At most K(K+1)/2 summed entries reach the driver, as Arrow batches.
     entries = (reduced.mapInPandas(_moment_partials(lay), "i int, j int, v double")
-               .groupBy("i", "j").agg(F.sum("v").alias("v")).collect())
+               .groupBy("i", "j").agg(F.sum("v").alias("v")).toPandas())
     M = np.zeros((lay.K, lay.K))
-    for r in entries:
-        M[r["i"], r["j"]] = r["v"]
-        M[r["j"], r["i"]] = r["v"]
+    ii, jj, vv = entries["i"].to_numpy(), entries["j"].to_numpy(), entries["v"].to_numpy()
+    M[ii, jj] = vv
+    M[jj, ii] = vv
     totals = reduced.agg(F.sum("n"), F.sum("W"), F.count_distinct("_clu")).first()
     P = lay.P
     keep = ordered_cholesky_keep(M[:P, :P])
