@@ -418,15 +418,11 @@ def test_placebo_study_matches_draw_by_draw(spark, made_up):
         p = panel.prepare_unit_years(base.drop("grp").join(waves, "id"), plan)
         p = panel.inject_effect(p.where(F.col("y").isNotNull()), uyp.INJECTED_SLOPES).withColumn("y", F.col("y_new"))
         f, rows = imputation.first_stage(p)
-        truth = (rows.where(F.col("treated") & F.col("resid").isNotNull()).groupBy("rel_time")
-                 .agg(F.avg("true_effect").alias("truth")).toPandas())
-        for name, fn in (("es_imputation", ue._imputation), ("es_two_stage", ue._two_stage)):
-            e = fn(rows, f).merge(truth, on="rel_time") if name == "es_imputation" else fn(rows, f)
-            if name == "es_two_stage":
-                t2 = (rows.where(F.col("resid").isNotNull() & F.col("rel_time").isNotNull()).groupBy("rel_time")
-                      .agg(F.avg("true_effect").alias("truth")).toPandas())
-                e = e.merge(t2, on="rel_time")
-            parts.append(e.assign(method=name, draw=k))
+        has = F.col("resid").isNotNull() & F.col("rel_time").isNotNull()
+        for name, fn, averaged in (("es_imputation", ue._imputation, has & F.col("treated")),
+                                   ("es_two_stage", ue._two_stage, has)):
+            truth = rows.where(averaged).groupBy("rel_time").agg(F.avg("true_effect").alias("truth")).toPandas()
+            parts.append(fn(rows, f).merge(truth, on="rel_time").assign(method=name, draw=k))
     allr = pd.concat(parts, ignore_index=True)
     allr = allr[allr["rel_time"].between(0, 5)]
     allr["bias"] = allr["coef"] - allr["truth"]
