@@ -5,16 +5,12 @@ from __future__ import annotations
 import datetime
 import math
 import os
-import sys
 
 import pandas as pd
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
-
-import synthetic  # noqa: E402
-from panelfx.session import build_session  # noqa: E402
+import synthetic
+from panelfx.session import build_session
 
 
 @pytest.fixture(scope="session")
