@@ -172,15 +172,41 @@ def att_gt_cross_section(spark: SparkSession, data_dir: str) -> DataFrame:
     return att_gt_cs_table(rows)
 
 
-def _cs_event(att: DataFrame, rows: DataFrame) -> pd.DataFrame:
-    """Cohort-size weighted event-time averages of the group-time effects."""
-    sizes = rows.where(F.col("cohort").isNotNull()).groupBy("cohort").agg(
-        F.count_distinct("area_id").alias("n_g"))
-    ev = (att.where(F.col("att").isNotNull()).join(sizes, "cohort")
-          .groupBy("rel_time").agg((F.sum(F.col("n_g") * F.col("att")) / F.sum("n_g")).alias("coef"),
-                                   F.sqrt(F.sum(F.col("n_g") * F.col("n_g") * F.col("se") * F.col("se")))
-                                   .alias("_sn"), F.sum("n_g").alias("_n")))
-    return ev.select("rel_time", "coef", (F.col("_sn") / F.col("_n")).alias("se")).toPandas()
+def _cs_event(att: DataFrame, rows: DataFrame, cluster: str = "cluster") -> pd.DataFrame:
+    """Cohort-size weighted event-time averages of the group-time effects, cluster-robust SEs.
+
+    ``theta(e) = sum_g a_g ATT(g, g+e)`` with ``a_g = n_g / n_e`` (areas per cohort, held
+    fixed).  Each ATT is a signed sum of four weighted cell means, and a row moves a
+    cell mean by ``w (r - m) / W``.  Rows are first reduced to (cluster, cohort, period)
+    sums; each reduced row is joined to its cell's signed role in every ``theta(e)`` (a
+    broadcast table bounded by cohorts x periods), and the variance is the sum over
+    clusters of the squared scores.  Control cells shared by several cohorts, and
+    clusters that span cells, are thereby accounted for.
+    """
+    r = rows.where(F.col("resid").isNotNull()).withColumn("_ck", F.coalesce(F.col("cohort"), F.lit(-1)))
+    sizes = r.where(F.col("cohort").isNotNull()).groupBy("cohort").agg(F.count_distinct("area_id").alias("n_g"))
+    a = att.where(F.col("att").isNotNull()).join(sizes, "cohort")
+    a = a.join(a.groupBy("rel_time").agg(F.sum("n_g").alias("n_e")), "rel_time").withColumns({
+        "a": F.col("n_g") / F.col("n_e"),
+        "base": F.when(F.col("period") >= F.col("cohort"), F.col("cohort") - 1).otherwise(F.col("period") - 1)})
+    coef = a.groupBy("rel_time").agg(F.sum(F.col("a") * F.col("att")).alias("coef"))
+    never = F.lit(-1)
+    roles = (a.select(F.col("cohort").alias("_ck"), "period", "rel_time", F.col("a").alias("c"))
+             .unionByName(a.select(F.col("cohort").alias("_ck"), F.col("base").alias("period"), "rel_time",
+                                   (-F.col("a")).alias("c")))
+             .unionByName(a.select(never.alias("_ck"), "period", "rel_time", (-F.col("a")).alias("c")))
+             .unionByName(a.select(never.alias("_ck"), F.col("base").alias("period"), "rel_time",
+                                   F.col("a").alias("c")))
+             .groupBy("_ck", "period", "rel_time").agg(F.sum("c").alias("c")))
+    w, e = F.col("weight"), F.col("resid")
+    cells = r.groupBy("_ck", "period").agg(F.sum(w).alias("W"), (F.sum(w * e) / F.sum(w)).alias("m"))
+    pieces = r.groupBy(cluster, "_ck", "period").agg(F.sum(w).alias("Sw"), F.sum(w * e).alias("Swr"))
+    phi = pieces.join(cells, ["_ck", "period"]).select(
+        cluster, "_ck", "period", ((F.col("Swr") - F.col("m") * F.col("Sw")) / F.col("W")).alias("phi"))
+    psi = (phi.join(F.broadcast(roles), ["_ck", "period"])
+           .groupBy(cluster, "rel_time").agg(F.sum(F.col("phi") * F.col("c")).alias("psi")))
+    se = psi.groupBy("rel_time").agg(F.sqrt(F.sum(F.col("psi") * F.col("psi"))).alias("se"))
+    return coef.join(se, "rel_time", "left").select("rel_time", "coef", "se").toPandas()
 
 
 def _area_switchers(rows: DataFrame, horizons) -> pd.DataFrame:

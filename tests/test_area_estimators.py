@@ -179,3 +179,46 @@ def test_area_switchers_on_residuals(spark, made_up, panel):
     got = ae.estimate_area_panel_all(spark, made_up, out_dir=os.path.join(made_up, "_cmp2")).toPandas()
     mine = got[(got["method"] == "es_switchers") & ~got["is_reference"]][["rel_time", "coef"]]
     assert_close(mine, exp, ["rel_time"], ["coef"], tol=1e-7)
+
+
+def test_area_callaway_event_study(spark, made_up, panel):
+    wv = _weighted_obs(panel)
+    yh = bf.untreated_fit(wv, unit="pca_month", period="year",
+                          absorb_extra=bf.dummies(wv["area_id"]) * wv["x"].to_numpy()[:, None])
+    r = wv.assign(res=wv["y"] - yh)
+    r = r[r["res"].notna()].reset_index(drop=True)
+    r["ck"] = r["cohort"].fillna(-1).astype(int)
+    r["period"] = r["period"].astype(int)
+    cell = r.assign(wr=r["weight"] * r["res"]).groupby(["ck", "period"]).agg(wr=("wr", "sum"), W=("weight", "sum"))
+    cell["m"] = cell["wr"] / cell["W"]
+    m = cell["m"].to_dict()
+    n_g = r[r["ck"] >= 0].groupby("ck")["area_id"].nunique().to_dict()
+    periods = sorted(r["period"].unique())
+    comps = []
+    for g in sorted(n_g):
+        for t in periods[1:]:
+            b = g - 1 if t >= g else t - 1
+            keys = [(g, t), (g, b), (-1, t), (-1, b)]
+            if all(k in m for k in keys):
+                comps.append((g, t, b, t - g, m[keys[0]] - m[keys[1]] - m[keys[2]] + m[keys[3]]))
+    comps = pd.DataFrame(comps, columns=["g", "t", "b", "e", "att"])
+    comps["n"] = comps["g"].map(n_g)
+    comps["a"] = comps["n"] / comps.groupby("e")["n"].transform("sum")
+    coef = (comps["a"] * comps["att"]).groupby(comps["e"]).sum()
+    # Row influence on theta(e): w (r - m) / W times the cell's signed role.
+    r = r.join(cell[["m", "W"]], on=["ck", "period"])
+    r["phi"] = r["weight"] * (r["res"] - r["m"]) / r["W"]
+    role = {}
+    for c in comps.itertuples():
+        for key, sign in (((c.g, c.t), 1), ((c.g, c.b), -1), ((-1, c.t), -1), ((-1, c.b), 1)):
+            role[(key, c.e)] = role.get((key, c.e), 0.0) + sign * c.a
+    se = {}
+    for e in sorted(comps["e"].unique()):
+        coefs = np.array([role.get(((k, p), e), 0.0) for k, p in zip(r["ck"], r["period"])])
+        psi = pd.Series(r["phi"].to_numpy() * coefs).groupby(r["cluster"].to_numpy()).sum()
+        se[e] = float(np.sqrt((psi * psi).sum()))
+    exp = pd.DataFrame({"rel_time": coef.index, "coef": coef.to_numpy(), "se": [se[e] for e in coef.index]})
+    exp = exp[exp["rel_time"].between(-12, 18)]
+    got = ae.estimate_area_panel_all(spark, made_up, out_dir=os.path.join(made_up, "_cmp3")).toPandas()
+    mine = got[got["method"] == "es_callaway"][["rel_time", "coef", "se"]]
+    assert_close(mine, exp, ["rel_time"], ["coef", "se"], tol=1e-7)
