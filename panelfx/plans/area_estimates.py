@@ -173,15 +173,23 @@ def att_gt_cross_section(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cs_event(att: DataFrame, rows: DataFrame, cluster: str = "cluster") -> pd.DataFrame:
-    """Cohort-size weighted event-time averages of the group-time effects, cluster-robust SEs.
+    """Event-time curve of the group-time effects with cluster-robust SEs (see ``_cs_scores``)."""
+    coef, psi = _cs_scores(att, rows, cluster)
+    se = psi.groupBy("rel_time").agg(F.sqrt(F.sum(F.col("psi") * F.col("psi"))).alias("se"))
+    return coef.join(se, "rel_time", "left").select("rel_time", "coef", "se").toPandas()
+
+
+def _cs_scores(att: DataFrame, rows: DataFrame, cluster: str = "cluster") -> tuple[DataFrame, DataFrame]:
+    """Event-time curve of the group-time effects and each cluster's influence score on it.
 
     ``theta(e) = sum_g a_g ATT(g, g+e)`` with ``a_g = n_g / n_e`` (areas per cohort, held
     fixed).  Each ATT is a signed sum of four weighted cell means, and a row moves a
     cell mean by ``w (r - m) / W``.  Rows are first reduced to (cluster, cohort, period)
     sums; each reduced row is joined to its cell's signed role in every ``theta(e)`` (a
-    broadcast table bounded by cohorts x periods), and the variance is the sum over
-    clusters of the squared scores.  Control cells shared by several cohorts, and
-    clusters that span cells, are thereby accounted for.
+    broadcast table bounded by cohorts x periods).  The variance of ``theta(e)`` is the
+    sum over clusters of the squared scores, so control cells shared by several cohorts
+    and clusters that span cells are accounted for.  Returns (rel_time, coef) and
+    (cluster, rel_time, psi).
     """
     r = rows.where(F.col("resid").isNotNull()).withColumn("_ck", F.coalesce(F.col("cohort"), F.lit(-1)))
     sizes = r.where(F.col("cohort").isNotNull()).groupBy("cohort").agg(F.count_distinct("area_id").alias("n_g"))
@@ -205,8 +213,37 @@ def _cs_event(att: DataFrame, rows: DataFrame, cluster: str = "cluster") -> pd.D
         cluster, "_ck", "period", ((F.col("Swr") - F.col("m") * F.col("Sw")) / F.col("W")).alias("phi"))
     psi = (phi.join(F.broadcast(roles), ["_ck", "period"])
            .groupBy(cluster, "rel_time").agg(F.sum(F.col("phi") * F.col("c")).alias("psi")))
-    se = psi.groupBy("rel_time").agg(F.sqrt(F.sum(F.col("psi") * F.col("psi"))).alias("se"))
-    return coef.join(se, "rel_time", "left").select("rel_time", "coef", "se").toPandas()
+    return coef, psi
+
+
+@small_table
+def area_multiplier_bootstrap_bands(spark: SparkSession, data_dir: str, reps: int = 1000,
+                                    seed: int = 20240611) -> DataFrame:
+    """Multiplier-bootstrap SEs and uniform 95% bands for the area Callaway-Sant'Anna curve.
+
+    The group-time effects are those of ``att_gt_cross_section`` (first-stage residuals,
+    never-treated controls, weighted cell means), averaged by cohort size over event
+    times -12..18.  Each replicate multiplies every cluster's influence score by an
+    independent Mammen draw hashed from (seed, cluster, replicate), so the result does
+    not depend on partitioning; only replicates x event times reach the driver.
+    """
+    _, rows = first_stage_rows(keep(_weighted(_obs(spark, data_dir))))
+    coef, psi = _cs_scores(att_gt_cs_table(rows), rows)
+    lo, hi = REPORT_WINDOW
+    c = coef.where(F.col("rel_time").between(lo, hi)).toPandas().sort_values("rel_time")
+    keys = [int(k) for k in c["rel_time"]]
+    scores = psi.select(F.col("cluster").alias("unit"), F.col("rel_time").alias("key"), "psi")
+    dev = did.multiplier_replicates(scores, keys, reps, seed)
+    q75, q25 = np.percentile(dev, [75, 25], axis=0)
+    se = (q75 - q25) / 1.349
+    with np.errstate(divide="ignore", invalid="ignore"):
+        tmax = np.nanmax(np.abs(dev / np.where(se > 0, se, np.nan)), axis=1)
+    crit = float(np.nanpercentile(tmax, 95)) if np.isfinite(tmax).any() else np.nan
+    out = pd.DataFrame({"rel_time": keys, "coef": c["coef"].to_numpy(), "se": se})
+    out["crit"] = crit
+    out["band_low"] = out["coef"] - crit * out["se"]
+    out["band_high"] = out["coef"] + crit * out["se"]
+    return _df(spark, out, "rel_time int, coef double, se double, crit double, band_low double, band_high double")
 
 
 def _area_switchers(rows: DataFrame, horizons) -> pd.DataFrame:
@@ -293,4 +330,5 @@ def fe_regression_crossed(spark: SparkSession, data_dir: str, max_levels: int =
 
 
 __all__ = ["residualize_rich_fe", "twfe_weight_map", "diagnose_area_panel", "es_twfe_weighted", "es_sunab_never",
+           "area_multiplier_bootstrap_bands",
            "att_gt_cross_section", "estimate_area_panel_all", "fe_regression_crossed", "Z95"]

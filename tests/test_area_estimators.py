@@ -222,3 +222,19 @@ def test_area_callaway_event_study(spark, made_up, panel):
     got = ae.estimate_area_panel_all(spark, made_up, out_dir=os.path.join(made_up, "_cmp3")).toPandas()
     mine = got[got["method"] == "es_callaway"][["rel_time", "coef", "se"]]
     assert_close(mine, exp, ["rel_time"], ["coef", "se"], tol=1e-7)
+
+
+def test_area_multiplier_bootstrap(spark, made_up):
+    from statistics import NormalDist
+    got = ae.area_multiplier_bootstrap_bands(spark, made_up, reps=1000, seed=5).toPandas().set_index("rel_time")
+    again = ae.area_multiplier_bootstrap_bands(spark, made_up, reps=1000, seed=5).toPandas().set_index("rel_time")
+    # Same draws; only the order of floating-point partial sums may differ between runs.
+    assert np.allclose(got.to_numpy(), again.loc[got.index].to_numpy(), rtol=1e-10, atol=1e-12)
+    table = ae.estimate_area_panel_all(spark, made_up, out_dir=os.path.join(made_up, "_cmp4")).toPandas()
+    analytic = table[table["method"] == "es_callaway"].set_index("rel_time")
+    both = got.join(analytic[["coef", "se"]], rsuffix="_a")
+    assert np.allclose(both["coef"], both["coef_a"], atol=1e-9)
+    rel = (both["se"] / both["se_a"] - 1).abs()
+    assert (rel < 0.15).mean() > 0.9, rel.describe()
+    crit = got["crit"].iloc[0]
+    assert 1.9 <= crit <= NormalDist().inv_cdf(1 - 0.025 / len(got)) + 1e-9
