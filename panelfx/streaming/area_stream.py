@@ -8,10 +8,11 @@ order (latest ``loaded_at``, then largest ``reading_id``), which makes the resul
 independent of arrival order.  A batch that is re-run after a restart overwrites its
 own delta, so nothing is lost or doubled.
 
-``stream_adoption_curve`` keeps, per reading key, the version currently counted in
-streaming state (``applyInPandasWithState``).  When a newer version arrives the old
-one is retracted from its month and the new one added, so the monthly counts always
-count one latest version per reading, whatever the order of arrival.
+``stream_adoption_curve`` keeps, per node, the version currently counted for each of
+its reading days in streaming state (``applyInPandasWithState``).  When a newer
+version arrives the old one is retracted from its month and the new one added, so the
+monthly counts always count one latest version per reading, whatever the order of
+arrival.
 """
 
 from __future__ import annotations
@@ -81,35 +82,49 @@ def area_days_stream_upsert(spark: SparkSession, data_dir: str, out_dir: str | N
 CURVE_DELTA_SCHEMA = "month_start date, d_rows long, d_treated long"
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-COUNTED_STATE_SCHEMA = "loaded_at timestamp, reading_id long, month_start date, treated boolean"
-
-
-def _newer(a: tuple, b: tuple | None) -> bool:
-    return b is None or a > b
+# Per node: the version currently counted for each of its reading days.
+COUNTED_STATE_SCHEMA = ("dates array<date>, loaded array<timestamp>, rids array<long>, months array<date>, "
+                        "flags array<boolean>")
+_STATE_FIELDS = ["date", "loaded_at", "reading_id", "month_start", "treated"]
 
 
 def count_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per reading key: retract the counted version and count the new one when it is newer."""
-    best = None
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        top = pdf.sort_values(["loaded_at", "reading_id"]).iloc[-1]
-        cand = (pd.Timestamp(top["loaded_at"]), int(top["reading_id"]), top["month_start"], bool(top["treated"]))
-        if best is None or cand[:2] > best[:2]:
-            best = cand
-    if best is None:
+    """Per node: for each reading day whose arriving version is newer than the counted one,
+    retract the counted version from its month and count the new one.
+
+    One call per node and batch (not per reading); the node's counted versions are kept
+    as arrays in state, and the comparison runs on whole columns.
+    """
+    parts = [b for b in batches if len(b)]
+    if not parts:
         return
-    old = state.get if state.exists else None
-    old_version = (pd.Timestamp(old[0]), int(old[1])) if old is not None else None
-    if not _newer(best[:2], old_version):
+    new = (pd.concat(parts, ignore_index=True).sort_values(["date", "loaded_at", "reading_id"])
+           .drop_duplicates("date", keep="last"))
+    if state.exists:
+        old = pd.DataFrame(dict(zip(_STATE_FIELDS, state.get)))
+    else:
+        old = pd.DataFrame({c: pd.Series(dtype=new[c].dtype) for c in _STATE_FIELDS})
+    old["loaded_at"] = pd.to_datetime(old["loaded_at"])
+    new["loaded_at"] = pd.to_datetime(new["loaded_at"])
+    m = new.merge(old, on="date", how="left", suffixes=("", "_old"))
+    has_old = m["reading_id_old"].notna()
+    newer = ~has_old | (m["loaded_at"] > m["loaded_at_old"]) | (
+        (m["loaded_at"] == m["loaded_at_old"]) & (m["reading_id"] > m["reading_id_old"]))
+    upd = m[newer]
+    if upd.empty:
         return
-    rows = []
-    if old is not None:
-        rows.append((old[2], -1, -int(bool(old[3]))))
-    rows.append((best[2], 1, int(best[3])))
-    state.update((best[0].to_pydatetime(), best[1], best[2], best[3]))
-    yield pd.DataFrame(rows, columns=["month_start", "d_rows", "d_treated"])
+    gone = upd[has_old[newer]]
+    deltas = pd.concat([
+        pd.DataFrame({"month_start": upd["month_start"], "d_rows": 1, "d_treated": upd["treated"].astype(int)}),
+        pd.DataFrame({"month_start": gone["month_start_old"], "d_rows": -1,
+                      "d_treated": -gone["treated_old"].astype(bool).astype(int)}),
+    ], ignore_index=True)
+    kept = old[~old["date"].isin(upd["date"])]
+    counted = pd.concat([kept, upd[_STATE_FIELDS]], ignore_index=True)
+    state.update((list(counted["date"]), [t.to_pydatetime() for t in counted["loaded_at"]],
+                  [int(r) for r in counted["reading_id"]], list(counted["month_start"]),
+                  [bool(f) for f in counted["treated"]]))
+    yield deltas.groupby("month_start", as_index=False)[["d_rows", "d_treated"]].sum()
 
 
 def curve_writer(delta_dir: str):
@@ -134,8 +149,8 @@ def stream_adoption_curve(spark: SparkSession, data_dir: str, out_dir: str | Non
     ship_package(spark)
     current = spark.conf.get(STATE_STORE_KEY, "") or ""
     if current == "" or current.endswith("HDFSBackedStateStoreProvider"):
-        # One state entry per reading key is kept for good (late rows are never dropped),
-        # so unless another store was chosen the state lives in RocksDB on local disk
+        # Every counted version is kept for good (late rows are never dropped), so
+        # unless another store was chosen the state lives in RocksDB on local disk
         # rather than in executor memory.
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
     folder = out_dir or run_folder(spark, "adoption_stream")
@@ -145,7 +160,7 @@ def stream_adoption_curve(spark: SparkSession, data_dir: str, out_dir: str | Non
     events = checked.select("node_id", "date", "loaded_at", "reading_id",
                             month_start("year", "month").alias("month_start"),
                             (F.col("market_operation") == F.lit(1)).alias("treated"))
-    deltas = events.groupBy("node_id", "date").applyInPandasWithState(
+    deltas = events.groupBy("node_id").applyInPandasWithState(
         count_latest, CURVE_DELTA_SCHEMA, COUNTED_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     q = (deltas.writeStream.outputMode("append").foreachBatch(curve_writer(f"{folder}/deltas"))
          .option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True).start())
