@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelfx.operators import diagnostics as dg
 from panelfx.operators import crossed, did, fe, imputation
 from panelfx.plans.area_panel import area_panel, prepare_area_panel
-from panelfx.plans.unit_estimates import Z95, _df, comparison_rows, COMPARISON_SCHEMA, two_stage_plain
+from panelfx.plans.unit_estimates import Z95, _df, comparison_rows, COMPARISON_SCHEMA
 from panelfx.reuse import keep, small_table
 from panelfx.session import run_folder
 from panelfx.sources.tables import stage_table

@@ -159,7 +159,7 @@ FROM (
 
 
 def cohort_event_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cohort-by-event-time regression term per row (NULL for controls and the reference)."""
+    """Cohort-by-event-time regression term per row (NULL for control rows and the omitted event time -1)."""
     return panel.cohort_event_terms(unit_panel(spark, data_dir)).select("id", "year", "term_cohort", "term_rel_time")
 
 
