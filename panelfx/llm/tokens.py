@@ -9,6 +9,7 @@ the tokenizer only for those that it hasn't met yet.
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import struct
@@ -116,6 +117,12 @@ class TextEncoder:
         return flat, np.diff(ends)
 
 
+@functools.lru_cache(maxsize=1)
+def shared_encoder(data: str) -> TextEncoder:
+    """The encoder of this worker process, which keeps what it has learned from task to task."""
+    return TextEncoder(data)
+
+
 def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8_000_000):
     """Cut a batch so that the texts of a slice have about ``most_bytes``, one row at least."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
