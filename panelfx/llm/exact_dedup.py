@@ -20,7 +20,11 @@ from panelfx.llm.staging import staged
 from panelfx.session import run_folder
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State lives on disk; a task that has committed its part frees the local copy of it.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
+}
 
 
 def normal_text(text: Column) -> Column:
@@ -48,28 +52,27 @@ def digest_state(keys: DataFrame, files_per_batch: int = 64) -> DataFrame:
     def write(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/changed/batch={number}")
 
-    store = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(store)
-    spark.conf.set(store, STATE_STORE)
+    before = {key: spark.conf.get(key) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         (found.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", f"{folder}/progress").trigger(availableNow=True).start().awaitTermination())
     finally:
-        spark.conf.set(store, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
     changed = spark.read.schema(found.schema).option("recursiveFileLookup", "true").parquet(f"{folder}/changed")
     last = changed.groupBy("digest").agg(F.max(F.struct("seen", "entry")).alias("last"))
     return last.select("digest", F.col("last.entry.id").alias("last_id"), F.col("last.entry.file").alias("file"), F.col("last.seen").alias("seen"))
 
 
-def _by_hit(rows: DataFrame, digest) -> tuple[DataFrame, DataFrame]:
-    """Split ``rows`` (doc_id, content, more) into those with a digest of their own and the
-    staged others, which carry their digest."""
+def _hits(rows: DataFrame, digest) -> tuple[DataFrame, DataFrame]:
+    """The digests that more than one of ``rows`` (doc_id, content, more) has, and these rows with their
+    digest; both staged.  The join is a sort-merge join at every size, as the hits grow with the input."""
     rows = rows.withColumn("digest", digest(F.col("content")))
     keys = rows.select("digest", F.col("doc_id").alias("id"), F.input_file_name().alias("file"))
-    hits = staged(digest_state(keys).where("seen > 1").select("digest", "seen"), "digest_hits")
-    rows = rows.join(hits, "digest", "left")
-    hit = staged(rows.where("seen is not null").drop("seen"), "digest_hit_rows")
-    return rows.where("seen is null").drop("seen", "digest"), hit
+    hits = staged(digest_state(keys).where("seen > 1").select("digest"), "digest_hits")
+    return hits, staged(rows.join(hits.hint("merge"), "digest"), "digest_hit_rows")
 
 
 def mark_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", digest=sha256) -> DataFrame:
@@ -82,20 +85,21 @@ def mark_copies(documents: DataFrame, id_column: str = "doc_id", text_column: st
     their names, are not read.
     """
     rows = documents.select(F.col(id_column).alias("doc_id"), normal_text(F.col(text_column)).alias("content"))
-    alone, hit = _by_hit(rows, digest)
+    hits, hit = _hits(rows, digest)
     groups = staged(hit.groupBy("digest", "content").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")), "equal_texts")
-    alone = alone.select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "content")
-    copies = hit.join(groups, ["digest", "content"]).select("doc_id", "keep_id", "group_size", "content")
-    return alone.unionByName(copies).select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), sha256(F.col("content")).alias("text_sha256"))
+    copies = hit.join(groups, ["digest", "content"]).select("doc_id", "keep_id", "group_size", sha256(F.col("content")).alias("text_sha256"))
+    alone = (rows.select("doc_id", digest(F.col("content")).alias("digest"), sha256(F.col("content")).alias("text_sha256"))
+             .join(hits, "digest", "left_anti").select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256"))
+    return alone.unionByName(copies).select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def drop_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", digest=sha256) -> DataFrame:
     """The rows of ``documents`` that stay: one for each different text, that with the largest
     identifier (one of them where whole rows repeat), with all columns unchanged."""
     rows = documents.select(F.col(id_column).alias("doc_id"), normal_text(F.col(text_column)).alias("content"), F.struct("*").alias("row"))
-    alone, hit = _by_hit(rows, digest)
+    hits, hit = _hits(rows, digest)
     last = hit.groupBy("digest", "content").agg(F.max_by("row", "doc_id").alias("row"))
+    alone = rows.select("row", digest(F.col("content")).alias("digest")).join(hits.hint("merge"), "digest", "left_anti")
     return alone.select("row.*").unionByName(last.select("row.*"))
 
 
