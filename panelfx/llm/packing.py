@@ -19,51 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfx.llm.staging import staged
-from panelfx.llm.tokens import gather_ranges, id_dtype, shared_encoder, text_slices, tokenizer_json
-from panelfx.session import ship_package
+from panelfx.llm.tokens import gather_ranges, id_counts, id_dtype, shared_encoder, token_table, tokenizer_json
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-def token_table(documents: DataFrame, tokenizer: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """doc_id, tokens (packed ids of the whole text and ``end_id``), n and signature of each document."""
-    ship_package(documents.sparkSession)
+def wording(vocabulary_size: int):
+    """A signature of the three ids that come first in a fixed random order; common wording, equal signatures."""
+    place = np.random.default_rng(7).permutation(vocabulary_size).astype(id_dtype(vocabulary_size))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(tokenizer)
-        spread = np.random.default_rng(7).permutation(1 << 20)[: encoder.vocabulary_size].astype(np.int64)
-        for batch in batches:
-            for b in text_slices(batch, text_column):
-                flat, counts = encoder.encode(b.column(text_column))
-                ends = np.cumsum(counts)
-                packed, signature = [], []
-                for a, z in zip((ends - counts).tolist(), ends.tolist()):
-                    ids = flat[a:z]
-                    packed.append(np.append(ids, ids.dtype.type(end_id)).tobytes())
-                    least = np.unique(spread[ids])[:3].tolist() + [0, 0, 0]
-                    signature.append(least[0] << 40 | least[1] << 20 | least[2])
-                yield pa.RecordBatch.from_arrays([b.column(id_column).cast(pa.int64()), pa.array(packed, pa.binary()), pa.array(counts + 1), pa.array(signature, pa.int64())],
-                                                 ["doc_id", "tokens", "n", "signature"])
-
-    return documents.select(id_column, text_column).mapInArrow(run, "doc_id long, tokens binary, n long, signature long")
-
-
-def document_frequencies(tokens: DataFrame, vocabulary_size: int) -> np.ndarray:
-    """In how many documents each id occurs; one row per id reaches the driver."""
-    dtype = id_dtype(vocabulary_size)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(vocabulary_size, np.int64)
-        for b in batches:
-            for one in b.column(0):
-                seen[np.unique(np.frombuffer(one.as_py(), dtype))] += 1
-        used = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], ["id", "documents"])
+    def signature(ids: np.ndarray) -> int:
+        found = np.sort(place[ids], kind="stable")
+        first = found[np.r_[True, found[1:] != found[:-1]][: len(found)]][:3].tolist() + [0, 0, 0]
+        return first[0] << 40 | first[1] << 20 | first[2]
 
-    found = tokens.select("tokens").mapInArrow(run, "id long, documents long").groupBy("id").agg(F.sum("documents").alias("documents")).toArrow()
-    out = np.zeros(vocabulary_size)
-    out[found.column("id").to_numpy()] = found.column("documents").to_numpy()
-    return out
+    return signature
 
 
 class Shard:
@@ -158,11 +128,11 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, window: int = 4096,
     spark = documents.sparkSession
     vocabulary_size = shared_encoder(tokenizer).vocabulary_size
     dtype = id_dtype(vocabulary_size)
-    tokens = staged(token_table(documents, tokenizer, end_id, id_column, text_column), "tokens")
+    tokens = staged(token_table(documents, tokenizer, end_id, id_column, text_column, wording(vocabulary_size)), "tokens")
     size = tokens.agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("tokens")).first()
     if not size.rows:
         return spark.createDataFrame([], PIECES)
-    seen = document_frequencies(tokens, vocabulary_size)
+    seen = id_counts(tokens, vocabulary_size, per_document=True)
     rarity = np.log1p((size.rows - seen + 0.5) / (seen + 0.5))
     parts = max(1, round(size.tokens / shard_tokens))
 

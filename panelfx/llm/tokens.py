@@ -13,11 +13,16 @@ import functools
 import json
 import os
 import struct
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from panelfx.session import ship_package
 
 # The characters with Unicode's White_Space property, which is what \s means to the tokenizers.
 WHITE_SPACE = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
@@ -78,7 +83,7 @@ class TextEncoder:
         self.letters = dict(enumerate(byte_characters()))
 
     def _word(self, word: str) -> bytes:
-        symbols = word.encode().decode("latin-1").translate(self.letters)
+        symbols = word if word.isascii() and word.isalnum() else word.encode().decode("latin-1").translate(self.letters)
         known = self.words[word] = self.pack([t.id for t in self.tokenizer.model.tokenize(symbols)])
         return known
 
@@ -123,7 +128,7 @@ def shared_encoder(data: str) -> TextEncoder:
     return TextEncoder(data)
 
 
-def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8_000_000):
+def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4_000_000):
     """Cut a batch so that the texts of a slice have about ``most_bytes``, one row at least."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     group = np.cumsum(sizes) // most_bytes
@@ -131,3 +136,48 @@ def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8_000_000)
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
             yield batch.slice(a, b - a)
+
+
+def token_table(documents: DataFrame, tokenizer: str, end_id: int, id_column: str, text_column: str, signature=None) -> DataFrame:
+    """doc_id, tokens (packed ids of the whole text and ``end_id``), n (their number) and, if given,
+    ``signature(ids)``, a long, for every document."""
+    ship_package(documents.sparkSession)
+    kind = "doc_id long, tokens binary, n long" + (", signature long" if signature else "")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = shared_encoder(tokenizer)
+        for batch in batches:
+            for b in text_slices(batch, text_column):
+                flat, counts = encoder.encode(b.column(text_column))
+                ends = np.cumsum(counts)
+                each = [flat[a:z] for a, z in zip((ends - counts).tolist(), ends.tolist())]
+                end = np.array([end_id], encoder.dtype).tobytes()
+                columns = {"doc_id": b.column(id_column).cast(pa.int64()), "tokens": pa.array([ids.tobytes() + end for ids in each], pa.binary()), "n": pa.array(counts + 1)}
+                if signature:
+                    columns["signature"] = pa.array([signature(ids) for ids in each], pa.int64())
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return documents.select(id_column, text_column).mapInArrow(run, kind)
+
+
+def id_counts(tokens: DataFrame, vocabulary_size: int, per_document: bool = False) -> np.ndarray:
+    """How often each id occurs in the column tokens, or in how many documents; one row per id reaches the driver."""
+    dtype = id_dtype(vocabulary_size)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(vocabulary_size, np.int64)
+        for b in batches:
+            for one in b.column(0):
+                ids = np.frombuffer(one.as_buffer(), dtype)
+                if per_document:
+                    ids = np.sort(ids, kind="stable")
+                    seen[ids[np.r_[True, ids[1:] != ids[:-1]]]] += 1
+                else:
+                    seen += np.bincount(ids, minlength=vocabulary_size)
+        used = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], ["id", "times"])
+
+    found = tokens.select("tokens").mapInArrow(run, "id long, times long").groupBy("id").agg(F.sum("times").alias("times")).toArrow()
+    out = np.zeros(vocabulary_size, np.int64)
+    out[found.column("id").to_numpy()] = found.column("times").to_numpy()
+    return out
