@@ -21,7 +21,7 @@ class SharedFolder:
         """A new file's name and its open stream."""
         self.system.create_dir(self.path, recursive=True)
         name = f"{stem}-{uuid.uuid4().hex}{suffix}"
-        return name, self.system.open_output_stream(f"{self.path}/{name}")
+        return name, self.system.open_output_stream(f"{self.path}/{name}", compression=None)
 
     def open(self, name: str):
         return self.system.open_input_file(f"{self.path}/{name}")
