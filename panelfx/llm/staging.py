@@ -2,31 +2,26 @@
 
 from __future__ import annotations
 
-import gc
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from panelfx.session import run_folder
 
-
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files of finished steps.
-
-    It deletes them once the driver has collected the plans that refer to them, which an idle driver
-    hardly ever does by itself while the executors' disks fill.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+#: Deletes a query's shuffle files as soon as it has ended.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def staged(table: DataFrame, name: str) -> DataFrame:
     """Write ``table`` to the shared folder and read it back.
 
     Later steps read committed files, so a lost executor costs a few tasks and not the
-    steps before, and what was shuffled to make the table is released.
+    steps before, and what was shuffled to make the table is deleted at once.
     """
     spark = table.sparkSession
     path = run_folder(spark, name)
-    table.write.parquet(path)
-    release_shuffles(spark)
+    before = spark.conf.get(CLEANUP, "false")
+    spark.conf.set(CLEANUP, "true")
+    try:
+        table.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
     return spark.read.schema(table.schema).parquet(path)
