@@ -61,9 +61,13 @@ def _largest_mean(cells: DataFrame, key: str):
 
 
 def crossed_regression(df: DataFrame, y: str, x: str, a: str, b: str, weight: str | None = None,
-                       cluster: str | None = None, tol: float = 1e-11, max_sweeps: int = 2000,
+                       cluster: str | None = None, tol: float = 1e-11,
                        check_every: int = 5) -> CrossedFit:
-    """Coefficient of ``x`` in the weighted regression of ``y`` on ``x`` absorbing ``a`` and ``b``."""
+    """Coefficient of ``x`` in the weighted regression of ``y`` on ``x`` absorbing ``a`` and ``b``.
+
+    Sweeps go on until the remaining means are below ``tol`` or, at the limit of rounding, stop
+    shrinking.  The coefficient is None if the effects explain ``x`` entirely.
+    """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
@@ -80,28 +84,26 @@ def crossed_regression(df: DataFrame, y: str, x: str, a: str, b: str, weight: st
              .select(a, b, "W", (F.col("Sy") / F.col("W")).alias("ybar"), (F.col("Sx") / F.col("W")).alias("xbar"))
              .withColumn("ry", F.col("ybar")).withColumn("rx", F.col("xbar")))
     sweeps = 0
-    converged = False
-    while sweeps < max_sweeps:
+    before = float("inf")
+    while True:
         for _ in range(check_every):
             cells = _sweep(_sweep(cells, a), b)
             sweeps += 1
         cells = cells.checkpoint()
         worst = _largest_mean(cells, a)
         log.info("crossed effects: %d sweeps, largest remaining mean %s", sweeps, worst)
-        if worst is None or worst < tol:
-            converged = True
+        if worst is None or worst < tol or worst >= before:
             break
-    if not converged:
-        raise RuntimeError(f"crossed effects did not converge in {max_sweeps} sweeps")
+        before = worst
     # Fitted effect part per cell: p = cell mean - residual.
     fitted = cells.select(a, b, (F.col("ybar") - F.col("ry")).alias("py"), (F.col("xbar") - F.col("rx")).alias("px"))
     p = pieces.join(fitted, [a, b])
     sxy = F.col("Sxy") - F.col("px") * F.col("Sy") - F.col("py") * F.col("Sx") + F.col("W") * F.col("px") * F.col("py")
     sxx = F.col("Sxx") - 2 * F.col("px") * F.col("Sx") + F.col("W") * F.col("px") * F.col("px")
     p = p.withColumns({"_sxy": sxy, "_sxx": sxx}).checkpoint()
-    tot = p.agg(F.sum("_sxy"), F.sum("_sxx"), F.sum("n"), F.count_distinct("_clu")).first()
+    tot = p.agg(F.sum("_sxy"), F.sum("_sxx"), F.sum("n"), F.count_distinct("_clu"), F.sum("Sxx")).first()
     n_obs, G = int(tot[2] or 0), int(tot[3] or 0)
-    if not tot[1] or tot[1] <= 1e-12 * max(1.0, abs(tot[1])):
+    if not tot[1] or tot[1] <= 1e-12 * tot[4]:
         return CrossedFit(None, None, n_obs, G, sweeps)
     beta = tot[0] / tot[1]
     meat = (p.groupBy("_clu").agg(F.sum(F.col("_sxy") - F.lit(beta) * F.col("_sxx")).alias("_u"))

@@ -31,14 +31,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelfx.operators.panel import MAX_SMALL_DIMENSION
 from panelfx import reuse
 from panelfx.session import ship_package
 
 DROP_TOLERANCE = 1e-9
-# Largest number of explicit columns: their cross-product (8 bytes per entry, about
-# 0.5 GB at this size) is solved on the driver.
-MAX_EXPLICIT_COLUMNS = 8000
 SLOPE_TOLERANCE = 1e-12
 
 
@@ -107,9 +103,7 @@ def _levels(df: DataFrame, cols: list[str]) -> list:
     present = df
     for c in cols:
         present = present.where(F.col(c).isNotNull())
-    rows = present.select(*cols).distinct().limit(MAX_SMALL_DIMENSION + 1).collect()
-    if len(rows) > MAX_SMALL_DIMENSION:
-        raise ValueError(f"{cols} has too many levels for explicit columns")
+    rows = present.select(*cols).distinct().collect()
     return sorted(tuple(r) for r in rows)
 
 
@@ -158,10 +152,6 @@ def _prepare(df: DataFrame, d: Design) -> tuple[DataFrame, list, list, list[str]
     rows = df.where(cond)
     shared_levels = _levels(rows, [d.shared]) if d.shared else []
     term_levels = _levels(rows, list(d.terms)) if d.terms else []
-    n_explicit = len(shared_levels) + len(term_levels) + len(d.covariates) + int(d.intercept)
-    if n_explicit > MAX_EXPLICIT_COLUMNS:
-        raise ValueError(f"{n_explicit} explicit columns exceed {MAX_EXPLICIT_COLUMNS}; absorb the larger "
-                         "effect instead (crossed effects: panelfx.operators.crossed)")
     if d.shared:
         rows = _index_column(rows, [d.shared], shared_levels, "_s")
     else:

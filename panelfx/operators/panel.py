@@ -15,21 +15,16 @@ from pyspark.sql import functions as F
 
 from panelfx.functions.columns import (event_time, nan_to_null, period_bucket, recode_never,
                                        treatment_flag)
+from panelfx.session import ensure_checkpoint_dir
 
 # Calendar regimes of the annual panel: 1 = 1989-1996, 2 = 1997-2006, 3 = 2007-2015.
 REGIME_STARTS = (1989, 1997, 2007)
 REGIME_ENDS = (1996, 2006, 2015)
 
-# Most distinct values of a small dimension (years, cohorts, waves) that may be
-# brought to the driver; beyond it the data is not a panel of the expected shape.
-MAX_SMALL_DIMENSION = 100_000
 
-
-def collect_small(df: DataFrame, column: str, limit: int = MAX_SMALL_DIMENSION) -> list:
-    """Distinct sorted values of a column whose cardinality is bounded by design."""
-    rows = df.select(column).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{column} has more than {limit} distinct values")
+def collect_small(df: DataFrame, column: str) -> list:
+    """Distinct sorted values of a column that counts calendar periods, cohorts or waves."""
+    rows = df.select(column).distinct().collect()
     return sorted((r[0] for r in rows), key=lambda v: (v is None, v))
 
 
@@ -284,8 +279,10 @@ def dense_ids(df: DataFrame, key: str, id_name: str) -> DataFrame:
     keys in earlier partitions (a small per-partition count table).
     """
     keys = df.select(key).distinct()
-    ordered = keys.repartitionByRange(key).sortWithinPartitions(key)
-    ordered = ordered.withColumn("_pid", F.spark_partition_id())
+    # Range bounds are sampled, so the partitioning is computed once and stored: counting and
+    # numbering must see the same partitions.
+    ensure_checkpoint_dir(df.sparkSession)
+    ordered = keys.repartitionByRange(key).withColumn("_pid", F.spark_partition_id()).checkpoint()
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),

@@ -122,8 +122,7 @@ def sunab_never_table(p: DataFrame) -> pd.DataFrame:
     if has.any():
         V = fe.contrast_vcov(f, A[:, has], k_params=_k(f))
         se[has] = np.sqrt(np.clip(np.diag(V), 0, None))
-    out = pd.DataFrame({"rel_time": keys, "coef": coef, "se": se})
-    return out[has]
+    return pd.DataFrame({"rel_time": keys, "coef": coef, "se": se})
 
 
 @small_table
@@ -150,7 +149,7 @@ def att_gt_cs_table(rows: DataFrame) -> DataFrame:
         "v", (F.col("Q2") - 2 * F.col("m") * F.col("S2") + F.col("m") * F.col("m") * F.col("W2"))
         / (F.col("W") * F.col("W")))
     cohorts, periods = did.cohorts_and_periods(r, "cohort", "period")
-    rows_t = [(t, g, t, (g - 1 if t >= g else t - 1), 0) for g in cohorts for t in periods[1:]]
+    rows_t = [(t, g, t, (g - 1 if t >= g else t - 1), 0) for g in cohorts for t in periods]
     tg = did.targets_frame(spark, rows_t)
     c = cells.select("cohort", "period", "m", "v")
     gt = c.where(F.col("cohort").isNotNull())
@@ -302,31 +301,16 @@ def estimate_area_panel_all(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 @small_table
-def fe_regression_crossed(spark: SparkSession, data_dir: str, max_levels: int = 5000) -> DataFrame:
+def fe_regression_crossed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treatment coefficient absorbing crossed area-by-month and region-by-day effects.
 
-    While area-by-month levels are few (at most ``max_levels``) they become explicit
-    columns beside the absorbed region-by-day cells and the system is solved exactly.
-    Beyond that the two effects are absorbed by alternating projections on cell
-    moments (``panelfx.operators.crossed``), whose cost grows with cells, not levels.
+    The two effects are absorbed by alternating projections on cell moments
+    (``panelfx.operators.crossed``), whose cost grows with cells, not levels.
     Clusters (area-month) need not nest in either effect.
     """
     p = _weighted(_obs(spark, data_dir)).withColumn("d", F.col("treated").cast("double"))
-    schema = "term string, coef double, se double, n_obs long"
-    n_levels = p.select("pca_month").distinct().count()
-    if n_levels > max_levels:
-        fit = crossed.crossed_regression(p, "y", "d", "pca_month", "datetime_region", weight="weight",
-                                         cluster="cluster")
-        return spark.createDataFrame([("d", fit.coef, fit.se, fit.n_obs)], schema)
-    f = fe.fit(p, fe.Design(outcomes=["y"], shared="pca_month", covariates=["d"],
-                            absorb=fe.Absorb(cell="datetime_region"), weight="weight", cluster="cluster"))
-    i = f.n_regressors - 1
-    if not f.kept[i]:
-        return spark.createDataFrame([("d", None, None, f.n_obs)], schema)
-    A = np.zeros((f.n_regressors, 1))
-    A[i, 0] = 1.0
-    V = fe.contrast_vcov(f, A, k_params=1)
-    return spark.createDataFrame([("d", float(f.beta[i, 0]), float(np.sqrt(V[0, 0])), f.n_obs)], schema)
+    fit = crossed.crossed_regression(p, "y", "d", "pca_month", "datetime_region", weight="weight", cluster="cluster")
+    return spark.createDataFrame([("d", fit.coef, fit.se, fit.n_obs)], "term string, coef double, se double, n_obs long")
 
 
 __all__ = ["residualize_rich_fe", "twfe_weight_map", "diagnose_area_panel", "es_twfe_weighted", "es_sunab_never",

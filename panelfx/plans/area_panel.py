@@ -74,16 +74,17 @@ def _stage_key(spark: SparkSession, data_dir: str) -> str:
 
 
 def _reuse_or_write(spark: SparkSession, build, path: str) -> DataFrame:
-    """Reload a committed table at ``path``, or build and write it first.
+    """Reload a finished table at ``path``, or build and write it first.
 
-    Spark commits a Parquet write atomically (``_SUCCESS``), so a job stopped midway
-    leaves nothing readable and the rerun writes the same rows again.
+    A one-row table beside it is written once the table is complete; without it, what a
+    stopped job has left at ``path`` is written anew.
     """
     try:
-        return spark.read.parquet(path)
+        spark.read.parquet(f"{path}_complete")
     except AnalysisException:
         build().write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+        spark.range(1).write.mode("overwrite").parquet(f"{path}_complete")
+    return spark.read.parquet(path)
 
 
 def ingest_area_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

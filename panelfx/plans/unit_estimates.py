@@ -531,12 +531,17 @@ def callaway_event(spark: SparkSession, b: DataFrame):
 
 @small_table
 def es_callaway(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size-weighted event-time averages of ATT(g, t), with unit influence-score SEs."""
-    coefs, scores = callaway_event(spark, balanced_panel(spark, data_dir))
-    se = did.score_se(scores)
-    return (coefs.join(se, "key", "left")
+    """Size-weighted event-time averages of ATT(g, t), with unit influence-score SEs.
+
+    Event times at which no cohort has an estimate are listed with NULL and no cohorts.
+    """
+    _, changes, comps = _cs(spark, balanced_panel(spark, data_dir))
+    ev = _event_view(comps)
+    coefs = did.size_weighted(ev)
+    se = did.score_se(did.event_scores(changes, ev, coefs))
+    return (ev.select("key").distinct().join(coefs, "key", "left").join(se, "key", "left")
             .select(F.col("key").cast("int").alias("rel_time"), "coef", "se",
-                    F.col("n_cohorts").cast("int").alias("n_cohorts")))
+                    F.coalesce("n_cohorts", F.lit(0)).cast("int").alias("n_cohorts")))
 
 
 @small_table
@@ -556,7 +561,7 @@ def sunab_last(spark: SparkSession, b: DataFrame) -> DataFrame:
     changes = keep(did.unit_changes(b, targets))
     comps = did.compare(did.change_cells(changes), targets, fixed_control=last)
     coefs = did.size_weighted(comps).where(F.col("key").between(*WINDOW))
-    se = did.score_se(did.event_scores(changes, comps, coefs, fixed_control=last))
+    se = did.score_se(did.event_scores(changes, comps, coefs, fixed_control=last, fixed_shares=True))
     return coefs.join(se, "key", "left").select(F.col("key").cast("int").alias("rel_time"), "coef", "se")
 
 

@@ -177,9 +177,11 @@ def att_gt_panel(b: pd.DataFrame) -> pd.DataFrame:
 
 def es_callaway(att: pd.DataFrame) -> pd.DataFrame:
     a = att[att["att"].notna()]
+    every = pd.DataFrame({"rel_time": sorted(att["rel_time"].unique())})
     g = a.assign(wa=a["n_treated"] * a["att"]).groupby("rel_time").agg(
         s=("wa", "sum"), n=("n_treated", "sum"), n_cohorts=("cohort", "nunique")).reset_index()
     g["coef"] = g["s"] / g["n"]
+    g = every.merge(g, on="rel_time", how="left").fillna({"n_cohorts": 0})
     return g[["rel_time", "coef", "n_cohorts"]]
 
 

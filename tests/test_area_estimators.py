@@ -97,8 +97,7 @@ def test_es_sunab_never(spark, made_up, panel):
     rows = []
     for e in range(-12, 19):
         idx = [i for i, c in enumerate(cells) if c[1] == e and not np.isnan(bc[i])]
-        if idx:
-            rows.append((e, float(W[idx] / W[idx].sum() @ bc[idx])))
+        rows.append((e, float(W[idx] / W[idx].sum() @ bc[idx]) if idx else None))
     exp = pd.DataFrame(rows, columns=["rel_time", "coef"])
     got = ae.es_sunab_never(spark, made_up).toPandas()
     assert_close(got, exp, ["rel_time"], ["coef"], tol=1e-7)
@@ -117,7 +116,7 @@ def test_att_gt_cross_section(spark, made_up, panel):
     periods = sorted(int(p) for p in r["period"].unique())
     rows = []
     for g in sorted(int(c) for c in r["cohort"].dropna().unique()):
-        for t in periods[1:]:
+        for t in periods:
             b0 = g - 1 if t >= g else t - 1
             vals = [wm.get((g, t)), wm.get((g, b0)), wm.get((-1, t)), wm.get((-1, b0))]
             rows.append((g, t, t - g, None if any(v is None for v in vals) else vals[0] - vals[1] - vals[2] + vals[3]))
@@ -132,11 +131,17 @@ def test_fe_regression_crossed(spark, made_up, panel):
     absorb = np.hstack([bf.dummies(wv["pca_month"]), bf.dummies(wv["datetime_region"])])
     beta, V, kept, _, _ = bf.dense_fit(X, wv["y"].to_numpy(), w=wv["weight"].to_numpy(), absorb=absorb,
                                        cluster=wv["cluster"].to_numpy(), k_params=1)
-    for limit in (5000, 0):  # explicit area-by-month columns, then alternating projections
-        got = ae.fe_regression_crossed(spark, made_up, max_levels=limit).first()
-        assert got["coef"] == pytest.approx(beta[0], rel=1e-6)
-        assert got["se"] == pytest.approx(np.sqrt(V[0, 0]), rel=1e-4)
-        assert got["n_obs"] == len(wv)
+    got = ae.fe_regression_crossed(spark, made_up).first()
+    assert got["coef"] == pytest.approx(beta[0], rel=1e-6)
+    assert got["se"] == pytest.approx(np.sqrt(V[0, 0]), rel=1e-4)
+    assert got["n_obs"] == len(wv)
+
+
+def test_unfinished_table_is_written_anew(spark, tmp_path):
+    path = str(tmp_path / "clean")
+    spark.range(3).write.parquet(path)  # what a stopped job may leave
+    assert ap._reuse_or_write(spark, lambda: spark.range(5), path).count() == 5
+    assert ap._reuse_or_write(spark, lambda: spark.range(9), path).count() == 5
 
 
 def test_area_comparison_table(spark, made_up):

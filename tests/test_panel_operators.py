@@ -48,8 +48,12 @@ def test_small_helpers(spark):
     assert normalise(both[["k", "v", "tag"]]) == normalise(exp)
 
 
-def test_explicit_column_cap(spark, monkeypatch):
-    rows = spark.range(0, 50).selectExpr("id", "id % 5 AS g", "cast(id AS double) AS y")
-    monkeypatch.setattr(fe, "MAX_EXPLICIT_COLUMNS", 10)
-    with pytest.raises(ValueError):
-        fe.fit(rows, fe.Design(outcomes=["y"], terms=["id"], absorb=fe.Absorb("g")), partitions=2)
+def test_dense_ids_without_reused_shuffles(spark):
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        keys = spark.range(0, 300_000).selectExpr("hash(id) AS k").distinct()
+        ids = panel.dense_ids(keys, "k", "n").toPandas().sort_values("k")
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+    assert ids["n"].tolist() == list(range(1, len(ids) + 1))
