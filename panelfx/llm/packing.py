@@ -114,7 +114,7 @@ def power_cuts(pieces: list[tuple[int, int, int]]) -> Iterator[list[tuple[int, i
         yield part
 
 
-def pack(documents: DataFrame, tokenizer: str, end_id: int, window: int = 4096, shard_tokens: int = 4_000_000,
+def pack(documents: DataFrame, tokenizer: str, end_id: int, window: int = 4096, shard_tokens: int = 2_000_000,
          id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Pack all documents into sequences of ``window`` tokens; returns one row per piece.
 
@@ -167,6 +167,7 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, window: int = 4096,
         return rows, []
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shared_encoder.cache_clear()  # this worker may have encoded texts before; the index needs the room
         first = TaskContext.get().partitionId() << 40
         number = iter(range(first, first + (1 << 40)))
         schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()),
