@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from panelfx.session import ship_package
 
-# The characters with Unicode's White_Space property, which is what \s means to the tokenizers.
-WHITE_SPACE = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+#: ASCII's white space, and the UTF-8 forms of Unicode's other White_Space characters as numbers.
+ASCII_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20])
+WIDE_SPACE = [int.from_bytes(chr(c).encode()) for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 #: Marks the borders of units; no Unicode text may hold this code point, and one that does is encoded whole.
 BORDER = "\uffff"
 
@@ -59,14 +60,39 @@ def gather_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
+def units_of(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """The units of ``texts`` (without nulls) one after the other, and where each text's units start and end.
+
+    A unit ends where ASCII white space follows any other character; the units share the texts' bytes.
+    """
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    base, end = int(offsets[0]), int(offsets[-1])
+    data = texts.buffers()[2].slice(base, end - base) if end > base else pa.py_buffer(b"")
+    text = np.frombuffer(data, np.uint8)
+    space = ASCII_SPACE[text]
+    border = np.zeros(len(text) + 1, bool)
+    border[1:-1] = space[1:] & ~space[:-1]
+    wide = np.flatnonzero(border[1:-1] & (text[:-1] >= 0x80)) + 1
+    if len(wide):
+        # No border where the character before is white space outside ASCII.
+        code = sum(text[np.maximum(wide - k, 0)].astype(np.int64) << 8 * (k - 1) for k in (1, 2, 3))
+        border[wide[np.isin(code, WIDE_SPACE) | np.isin(code & 0xFFFF, WIDE_SPACE)]] = False
+    starts = offsets - base
+    border[starts] = True
+    borders = np.flatnonzero(border)
+    units = pa.LargeStringArray.from_buffers(len(borders) - 1, pa.py_buffer(borders), data)
+    return units, np.searchsorted(borders, starts)
+
+
 class TextEncoder:
     """Encodes texts with the byte-level BPE tokenizer stored as ``data`` (the JSON text of its file).
 
-    Strings of special tokens inside a text count as ordinary text.  ``cached_units`` bounds
-    what is remembered between batches; emptying the memory never changes a result.
+    Strings of special tokens inside a text count as ordinary text.  Ids of units
+    and of the words in them are remembered in two generations of about ``cached_units`` each: when
+    the younger is full, the older one is forgotten, except for what has been met again since.
     """
 
-    def __init__(self, data: str, cached_units: int = 700_000):
+    def __init__(self, data: str, cached_units: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(data)
@@ -74,8 +100,8 @@ class TextEncoder:
         self.vocabulary_size = self.tokenizer.get_vocab_size()
         self.dtype = id_dtype(self.vocabulary_size)
         self.cached_units = cached_units
-        self.units: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         steps = json.loads(data)["pre_tokenizer"]
         own = [s["pattern"]["Regex"] for s in steps.get("pretokenizers", []) if s["type"] == "Split"]
         self.split = regex.compile(own[0] if own else BYTE_LEVEL_SPLIT).findall
@@ -83,19 +109,26 @@ class TextEncoder:
         self.letters = dict(enumerate(byte_characters()))
 
     def _word(self, word: str) -> bytes:
-        symbols = word if word.isascii() and word.isalnum() else word.encode().decode("latin-1").translate(self.letters)
-        known = self.words[word] = self.pack([t.id for t in self.tokenizer.model.tokenize(symbols)])
-        return known
+        """Ids of a word that the younger generation doesn't have."""
+        ids = self.older.get(word)
+        if ids is None:
+            symbols = word if word.isascii() and word.isalnum() else word.encode().decode("latin-1").translate(self.letters)
+            ids = self.pack([t.id for t in self.tokenizer.model.tokenize(symbols)])
+        self.known[word] = ids
+        return ids
 
     def _normal(self, text: str) -> str:
         return self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
 
     def _learn(self, units: list[str]) -> None:
         """Remember the ids of new units: normalise all at once, split each, merge each new word."""
+        known, older = self.known, self.older
+        met = {u: ids for u in units if (ids := older.get(u)) is not None}
+        known.update(met)
+        units = [u for u in units if u not in met]
         plain = self._normal(BORDER.join(units))
-        words = self.words
-        for unit, text in zip(units, plain.split(BORDER), strict=True):
-            self.units[unit] = b"".join([words.get(w) or self._word(w) for w in self.split(text)])
+        for unit, text in zip(units, plain.split(BORDER)):
+            known[unit] = b"".join([known.get(w) or self._word(w) for w in self.split(text)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` one after the other (null: none), and the number of each text's ids."""
@@ -103,22 +136,22 @@ class TextEncoder:
         if pc.any(pc.match_substring(texts, BORDER)).as_py():
             coded = self.tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)
             return np.concatenate([np.array(c.ids, self.dtype) for c in coded]), np.array([len(c.ids) for c in coded])
-        marked = pc.replace_substring_regex(texts, f"([^{WHITE_SPACE}])([{WHITE_SPACE}])", rf"\1{BORDER}\2")
-        parts = pc.split_pattern(marked, BORDER)
-        coded = parts.flatten().dictionary_encode()
-        if len(self.units) > self.cached_units:
-            self.units, self.words = {}, {}
-        distinct = coded.dictionary.to_pylist()
-        if new := [u for u in distinct if u not in self.units]:
+        parts, offsets = units_of(texts)
+        coded = parts.dictionary_encode()
+        if len(self.known) > self.cached_units:
+            self.known, self.older = {}, self.known
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.known.get, distinct))
+        if new := [u for u, known in zip(distinct, ids) if known is None]:
             self._learn(new)
-        ids = [self.units[u] for u in distinct]
+            ids = list(map(self.known.get, distinct))
         size = np.dtype(self.dtype).itemsize
         lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // size
         starts = np.cumsum(lengths) - lengths
         order = coded.indices.to_numpy(zero_copy_only=False)
         each = lengths[order]
         flat = np.frombuffer(b"".join(ids), self.dtype)[gather_ranges(starts[order], each)]
-        ends = np.concatenate([[0], np.cumsum(each)])[parts.offsets.to_numpy()]
+        ends = np.concatenate([[0], np.cumsum(each)])[offsets]
         return flat, np.diff(ends)
 
 

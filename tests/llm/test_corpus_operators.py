@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -41,6 +42,19 @@ def packed(ids):
     return np.array(ids, "<u4").tobytes()
 
 
+@pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_encoder_agrees_with_the_tokenizer_on_whole_texts(file):
+    rnd = random.Random(1)
+    symbols = ["a", "B", " ", "  ", "\n", "\t", "\u00a0", "\u3000", "\u2009", "\u0085", "\u200b", "é", "\u0301", "中", "'s", "1", "!", "\r\n", "\x1f", "İ", "ﬁ"]
+    texts = [None, "", " ", *("".join(rnd.choices(symbols, k=rnd.randint(1, 25))) for _ in range(3000))]
+    encoder = tokens.TextEncoder(tokens.tokenizer_json(file), cached_units=500)
+    for part in (pa.array(texts[:1500]), pa.array(texts).slice(1000), pa.array(texts[:1]), pa.array(texts[:0], pa.string())):
+        ids, counts = encoder.encode(part)
+        whole = encoder.tokenizer.encode_batch([t or "" for t in part.to_pylist()], add_special_tokens=False)
+        assert counts.tolist() == [len(c.ids) for c in whole]
+        assert ids.tolist() == [i for c in whole for i in c.ids]
+
+
 def test_packing(spark):
     docs = made_up(40)
     pieces = packing.pack(table(spark, docs), tokens.tokenizer_json("word_bpe_49k.json"), 2, window=256, shard_tokens=3000).collect()
