@@ -487,13 +487,33 @@ def selector(fit_: Fit, which: str) -> np.ndarray:
     return S
 
 
+def shared_components(fit_: Fit) -> np.ndarray:
+    """For each level of the shared effect, the first level that absorbed cells connect it with.
+
+    Two levels have a nonzero cross moment after absorption when a cell holds both.  Effects
+    compare only within a component, so a cell's prediction means nothing in another one.
+    """
+    lay = _Layout(fit_.design, len(fit_.shared_levels), len(fit_.term_levels))
+    linked = fit_.moments[lay.off_s:lay.off_t, lay.off_s:lay.off_t] != 0
+    np.fill_diagonal(linked, True)
+    component = np.arange(len(linked))
+    while len(linked):
+        reached = np.where(linked, component[None, :], len(linked)).min(axis=1)
+        if np.array_equal(reached, component):
+            break
+        component = reached
+    return component
+
+
 def cell_effects(fit_: Fit, outcome: int = 0) -> DataFrame:
-    """Per absorbed cell: mean-shift ``alpha`` and, with a slope, the cell mean of x and slope."""
+    """Per absorbed cell: mean-shift ``alpha`` and, with a slope, the cell mean of x and slope;
+    ``part`` is the component of shared levels that the cell belongs to."""
     lay = _Layout(fit_.design, len(fit_.shared_levels), len(fit_.term_levels))
     kk = fit_.kept_index()
     b_full = np.zeros(lay.K)
     b_full[kk] = -fit_.beta[kk, outcome]
     b_full[lay.P + outcome] = 1.0
+    component = shared_components(fit_)
 
     def run(batches):
         parts = [b for b in batches]
@@ -516,9 +536,11 @@ def cell_effects(fit_: Fit, outcome: int = 0) -> DataFrame:
         else:
             gamma_cell = np.zeros(n_c)
             xbar = np.zeros(n_c)
-        yield pd.DataFrame({"_cell": cell_keys, "_alpha": alpha, "_xbar": xbar, "_gamma": gamma_cell})
+        held = m[:, lay.off_s:lay.off_t] > 0
+        part = component[held.argmax(axis=1)] if len(component) else np.zeros(n_c, dtype=np.int64)
+        yield pd.DataFrame({"_cell": cell_keys, "_alpha": alpha, "_xbar": xbar, "_gamma": gamma_cell, "_part": part})
 
-    return fit_.reduced.mapInPandas(run, "_cell long, _alpha double, _xbar double, _gamma double")
+    return fit_.reduced.mapInPandas(run, "_cell long, _alpha double, _xbar double, _gamma double, _part long")
 
 
 def _lookup(spark, idx_name: str, values: np.ndarray, name: str) -> DataFrame:
@@ -532,7 +554,8 @@ def fitted_part(fit_: Fit, rows: DataFrame, outcome: int = 0) -> DataFrame:
 
     The prediction is the explicit part ``X beta`` plus the row's cell effect (and its
     group slope times the covariate's deviation from the cell mean), joined from the
-    fitted cells.  Rows in cells, shared levels or terms unseen in the fit get NULL.
+    fitted cells.  Rows in cells, shared levels or terms unseen in the fit get NULL, and so do
+    rows whose cell and shared level no chain of cells connects.
     """
     d = fit_.design
     spark = rows.sparkSession
@@ -549,8 +572,8 @@ def fitted_part(fit_: Fit, rows: DataFrame, outcome: int = 0) -> DataFrame:
     if d.shared:
         bs = beta[lay.off_s:lay.off_t].copy()
         bs[~fit_.kept[lay.off_s:lay.off_t]] = 0.0
-        seen = np.asarray(fit_.moments.diagonal()[lay.off_s:lay.off_t] > 0)
-        bs[~seen] = np.nan
+        if d.absorb is None:
+            bs[fit_.moments.diagonal()[lay.off_s:lay.off_t] <= 0] = np.nan
         out = out.join(_lookup(spark, "_s", bs, "_bs"), "_s", "left")
         xb = xb + F.col("_bs")
     if d.terms:
@@ -567,8 +590,11 @@ def fitted_part(fit_: Fit, rows: DataFrame, outcome: int = 0) -> DataFrame:
         shift = F.col("_alpha")
         if d.absorb.slope:
             shift = shift + (F.col(d.absorb.slope) - F.col("_xbar")) * F.col("_gamma")
+        if d.shared:
+            out = out.join(_lookup(spark, "_s", shared_components(fit_), "_level_part"), "_s", "left")
+            shift = F.when(F.col("_part") == F.col("_level_part"), shift)
         xb = xb + shift
-    drop = [c for c in ["_s", "_t", "_bs", "_bt", "_cell", "_alpha", "_xbar", "_gamma"] if c in out.columns]
+    drop = [c for c in ["_s", "_t", "_bs", "_bt", "_cell", "_alpha", "_xbar", "_gamma", "_part", "_level_part"] if c in out.columns]
     return out.withColumn("_fit", xb).drop(*drop)
 
 

@@ -105,3 +105,15 @@ def test_imputation_standard_error(spark):
         eps[sel] = tau[sel] - cell_mean
         s = pd.Series(v * eps).groupby(pdf["id"].to_numpy()).sum()
         assert se[e] == pytest.approx(float(np.sqrt((s * s).sum())), rel=1e-7)
+
+
+def test_no_prediction_across_unconnected_units(spark):
+    # Made-up rows: units a and b share no period, c has a single untreated row, d links periods 1 and 2.
+    rows = [("a", 1, 1.0, False), ("a", 2, 2.0, False), ("a", 4, 9.0, True), ("d", 1, 3.0, False), ("d", 2, 4.0, False),
+            ("b", 3, 5.0, False), ("b", 4, 7.0, False), ("b", 2, 9.0, True), ("d", 5, 1.0, True), ("c", 6, 8.0, False), ("c", 1, 9.0, True)]
+    p = spark.createDataFrame(rows, "id string, year int, y double, treated boolean")
+    _, fitted = imputation.first_stage(p)
+    got = {(r.id, r.year): r.y_hat for r in fitted.collect()}
+    within = {(i, t): y for i, t, y, treated in rows if not treated}
+    assert {k: v for k, v in got.items() if v is not None} == pytest.approx(within)
+    assert len(got) == len(rows)
