@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelfx.llm import exact_dedup, mixing, packing, quality, simhash
 from panelfx.llm.staging import staged
+from panelfx.llm.tokens import tokenizer_json
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,13 +29,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin documents until a source weighs the square root of its size."""
-    return mixing.mix_sources(docs)
+    """Repeat and thin documents until a source weighs the square root of its size; ``copy`` numbers a document's copies."""
+    return mixing.mix_sources(docs, copy_column="copy")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the mixture into sequences of 4096 tokens."""
-    return packing.pack_documents(docs)
+    """Pack the mixture into sequences of 4096 tokens of the lower-case word vocabulary; id 2 ends a document."""
+    return packing.pack(docs, tokenizer_json("word_bpe_49k.json"), end_id=2, copy_column="copy")
 
 
 STAGES = [

@@ -115,12 +115,13 @@ def power_cuts(pieces: list[tuple[int, int, int]]) -> Iterator[list[tuple[int, i
 
 
 def pack(documents: DataFrame, tokenizer: str, end_id: int, window: int = 4096, shard_tokens: int = 2_000_000,
-         id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+         id_column: str = "doc_id", text_column: str = "text", copy_column: str | None = None) -> DataFrame:
     """Pack all documents into sequences of ``window`` tokens; returns one row per piece.
 
     A document is its text's ids and ``end_id``.  Columns: doc_id, start and length (which of the
     document's ids), doc_tokens, sequence_id, offset (place in the sequence, without gaps),
-    ids (the piece's ids as little-endian unsigned 32-bit integers).  What remains of a
+    ids (the piece's ids as little-endian unsigned 32-bit integers) and, if named, ``copy_column``,
+    which tells the copies of a repeated document apart.  What remains of a
     partition fills sequences with a power of two as length, so no padding is needed at all.
     Null and empty texts consist of the end id; repeated rows are packed one by one; an empty
     table gives no rows; other columns are not read.
@@ -128,22 +129,24 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, window: int = 4096,
     spark = documents.sparkSession
     vocabulary_size = shared_encoder(tokenizer).vocabulary_size
     dtype = id_dtype(vocabulary_size)
-    tokens = staged(token_table(documents, tokenizer, end_id, id_column, text_column, wording(vocabulary_size)), "tokens")
+    copy = [copy_column] if copy_column else []
+    kind = PIECES + "".join(f", `{c}` long" for c in copy)
+    tokens = staged(token_table(documents, tokenizer, end_id, id_column, text_column, wording(vocabulary_size), copy_column), "tokens")
     size = tokens.agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("tokens")).first()
     if not size.rows:
-        return spark.createDataFrame([], PIECES)
+        return spark.createDataFrame([], kind)
     seen = id_counts(tokens, vocabulary_size, per_document=True)
     rarity = np.log1p((size.rows - seen + 0.5) / (seen + 0.5))
     parts = max(1, round(size.tokens / shard_tokens))
 
-    def place(docs: list[tuple[int, np.ndarray, int]], last: bool, number: Iterator[int]) -> tuple[list[tuple], list[tuple[int, np.ndarray, int]]]:
+    def place(docs: list[tuple[tuple, np.ndarray, int]], last: bool, number: Iterator[int]) -> tuple[list[tuple], list[tuple[tuple, np.ndarray, int]]]:
         rows = []
 
         def add(pieces: list[tuple[int, int, int]]) -> None:
             offset, sequence = 0, next(number)
             for doc, start, length in pieces:
-                doc_id, ids, skipped = docs[doc]
-                rows.append((doc_id, skipped + start, length, skipped + len(ids), sequence, offset, ids[start : start + length].astype("<u4").tobytes()))
+                (doc_id, *copy_number), ids, skipped = docs[doc]
+                rows.append((doc_id, skipped + start, length, skipped + len(ids), sequence, offset, ids[start : start + length].astype("<u4").tobytes(), *copy_number))
                 offset += length
 
         lengths = np.array([len(ids) for _, ids, _ in docs])
@@ -171,7 +174,7 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, window: int = 4096,
         first = TaskContext.get().partitionId() << 40
         number = iter(range(first, first + (1 << 40)))
         schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()),
-                            ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary())])
+                            ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary()), *((c, pa.int64()) for c in copy)])
         docs, held = [], 0
 
         def table(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
@@ -179,8 +182,8 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, window: int = 4096,
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows[at : at + 2_000]), schema)], schema=schema)
 
         for batch in batches:
-            for doc_id, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
-                docs.append((doc_id, np.frombuffer(packed.as_py(), dtype), 0))
+            for packed, *key in zip(batch.column(0), *(c.to_pylist() for c in batch.columns[1:])):
+                docs.append((tuple(key), np.frombuffer(packed.as_py(), dtype), 0))
                 held += len(docs[-1][1])
                 if held >= shard_tokens:
                     rows, docs = place(docs, False, number)
@@ -190,8 +193,8 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, window: int = 4096,
             yield from table(place(docs, True, number)[0])
 
     # Within a shard, documents with equal signatures come in the order of their identifiers.
-    shards = tokens.repartitionByRange(parts, "signature", "doc_id").sortWithinPartitions("signature", "doc_id")
-    return shards.select("doc_id", "tokens").mapInArrow(run, PIECES)
+    shards = tokens.repartitionByRange(parts, "signature", "doc_id", *copy).sortWithinPartitions("signature", "doc_id", *copy)
+    return shards.select("tokens", "doc_id", *copy).mapInArrow(run, kind)
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:

@@ -171,11 +171,12 @@ def text_slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4_000_000)
             yield batch.slice(a, b - a)
 
 
-def token_table(documents: DataFrame, tokenizer: str, end_id: int, id_column: str, text_column: str, signature=None) -> DataFrame:
+def token_table(documents: DataFrame, tokenizer: str, end_id: int, id_column: str, text_column: str, signature=None,
+                copy_column: str | None = None) -> DataFrame:
     """doc_id, tokens (packed ids of the whole text and ``end_id``), n (their number) and, if given,
-    ``signature(ids)``, a long, for every document."""
+    ``signature(ids)``, a long, and the number in ``copy_column`` for every document."""
     ship_package(documents.sparkSession)
-    kind = "doc_id long, tokens binary, n long" + (", signature long" if signature else "")
+    kind = "doc_id long, tokens binary, n long" + (", signature long" if signature else "") + (f", `{copy_column}` long" if copy_column else "")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(tokenizer)
@@ -188,9 +189,11 @@ def token_table(documents: DataFrame, tokenizer: str, end_id: int, id_column: st
                 columns = {"doc_id": b.column(id_column).cast(pa.int64()), "tokens": pa.array([ids.tobytes() + end for ids in each], pa.binary()), "n": pa.array(counts + 1)}
                 if signature:
                     columns["signature"] = pa.array([signature(ids) for ids in each], pa.int64())
+                if copy_column:
+                    columns[copy_column] = b.column(copy_column).cast(pa.int64())
                 yield pa.RecordBatch.from_pydict(columns)
 
-    return documents.select(id_column, text_column).mapInArrow(run, kind)
+    return documents.select(id_column, text_column, *([copy_column] if copy_column else [])).mapInArrow(run, kind)
 
 
 def id_counts(tokens: DataFrame, vocabulary_size: int, per_document: bool = False) -> np.ndarray:

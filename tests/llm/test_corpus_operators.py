@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from panelfx.llm import huffman, licences, mixing, multiset_hash, packing, quality, tokens, warc
 
 WORDS = ["alpha", "Beta", "gamma,", "delta", "été", "x1", "don't", "好的", "...", "end"]
@@ -77,6 +78,17 @@ def test_packing(spark):
     assert packing.pack(table(spark, docs).limit(0), tokens.tokenizer_json("word_bpe_49k.json"), 2).count() == 0
 
 
+def test_pipeline_returns_the_ids_of_every_copy(spark):
+    docs = {i: f"{WORDS[i % 10]} text {i}" for i in range(60)}
+    rows = table(spark, docs).withColumn("source", F.when(F.col("doc_id") < 4, "small").otherwise("big"))
+    mixed = corpus_pipeline.mix_sources(spark, rows, "").localCheckpoint()
+    found = {}
+    for p in sorted(corpus_pipeline.pack(spark, mixed, "").collect(), key=lambda p: p.start):
+        found[p.doc_id, p.copy] = found.get((p.doc_id, p.copy), b"") + bytes(p.ids)
+    assert max(copy for _, copy in found) > 1
+    assert found == {(r.doc_id, r.copy): packed(ids_of("word_bpe_49k.json", docs[r.doc_id])) for r in mixed.collect()}
+
+
 def test_best_neighbour_comes_first():
     docs = [np.array(x) for x in ([1, 2, 3, 4], [1, 9, 9, 9], [1, 2, 3, 5], [7, 7, 8, 8])]
     seen = np.bincount(np.concatenate([np.unique(d) for d in docs]), minlength=10)
