@@ -198,6 +198,22 @@ def test_licences_against_all_pairs(spark):
     assert licences.find_licences(docs.limit(0)).count() == 0
 
 
+def test_every_licence_in_longer_texts(spark):
+    notices = licences.all_notices()
+    prose = " ".join(WORDS * 30)
+    texts = {
+        1: (notices["MIT"][-1].replace("<year> <copyright holders>", "2021 A. Writer"), {"MIT"}),
+        2: (f"{prose}\n{notices['GPL-3.0'][-1]}\n{prose}", {"GPL-3.0"}),
+        3: ("Copyright 2021 X. Licensed under the MIT License. All rights reserved.", {"MIT"}),
+        4: (f"{prose} Licensed under the\nApache License, Version 2.0. {prose}\nLicensed under CC BY 4.0.\n{prose}", {"Apache-2.0", "CC-BY-4.0"}),
+        5: (f"{prose}\n{notices['CC-BY-NC-4.0'][0]}\n{prose}", {"CC-BY-NC-4.0"}),
+        6: (prose, {None}),
+    }
+    got = licences.find_licences(spark.createDataFrame([(i, t) for i, (t, _) in texts.items()], "doc_id long, text string")).collect()
+    assert {i: {r.licence for r in got if r.doc_id == i} for i in texts} == {i: found for i, (_, found) in texts.items()}
+    assert len(got) == 7
+
+
 def test_archives(spark):
     page = "<p>" + "same page " * 30 + "é</p>"
     rows = [(1, "http://b.example.org/x?q=1", page), (2, "http://a.example.org/y", page), (3, None, None), (4, "no url", "short"), (5, "https://A.example.org/y", "short"),
