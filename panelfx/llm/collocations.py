@@ -3,7 +3,7 @@
 A task counts phrases in a trie of word numbers that stays shallow: below a word lies a hash container
 with the rest of each phrase, which bursts into one container per next word when it grows too
 large.  When the trie is full, its largest subtrees leave it whole, as sorted runs; Spark
-deals runs out by the first words of their phrases, and the runs of a prefix are merged there.
+deals runs out by the first words of their phrases, and the runs of a prefix are merged in one place.
 
 A phrase is at most as frequent as its parts.  So words are counted first, then pairs of frequent words, then
 longer phrases made of frequent pairs.  What is frequent travels to the tasks as a bit filter of a fixed
@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ KINDS[[0x20, 0x09]] = BLANK
 KINDS[[*b".,;:!?", *range(0x0A, 0x0E)]] = BREAK
 FILTER_BITS = 25
 MIX = np.uint64(0x9E3779B97F4A7C15)
+PACK, UNPACK = zstandard.compress, zstandard.decompress
 
 
 def hash_words(lang: str, words: list[bytes]) -> np.ndarray:
@@ -130,8 +132,7 @@ class PhraseTrie:
             if self.size <= most:
                 break
             out.children[word] = self.children.pop(word)
-            self.size -= sizes[word]
-        return out
+    XX
 
 
 def sorted_rows(container: Counter, width: int) -> tuple[np.ndarray, list[int]]:
@@ -141,31 +142,51 @@ def sorted_rows(container: Counter, width: int) -> tuple[np.ndarray, list[int]]:
     return rows, [container[k] for k in keys]
 
 
-def counted_rows(lang: str, vocabulary: pa.Array, trie: PhraseTrie, least: int, longest: int) -> Iterator[pa.RecordBatch]:
-    """A trie's phrases and all their beginnings of ``least`` words or more, with their counts, in order."""
-
-    def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        rows, counts = (np.concatenate(x) for x in zip(*held))
-        new = np.r_[True, (rows[1:, : least - 1] != rows[:-1, : least - 1]).any(1)]
-        for size in range(least, longest + 1):
-            new = new | np.r_[True, rows[1:, size - 1] != rows[:-1, size - 1]]
-            head = np.flatnonzero(new)
-            total = np.add.reduceat(counts, head)
-            full = rows[head, size - 1] > 0
-            if full.any():
-                parts = [vocabulary.take(pa.array(rows[head[full], k].astype(np.int64))) for k in range(size)]
-                phrase = pc.binary_join_element_wise(*parts, " ")
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrase)), phrase, pa.array(total[full])], ["lang", "phrase", "times"])
-
-    held, size = [], 0
-    for run in trie.runs(longest):
-        held.append(run)
-        size += len(run[0])
-        if size > 50_000:
-            yield from merged(held)
-            held, size = [], 0
-    if held:
-        yield from merged(held)
+def packed_runs(lang: str, words: list[bytes], trie: PhraseTrie, least: int, longest: int, cells: int) -> Iterator[pa.RecordBatch]:
+    """A trie's phrases and all their beginnings of ``least`` words or more, as sorted runs: lang, cell, phrases, times.
+
+    Each run holds the phrases of one cell: phrases with the same first ``least`` words share a cell.
+    """
+    if not trie.size:
+        return
+    rows, counts = (np.concatenate(x) for x in zip(*trie.runs(longest)))
+    hashes, vocabulary = np.r_[np.uint64(0), hash_words(lang, words)], pa.array([b"", *words], pa.binary()).cast(pa.string())
+    prefix = hashes[rows[:, 0]]
+    for k in range(1, least):
+        prefix = hash_pairs(prefix, hashes[rows[:, k]])
+    cell = (prefix >> np.uint64(20)) % np.uint64(cells)
+    new = np.r_[True, (rows[1:, : least - 1] != rows[:-1, : least - 1]).any(1)]
+    found = []
+    for size in range(least, longest + 1):
+        new = new | np.r_[True, rows[1:, size - 1] != rows[:-1, size - 1]]
+        head = np.flatnonzero(new)
+        total = np.add.reduceat(counts, head)
+        full = rows[head, size - 1] > 0
+        phrase = pc.binary_join_element_wise(*[vocabulary.take(pa.array(rows[head[full], k].astype(np.int64))) for k in range(size)], " ")
+        found.append((cell[head[full]], phrase, total[full]))
+    cell, phrase, total = np.concatenate([f[0] for f in found]), pa.chunked_array([f[1] for f in found]).combine_chunks(), np.concatenate([f[2] for f in found])
+    order = np.argsort(cell, kind="stable")
+    borders = np.flatnonzero(np.r_[True, np.diff(cell[order]) > 0, True])
+    runs = pc.binary_join(pa.ListArray.from_arrays(borders.astype(np.int32), phrase.take(pa.array(order))), "\n").to_pylist()
+    times = total[order].astype("<u8")
+    for at in range(0, len(runs), 500):
+        some = range(at, min(at + 500, len(runs)))
+        columns = [pa.array([lang] * len(some)), pa.array(cell[order[borders[at : some.stop]]].astype(np.int64)), pa.array([PACK(runs[k].encode(), 1) for k in some]),
+                   pa.array([PACK(times[borders[k] : borders[k + 1]].tobytes(), 1) for k in some])]
+        yield pa.RecordBatch.from_arrays(columns, ["lang", "cell", "phrases", "times"])
+
+
+def merged_runs(least_times: int):
+    """Merges all runs of a cell and keeps phrases that occur ``least_times`` times or more."""
+
+    def merge(runs: pa.Table) -> pa.Table:
+        phrases = pa.concat_arrays([pa.array(UNPACK(p).decode().split("\n")) for p in runs.column("phrases").to_pylist()])
+        times = np.frombuffer(b"".join(map(UNPACK, runs.column("times").to_pylist())), "<u8").astype(np.int64)
+        total = pa.table({"phrase": phrases, "times": times}).group_by("phrase").aggregate([("times", "sum")])
+        total = total.filter(pc.greater_equal(total.column("times_sum"), least_times))
+        return pa.table({"lang": pa.array([runs.column("lang")[0].as_py()] * len(total), pa.string()), "phrase": total.column("phrase"), "times": total.column("times_sum")})
+
+    return merge
 
 
 def by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
@@ -189,11 +210,12 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "lang string, phrase string, times long").groupBy("lang", "phrase").agg(F.sum("times").alias("times"))
 
 
-def phrase_counts(texts: DataFrame, least: int, longest: int, words: np.ndarray, pairs: np.ndarray | None = None, room: int = 1_000_000) -> DataFrame:
-    """How often phrases of ``least`` to ``longest`` words occur: lang, phrase, times.
+def phrase_counts(texts: DataFrame, least: int, longest: int, least_times: int, cells: int, words: np.ndarray, pairs: np.ndarray | None = None,
+                  room: int = 1_000_000) -> DataFrame:
+    """Phrases of ``least`` to ``longest`` words that occur ``least_times`` times or more: lang, phrase, times.
 
-    Left out are phrases with a word that the filter ``words`` lacks, or a pair of neighbours that ``pairs``
-    lacks.  A task's tries hold about ``room`` phrases.
+    Phrases with a word that the filter ``words`` lacks, or a pair of neighbours that ``pairs`` lacks, are left out.  A
+    task's tries hold about ``room`` phrases; runs are merged in ``cells`` parts per language.
     """
 
     def rows_of(lang: str, some: pa.Array, numbers: dict[bytes, int]) -> np.ndarray:
@@ -225,25 +247,18 @@ def phrase_counts(texts: DataFrame, least: int, longest: int, words: np.ndarray,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tries: dict[str, PhraseTrie] = {}
         numbers: dict[str, dict[bytes, int]] = {}
-
-        def leave(lang: str, trie: PhraseTrie) -> Iterator[pa.RecordBatch]:
-            vocabulary = pa.array([b"", *numbers[lang]], pa.binary()).cast(pa.string())
-            yield from counted_rows(lang, vocabulary, trie, least, longest)
-
         for lang, some in by_language(batches):
             rows = rows_of(lang, some, numbers.setdefault(lang, {}))
             if len(rows):
                 tries.setdefault(lang, PhraseTrie()).add(rows)
             while sum(t.size for t in tries.values()) > room:
                 fullest = max(tries, key=lambda x: tries[x].size)
-                yield from leave(fullest, tries[fullest].take_largest(tries[fullest].size // 2))
+                yield from packed_runs(fullest, [*numbers[fullest]], tries[fullest].take_largest(tries[fullest].size // 2), least, longest, cells)
         for lang in list(tries):
-            yield from leave(lang, tries.pop(lang))
+            yield from packed_runs(lang, [*numbers[lang]], tries.pop(lang), least, longest, cells)
 
-    # All runs with the same first words meet in one partition; a prefix has few continuations, however frequent it is.
-    prefix = F.substring_index("phrase", " ", least)
-    runs = texts.mapInArrow(run, "lang string, phrase string, times long").withColumn("prefix", prefix)
-    return runs.repartition("lang", "prefix").groupBy("lang", "prefix", "phrase").agg(F.sum("times").alias("times")).drop("prefix")
+    runs = texts.mapInArrow(run, "lang string, cell long, phrases binary, times binary")
+    return runs.groupBy("lang", "cell").applyInArrow(merged_runs(least_times), "lang string, phrase string, times long")
 
 
 def score_phrases(phrases: DataFrame, parts: DataFrame, totals: DataFrame, absorbed: int = 100) -> DataFrame:
@@ -290,9 +305,11 @@ def collocations(documents: DataFrame, least_times: int = 100, longest: int = 5,
     totals = every.groupBy("lang").agg(F.sum("times").alias("n"))
     frequent = every.where(F.col("times") >= least_times)
     words = bit_filter(frequent)
-    phrases = staged(phrase_counts(texts, 2, 2, words).where(F.col("times") >= least_times), "frequent_pairs")
+    # A cell merges what some million words leave, and there are never fewer than a thousand.
+    cells = max(1024, (totals.agg(F.sum("n")).first()[0] or 0) // 4_000_000)
+    phrases = staged(phrase_counts(texts, 2, 2, least_times, cells, words), "frequent_pairs")
     if longest > 2:
-        more = phrase_counts(texts, 3, longest, words, bit_filter(phrases)).where(F.col("times") >= least_times)
+        more = phrase_counts(texts, 3, longest, least_times, cells, words, bit_filter(phrases))
         phrases = phrases.unionByName(staged(more, "frequent_phrases"))
     scored = staged(score_phrases(phrases, frequent.unionByName(phrases), totals, absorbed), "scored_phrases")
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
