@@ -132,7 +132,9 @@ class PhraseTrie:
             if self.size <= most:
                 break
             out.children[word] = self.children.pop(word)
-    XX
+            self.size -= sizes[word]
+            out.size += sizes[word]
+        return out
 
 
 def sorted_rows(container: Counter, width: int) -> tuple[np.ndarray, list[int]]:

@@ -28,20 +28,19 @@ from panelfx.session import ship_package
 
 ANCHOR = 20
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
-SPREAD = np.uint32(0x9E3779B1)
 NONE = np.iinfo(np.int64).max
 
 
 def anchors(texts: list[bytes], length: int) -> dict[str, np.ndarray]:
     """The anchors of all strings of ``length`` bytes in some texts.
 
-    Per anchor: text (number), name (32-bit hash), at (its place in the texts put together), and first
+    Per anchor: text (number), name (64-bit hash), at (its place in the texts put together), and first
     and last (starts of the strings that it is the anchor of).
     """
     data = b"".join(texts)
     width = length - ANCHOR + 1
     if len(data) < length:
-        return {k: np.zeros(0, np.int64) for k in ("text", "name", "at", "first", "last")}
+        return {k: np.zeros(0, np.uint64 if k == "name" else np.int64) for k in ("text", "name", "at", "first", "last")}
     words = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,)).astype(np.uint64)
     n = len(data) - ANCHOR + 1
     mixed = words[:n] * MIX[0] ^ words[8 : 8 + n] * MIX[1] ^ words[ANCHOR - 8 : ANCHOR - 8 + n] * MIX[2]
@@ -63,7 +62,7 @@ def anchors(texts: list[bytes], length: int) -> dict[str, np.ndarray]:
     start, text, at = start[inside], text[inside], at[inside]
     head = np.flatnonzero(np.r_[True, (at[1:] != at[:-1]) | (text[1:] != text[:-1])][: len(at)])
     last = np.r_[head[1:], len(at)] - 1
-    return {"text": text[head], "name": mixed[at[head]].astype(np.uint32), "at": at[head], "first": start[head], "last": start[last] if len(head) else head}
+    return {"text": text[head], "name": mixed[at[head]], "at": at[head], "first": start[head], "last": start[last] if len(head) else head}
 
 
 def dealt(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> Iterator[dict]:
@@ -103,42 +102,57 @@ def equal_strings(fragments: np.ndarray, low: np.ndarray, high: np.ndarray, owne
     return least
 
 
-def repeated_spans(documents: DataFrame, length: int, bucket_bytes: int = 16_000_000) -> DataFrame:
-    """Spans (doc_id, start, stop: bytes) of ``documents`` (doc_id, content: binary) that an earlier document has."""
+def repeated_spans(documents: DataFrame, length: int, bucket_bytes: int = 16_000_000, part_bytes: int = 8_000_000) -> DataFrame:
+    """Spans (doc_id, start, stop: bytes) of ``documents`` (doc_id, content: binary) that an earlier document has.
+
+    Documents are handled in parts of about ``part_bytes``, anchors and fragments in buckets that stem from about
+    ``bucket_bytes`` of text.  What a part has in common travels once, with the documents that have it.
+    """
     size = documents.agg(F.sum(F.octet_length("content"))).first()[0] or 0
-    buckets, reach = np.uint32(size // bucket_bytes + 1), length - ANCHOR
+    buckets, parts, reach = np.uint64(size // bucket_bytes + 1), size // part_bytes + 1, length - ANCHOR
+    documents = documents.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int"))
+
+    def bucket_of(names: np.ndarray) -> np.ndarray:
+        return ((names & np.uint64(0xFFFFFFFF)) % buckets).astype(np.int64)
 
     def name_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for b in text_slices(batch, "content"):
                 found = anchors(b.column(1).to_pylist(), length)
-                doc = b.column(0).to_numpy()[found["text"]]
-                if rows := list(dealt(found["name"] * SPREAD % buckets, {"names": found["name"], "docs": doc})):
+                name, doc, part = found["name"], b.column(0).to_numpy()[found["text"]], b.column(2).to_numpy()[found["text"]]
+                # The least and the greatest document of a part tell all that matters about an anchor.
+                order = np.lexsort((doc, part, name))
+                name, doc, part = name[order], doc[order], part[order]
+                new = np.r_[True, (name[1:] != name[:-1]) | (part[1:] != part[:-1])][: len(name)]
+                ends = new | np.r_[new[1:], True][: len(name)]
+                name, doc, part = name[ends], doc[ends], part[ends]
+                if rows := list(dealt(bucket_of(name), {"names": name, "docs": doc, "parts": part})):
                     yield pa.RecordBatch.from_pylist(rows)
 
     def shared_names(table: pa.Table) -> pa.Table:
-        names, docs = joined(table, "names", np.uint32), joined(table, "docs", np.int64)
+        names, docs, of = joined(table, "names", np.uint64), joined(table, "docs", np.int64), joined(table, "parts", np.int32)
         order = np.argsort(names)
-        names, docs = names[order], docs[order]
+        names, docs, of = names[order], docs[order], of[order]
         head = np.flatnonzero(np.r_[True, names[1:] != names[:-1]])
         several = np.minimum.reduceat(docs, head) < np.maximum.reduceat(docs, head)
         keep = np.repeat(several, np.diff(np.r_[head, len(names)]))
-        names, docs = names[keep], docs[keep]
-        order = np.argsort(docs, kind="stable")
-        names, docs = names[order], docs[order]
-        head = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1]][: len(docs)])
-        ends = np.r_[head[1:], len(docs)]
-        return pa.table({"doc_id": pa.array(docs[head]), "names": pa.array([names[a:z].tobytes() for a, z in zip(head.tolist(), ends.tolist())], pa.binary())})
-
-    def cut_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        names, of = names[keep], of[keep]
+        order = np.argsort(of, kind="stable")
+        names, of = names[order], of[order]
+        new = np.r_[True, (names[1:] != names[:-1]) | (of[1:] != of[:-1])][: len(of)]
+        names, of = names[new], of[new]
+        head = np.flatnonzero(np.r_[True, of[1:] != of[:-1]][: len(of)])
+        ends = np.r_[head[1:], len(of)]
+        return pa.table({"part": pa.array(of[head], pa.int32()), "names": pa.array([names[a:z].tobytes() for a, z in zip(head.tolist(), ends.tolist())], pa.binary())})
+
+    def cut_fragments(some: pa.Table, shared: pa.Table) -> pa.Table:
+        known, rows = np.unique(joined(shared, "names", np.uint64)), []
+        for batch in some.select(["doc_id", "content"]).to_batches() if len(known) else []:
             for b in text_slices(batch, "content"):
                 texts = b.column(1).to_pylist()
                 found = anchors(texts, length)
-                known = [np.frombuffer(b"".join(x), np.uint32).astype(np.int64) for x in b.column(2).to_pylist()]
-                known = np.unique(np.concatenate([x | i << 32 for i, x in enumerate(known)]))
-                mine = found["name"].astype(np.int64) | found["text"] << 32
-                found = {k: v[np.isin(mine, known, kind="sort")] for k, v in found.items()}
+                place = np.minimum(np.searchsorted(known, found["name"]), len(known) - 1)
+                found = {k: v[known[place] == found["name"]] for k, v in found.items()}
                 if not len(found["at"]):
                     continue
                 data = np.frombuffer(b"".join(texts), np.uint8)
@@ -150,38 +164,41 @@ def repeated_spans(documents: DataFrame, length: int, bucket_bytes: int = 16_000
                 fragment = np.concatenate([fragment, np.stack([found["first"] - zero, found["last"] - zero], 1).astype(np.uint8)], 1)
                 doc = b.column(0).to_numpy()[found["text"]]
                 offset = np.r_[0, np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))][found["text"]]
-                # Equal fragments of this slice travel once, with the documents that have them.
-                bucket = (found["name"] * SPREAD % buckets).astype(np.int64)
+                bucket = bucket_of(found["name"])
                 order = np.argsort(bucket, kind="stable")
-                rows = []
                 for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
                     kinds, which = np.unique(np.ascontiguousarray(fragment[part]).view(f"V{fragment.shape[1]}").ravel(), return_inverse=True)
                     rows.append({"bucket": int(bucket[part[0]]), "fragments": kinds.tobytes(), "which": which.astype(np.uint32).tobytes(),
                                  "docs": doc[part].tobytes(), "zeros": (zero - offset)[part].tobytes()})
-                yield pa.RecordBatch.from_pylist(rows)
+        return pa.Table.from_pylist(rows, pa.schema([("bucket", pa.int64()), *((c, pa.binary()) for c in ("fragments", "which", "docs", "zeros"))]))
 
     def sort_fragments(table: pa.Table) -> pa.Table:
         wide = length + reach + 2
-        parts = [np.frombuffer(x, np.uint8).reshape(-1, wide) for x in table.column("fragments").to_pylist()]
+        held = [np.frombuffer(x, np.uint8).reshape(-1, wide) for x in table.column("fragments").to_pylist()]
         which = [np.frombuffer(x, np.uint32).astype(np.int64) for x in table.column("which").to_pylist()]
-        first = np.cumsum([0, *map(len, parts)])
+        first = np.cumsum([0, *map(len, held)])
         which = np.concatenate([w + a for w, a in zip(which, first)])
-        fragments, docs, zeros = np.concatenate(parts), joined(table, "docs", np.int64), joined(table, "zeros", np.int64)
+        # Equal fragments of different parts are sorted as one.
+        kinds, same = np.unique(np.concatenate(held).view(f"V{wide}").ravel(), return_inverse=True)
+        fragments, which = kinds.view(np.uint8).reshape(-1, wide), same[which]
+        docs, zeros = joined(table, "docs", np.int64), joined(table, "zeros", np.int64)
         owner = np.full(len(fragments), NONE)
         np.minimum.at(owner, which, docs)
         least = equal_strings(fragments[:, :-2], fragments[:, -2], fragments[:, -1], owner, length)
-        hit = least[which] < docs[:, None]
-        some = hit.any(1)
-        # A fragment's strings overlap, so what is covered is one span.
-        start = zeros + hit.argmax(1)
-        stop = zeros + hit.shape[1] - 1 - hit[:, ::-1].argmax(1) + length
-        return pa.table({"doc_id": docs[some], "start": start[some], "stop": stop[some]})
-
-    names = documents.mapInArrow(name_anchors, "bucket long, names binary, docs binary")
-    shared = staged(names.groupBy("bucket").applyInArrow(shared_names, "doc_id long, names binary"), "shared_anchors")
-    by_doc = shared.groupBy("doc_id").agg(F.collect_list("names").alias("names"))
-    fragments = documents.join(by_doc.hint("merge"), "doc_id").select("doc_id", "content", "names").mapInArrow(
-        cut_fragments, "bucket long, fragments binary, which binary, docs binary, zeros binary")
+        out = []
+        for at in range(0, len(docs), 100_000):
+            here = slice(at, at + 100_000)
+            hit = least[which[here]] < docs[here, None]
+            some = hit.any(1)
+            # A fragment's strings overlap, so what is covered is one span.
+            start = zeros[here] + hit.argmax(1)
+            stop = zeros[here] + hit.shape[1] - 1 - hit[:, ::-1].argmax(1) + length
+            out.append(pa.table({"doc_id": docs[here][some], "start": start[some], "stop": stop[some]}))
+        return pa.concat_tables(out)
+
+    names = documents.mapInArrow(name_anchors, "bucket long, names binary, docs binary, parts binary")
+    shared = staged(names.groupBy("bucket").applyInArrow(shared_names, "part int, names binary"), "shared_anchors")
+    fragments = documents.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(cut_fragments, "bucket long, fragments binary, which binary, docs binary, zeros binary")
     return fragments.groupBy("bucket").applyInArrow(sort_fragments, "doc_id long, start long, stop long")
 
 
