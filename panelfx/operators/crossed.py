@@ -6,17 +6,17 @@ shares both effects, so the projection on the effects depends only on cell momen
 
 1. Rows are reduced to pieces per (effect a, effect b, cluster) with sums of w, w*y,
    w*x, w*y*y, w*x*x, w*x*y (one hash aggregate with map-side partial sums).
-2. On the cell table (a, b) the weighted cell means of y and x are swept alternately
-   free of a-means and b-means (alternating projections) until the largest remaining
-   a-mean is below the tolerance.  Each sweep is two window aggregates (one exchange
-   each, keyed by a level, so no key holds more cells than its level spans); lineage
-   is cut with ``checkpoint`` every few sweeps so a long run neither grows its
-   plan nor loses its progress when an executor is lost.
+2. On the cell table (a, b) the part of the weighted cell means of y and x that both effects explain is removed
+   by conjugate gradients.  A step demeans the search direction by b and by a (two window aggregates,
+   one exchange each, keyed by a level, so no key holds more cells than its level spans) and sends a few sums
+   to the driver.  Badly connected effects need about as many steps as the longest chain of levels, where
+   plain alternating sweeps need the square of it.  Cells stay in memory or on local disk between steps;
+   ``checkpoint`` cuts the lineage every few steps, so a lost executor costs these at most.
 3. The fitted effect part of each cell, ``cell mean - swept residual``, turns the piece
    sums into within cross-products; the coefficient and the cluster scores follow
    from them, and Spark sums the squared cluster scores.
 
-Clusters need not nest in either effect.  Raises if the sweeps do not converge.
+Clusters need not nest in either effect.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -39,34 +40,97 @@ class CrossedFit:
     se: float | None
     n_obs: int
     n_clusters: int
-    sweeps: int
+    steps: int
+    n_effects: int | None = None
 
 
-def _sweep(cells: DataFrame, key: str) -> DataFrame:
-    """Remove the weighted mean of both residuals within each level of ``key``.
+def _demeaned(cells: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Remove the weighted mean of ``columns`` within each level of ``key``.
 
-    A window aggregate keeps the plan linear (one exchange per sweep); a groupBy joined
-    back would reference the cell table twice and double the plan at every sweep.
+    A window aggregate keeps the plan linear (one exchange per call); a groupBy joined
+    back would reference the cell table twice and double the plan at every step.
     """
     by = Window.partitionBy(key)
-    tot = F.sum("W").over(by)
-    return cells.withColumns({"ry": F.col("ry") - F.sum(F.col("W") * F.col("ry")).over(by) / tot,
-                              "rx": F.col("rx") - F.sum(F.col("W") * F.col("rx")).over(by) / tot})
+    return cells.withColumns({c: F.col(c) - F.sum(F.col("W") * F.col(c)).over(by) / F.sum("W").over(by) for c in columns})
 
 
-def _largest_mean(cells: DataFrame, key: str):
-    means = cells.groupBy(key).agg((F.sum(F.col("W") * F.col("ry")) / F.sum("W")).alias("_my"),
-                                   (F.sum(F.col("W") * F.col("rx")) / F.sum("W")).alias("_mx"))
-    return means.agg(F.max(F.greatest(F.abs("_my"), F.abs("_mx")))).first()[0]
+def _absorbed(cells: DataFrame, a: str, b: str, columns: list[str], tol: float, cut_every: int = 8) -> tuple[DataFrame, int]:
+    """Project both effects out of ``columns``; returns the cells with the columns' remaining parts and the steps taken.
+
+    With T the demeaning by b and then by a, what remains is the solution of (I - T) z = 0 nearest to the column.  Steps end
+    when (I - T) z, computed anew, is ``tol`` times the column's size or less, or stops shrinking.
+    """
+    names = [c for c in cells.columns if c not in columns]
+
+    def moved(table: DataFrame, source: str) -> DataFrame:
+        """Add v = (I - T) of the columns named ``source``."""
+        copy = table.withColumns({f"{c}_v": F.col(f"{c}{source}") for c in columns})
+        copy = _demeaned(_demeaned(copy, b, [f"{c}_v" for c in columns]), a, [f"{c}_v" for c in columns])
+        return copy.withColumns({f"{c}_v": F.col(f"{c}{source}") - F.col(f"{c}_v") for c in columns})
+
+    def sums(table: DataFrame, pairs: list[tuple[str, str]]) -> list[list[float]]:
+        w = F.col("W")
+        row = table.agg(*[F.coalesce(F.sum(w * F.col(f"{c}{x}") * F.col(f"{c}{z}")), F.lit(0.0)) for c in columns for x, z in pairs]).first()
+        return [list(row[k * len(pairs):(k + 1) * len(pairs)]) for k in range(len(columns))]
+
+    cells = _demeaned(cells, a, columns)
+    steps, last, whole = 0, [float("inf")] * len(columns), None
+    while True:
+        # (Re)start from the true remainder, so that rounding errors don't add up.
+        state = moved(cells, "").select(*names, *columns, *[F.col(f"{c}_v").alias(f"{c}_r") for c in columns],
+                                        *[F.col(f"{c}_v").alias(f"{c}_p") for c in columns]).checkpoint()
+        size = sums(state, [("", ""), ("_r", "_r")])
+        log.info("crossed effects: %d steps, remainders %s", steps, [r for _, r in size])
+        whole = whole or [y for y, _ in size]
+        if all(r <= tol * tol * y or r >= before / 4 for (_, r), y, before in zip(size, whole, last)):
+            return state.select(*names, *columns), steps
+        last = [r for _, r in size]
+        goal, held = [tol * tol * y / 16 for y in whole], []
+        while True:
+            state = moved(state, "_p").persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(state)
+            update, left = {}, []
+            for c, (rr, pv, rv, vv), enough in zip(columns, sums(state, [("_r", "_r"), ("_p", "_v"), ("_r", "_v"), ("_v", "_v")]), goal):
+                pace = rr / pv if pv > 0 and rr > enough else 0.0
+                after = max(rr - 2 * pace * rv + pace * pace * vv, 0.0)
+                rest = F.col(f"{c}_r") - F.lit(pace) * F.col(f"{c}_v")
+                update |= {c: F.col(c) - F.lit(pace) * F.col(f"{c}_p"), f"{c}_r": rest, f"{c}_p": rest + F.lit(after / rr if rr > 0 else 0.0) * F.col(f"{c}_p")}
+                left.append(pace > 0 and after > enough)
+            steps += 1
+            state = state.select(*names, *[v.alias(k) for k, v in update.items()])
+            if len(held) == cut_every or not any(left):
+                state = state.checkpoint()
+                for table in held:
+                    table.unpersist()
+                held = []
+            if not any(left):
+                cells = state.select(*names, *columns)
+                break
+
+
+def linked_groups(cells: DataFrame, a: str, b: str) -> int:
+    """Number of groups of levels that shared cells link, directly or through others.
+
+    Each sweep hands every level the smallest label of its neighbours; there are as many sweeps as the longest chain has links.
+    """
+    labels = cells.select(a, b, F.xxhash64(F.col(a)).alias("_label"))
+    before = None
+    while True:
+        for key in (b, a, b, a):
+            labels = labels.withColumn("_label", F.min("_label").over(Window.partitionBy(key)))
+        labels = labels.checkpoint()
+        now = labels.agg(F.count_distinct("_label"), F.sum(F.col("_label").cast("decimal(38,0)"))).first()
+        if now == before:
+            return now[0]
+        before = now
 
 
 def crossed_regression(df: DataFrame, y: str, x: str, a: str, b: str, weight: str | None = None,
-                       cluster: str | None = None, tol: float = 1e-11,
-                       check_every: int = 5) -> CrossedFit:
+                       cluster: str | None = None, tol: float = 1e-12, count_effects: bool = False) -> CrossedFit:
     """Coefficient of ``x`` in the weighted regression of ``y`` on ``x`` absorbing ``a`` and ``b``.
 
-    Sweeps go on until the remaining means are below ``tol`` or, at the limit of rounding, stop
-    shrinking.  The coefficient is None if the effects explain ``x`` entirely.
+    The coefficient is None if the effects explain ``x`` entirely.  With ``count_effects`` the standard error's
+    factor counts the effects (levels less linked groups) as parameters; it is None where nothing is left to estimate it.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
@@ -83,18 +147,7 @@ def crossed_regression(df: DataFrame, y: str, x: str, a: str, b: str, weight: st
              .where(F.col("W") > 0)
              .select(a, b, "W", (F.col("Sy") / F.col("W")).alias("ybar"), (F.col("Sx") / F.col("W")).alias("xbar"))
              .withColumn("ry", F.col("ybar")).withColumn("rx", F.col("xbar")))
-    sweeps = 0
-    before = float("inf")
-    while True:
-        for _ in range(check_every):
-            cells = _sweep(_sweep(cells, a), b)
-            sweeps += 1
-        cells = cells.checkpoint()
-        worst = _largest_mean(cells, a)
-        log.info("crossed effects: %d sweeps, largest remaining mean %s", sweeps, worst)
-        if worst is None or worst < tol or worst >= before:
-            break
-        before = worst
+    cells, steps = _absorbed(cells, a, b, ["ry", "rx"], tol)
     # Fitted effect part per cell: p = cell mean - residual.
     fitted = cells.select(a, b, (F.col("ybar") - F.col("ry")).alias("py"), (F.col("xbar") - F.col("rx")).alias("px"))
     p = pieces.join(fitted, [a, b])
@@ -103,11 +156,17 @@ def crossed_regression(df: DataFrame, y: str, x: str, a: str, b: str, weight: st
     p = p.withColumns({"_sxy": sxy, "_sxx": sxx}).checkpoint()
     tot = p.agg(F.sum("_sxy"), F.sum("_sxx"), F.sum("n"), F.count_distinct("_clu"), F.sum("Sxx")).first()
     n_obs, G = int(tot[2] or 0), int(tot[3] or 0)
+    effects = None
+    if count_effects:
+        levels = pieces.agg(F.count_distinct(a), F.count_distinct(b)).first()
+        effects = levels[0] + levels[1] - (linked_groups(pieces.select(a, b).distinct(), a, b) if n_obs else 0)
     if not tot[1] or tot[1] <= 1e-12 * tot[4]:
-        return CrossedFit(None, None, n_obs, G, sweeps)
+        return CrossedFit(None, None, n_obs, G, steps, effects)
     beta = tot[0] / tot[1]
     meat = (p.groupBy("_clu").agg(F.sum(F.col("_sxy") - F.lit(beta) * F.col("_sxx")).alias("_u"))
             .agg(F.sum(F.col("_u") * F.col("_u"))).first()[0])
-    m = (G / (G - 1) if G > 1 else 1.0) * ((n_obs - 1) / (n_obs - 1) if n_obs > 1 else 1.0)
+    if count_effects and (G < 2 or n_obs <= 1 + effects):
+        return CrossedFit(float(beta), None, n_obs, G, steps, effects)
+    m = (G / (G - 1) if G > 1 else 1.0) * ((n_obs - 1) / (n_obs - 1 - effects) if count_effects else 1.0)
     se = (m * meat) ** 0.5 / tot[1]
-    return CrossedFit(float(beta), float(se), n_obs, G, sweeps)
+    return CrossedFit(float(beta), float(se), n_obs, G, steps, effects)

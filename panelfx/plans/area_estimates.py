@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from panelfx.operators import diagnostics as dg
 from panelfx.operators import crossed, did, fe, imputation
+from panelfx.plans.area_imputation import imputed_effects
 from panelfx.plans.area_panel import area_panel, prepare_area_panel
 from panelfx.plans.unit_estimates import Z95, _df, comparison_rows, COMPARISON_SCHEMA
 from panelfx.reuse import keep, small_table
@@ -172,10 +173,10 @@ def att_gt_cross_section(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cs_event(att: DataFrame, rows: DataFrame, cluster: str = "cluster") -> pd.DataFrame:
-    """Event-time curve of the group-time effects with cluster-robust SEs (see ``_cs_scores``)."""
+    """Event-time curve of the group-time effects with cluster-robust SEs (see ``_cs_scores``); NULL where no effect has an estimate."""
     coef, psi = _cs_scores(att, rows, cluster)
     se = psi.groupBy("rel_time").agg(F.sqrt(F.sum(F.col("psi") * F.col("psi"))).alias("se"))
-    return coef.join(se, "rel_time", "left").select("rel_time", "coef", "se").toPandas()
+    return att.select("rel_time").distinct().join(coef, "rel_time", "left").join(se, "rel_time", "left").select("rel_time", "coef", "se").toPandas()
 
 
 def _cs_scores(att: DataFrame, rows: DataFrame, cluster: str = "cluster") -> tuple[DataFrame, DataFrame]:
@@ -264,10 +265,8 @@ def _area_switchers(rows: DataFrame, horizons) -> pd.DataFrame:
     return coefs.join(se, "key", "left").select(F.col("key").alias("rel_time"), "coef", "se").toPandas()
 
 
-def _weighted_means(rows: DataFrame, post_only: bool) -> pd.DataFrame:
+def _weighted_means(rows: DataFrame) -> pd.DataFrame:
     r = rows.where(F.col("resid").isNotNull() & F.col("rel_time").isNotNull())
-    if post_only:
-        r = r.where(F.col("treated"))
     w = F.col("weight")
     cm = r.groupBy("rel_time").agg((F.sum(w * F.col("resid")) / F.sum(w)).alias("coef"), F.sum(w).alias("_W"))
     tot = r.agg(F.count(F.lit(1)), F.count_distinct("cluster"), F.count_distinct("rel_time")).first()
@@ -293,8 +292,8 @@ def estimate_area_panel_all(spark: SparkSession, data_dir: str, out_dir: str | N
     parts.append(comparison_rows("es_callaway", _cs_event(att_gt_cs_table(rows), rows), REPORT_WINDOW, False))
     parts.append(comparison_rows("es_switchers", _area_switchers(rows, range(0, REPORT_WINDOW[1] + 1)),
                                  REPORT_WINDOW, True))
-    parts.append(comparison_rows("es_imputation", _weighted_means(rows, True), REPORT_WINDOW, False))
-    parts.append(comparison_rows("es_two_stage_plain", _weighted_means(rows, False), REPORT_WINDOW, False))
+    parts.append(comparison_rows("es_imputation", imputed_effects(p, REPORT_WINDOW[1], fit_weight=None), REPORT_WINDOW, False))
+    parts.append(comparison_rows("es_two_stage_plain", _weighted_means(rows), REPORT_WINDOW, False))
     out = _df(spark, pd.concat(parts, ignore_index=True), COMPARISON_SCHEMA)
     out.write.mode("overwrite").parquet(f"{folder}/comparison")
     return out
@@ -304,7 +303,7 @@ def estimate_area_panel_all(spark: SparkSession, data_dir: str, out_dir: str | N
 def fe_regression_crossed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treatment coefficient absorbing crossed area-by-month and region-by-day effects.
 
-    The two effects are absorbed by alternating projections on cell moments
+    The two effects are absorbed by conjugate gradients on cell moments
     (``panelfx.operators.crossed``), whose cost grows with cells, not levels.
     Clusters (area-month) need not nest in either effect.
     """
@@ -313,6 +312,14 @@ def fe_regression_crossed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([("d", fit.coef, fit.se, fit.n_obs)], "term string, coef double, se double, n_obs long")
 
 
+@small_table
+def fe_regression_crossed_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unweighted regression on all rows with an outcome, whose standard error counts every absorbed effect."""
+    p = keep(prepare_area_panel(spark, data_dir).where(F.col("y").isNotNull()).withColumn("d", F.col("treated").cast("double")))
+    fit = crossed.crossed_regression(p, "y", "d", "pca_month", "datetime_region", cluster="cluster", count_effects=True)
+    return spark.createDataFrame([("d", fit.coef, fit.se, fit.n_obs, fit.n_effects)], "term string, coef double, se double, n_obs long, n_effects long")
+
+
 __all__ = ["residualize_rich_fe", "twfe_weight_map", "diagnose_area_panel", "es_twfe_weighted", "es_sunab_never",
            "area_multiplier_bootstrap_bands",
-           "att_gt_cross_section", "estimate_area_panel_all", "fe_regression_crossed", "Z95"]
+           "att_gt_cross_section", "estimate_area_panel_all", "fe_regression_crossed", "fe_regression_crossed_scaled", "Z95"]

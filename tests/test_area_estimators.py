@@ -153,7 +153,10 @@ def test_area_comparison_table(spark, made_up):
     assert (ref["coef"] == 0).all() and (ref["se"] == 0).all()
     single = ae.es_sunab_never(spark, made_up).toPandas().set_index("rel_time")
     mine = got[(got["method"] == "es_sunab_never") & ~got["is_reference"]].set_index("rel_time")
-    assert np.allclose(mine["coef"], single.loc[mine.index, "coef"], atol=1e-9)
+    assert np.allclose(mine["coef"], single.loc[mine.index, "coef"], atol=1e-9, equal_nan=True)
+    assert set(got.loc[got["method"] == "es_callaway", "rel_time"]) >= set(range(0, 12))
+    effects = got[got["method"] == "es_imputation"]
+    assert sorted(effects["rel_time"]) == list(range(19)) and (effects["coef"].isna() == effects["se"].isna()).all()
 
 
 def test_area_switchers_on_residuals(spark, made_up, panel):
