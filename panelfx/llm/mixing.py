@@ -51,7 +51,7 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, p
     """Repeat or thin documents so that sources reach their weights, in a random order.
 
     Returns the columns of ``documents`` and, if named, ``copy_column`` (1, 2, ... for each document).
-    Null sources are a source of their own (its target weight is that of "").  Repeated rows are
+    A column of ``documents`` with that name gives way to it.  Null sources are a source of their own (its target weight is that of "").  Repeated rows are
     drawn alike, since their identifiers are equal.  Null texts are kept as they are; an empty
     table gives no rows.
     """
@@ -59,7 +59,7 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, p
     rates = (rates.withColumn("parts", F.greatest(F.lit(1), F.ceil(F.col("rate") / PART_MEAN).cast("int")))
              .withColumn("part_mean", F.col("rate") / F.col("parts")).withColumn("steps", F.expr(CUMULATIVE)))
     rates = staged(rates.select("source", "parts", "steps"), "repetition_rates")
-    rows = documents.select(F.col(source_column).alias("key"), F.col(id_column).alias("id"), F.struct("*").alias("row"))
+    rows = documents.select(F.col(source_column).alias("key"), F.col(id_column).alias("id"), F.struct(*[F.col(f"`{c}`") for c in documents.columns if c.lower() != (copy_column or "").lower()]).alias("row"))
     drawn = rows.join(rates, F.col("key").eqNullSafe(F.col("source"))).withColumn("copies", F.expr(COPIES.format(seed=int(seed), id="id")))
     copies = drawn.where("copies > 0").select("id", "row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     mixed = copies.withColumn("place", F.xxhash64(F.lit(int(seed)), "copy", "id", F.lit("place"))).repartition("place").sortWithinPartitions("place")

@@ -1,10 +1,10 @@
 """Fingerprints of texts as sums over their paragraphs.
 
 Every paragraph is hashed to a wide vector; a text's fingerprint is the sum of its paragraphs'
-vectors modulo 2**16.  The order of paragraphs doesn't matter, and a paragraph is inserted or
+vectors modulo 2**32.  The order of paragraphs doesn't matter, and a paragraph is inserted or
 deleted by adding or subtracting its vector.  The first lanes hold the paragraph's digest, so
 different multisets of paragraphs differ there.  The others count the paragraph's 12-byte
-strings, each with a hashed lane and sign; they stay small, and their scalar product tells how
+strings (a shorter paragraph counts as one string), each with a hashed lane and sign; they stay small, and their scalar product tells how
 much wording two texts share.
 """
 
@@ -27,10 +27,15 @@ MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.
 def fingerprint(text: str | None) -> np.ndarray:
     """The sum of the vectors of all paragraphs (lines) of a text; null counts as empty."""
     data = (text or "").encode("utf-8", "surrogatepass")
-    digests = b"".join([hashlib.blake2b(p, digest_size=2 * DIGEST_LANES).digest() for p in data.split(b"\n")])
-    total = np.zeros(LANES, np.uint16)
-    total[:DIGEST_LANES] = np.frombuffer(digests, "<u2").reshape(-1, DIGEST_LANES).sum(0, dtype=np.uint16)
+    paragraphs = data.split(b"\n")
+    digests = b"".join([hashlib.blake2b(p, digest_size=4 * DIGEST_LANES).digest() for p in paragraphs])
+    lanes = np.frombuffer(digests, "<u4").reshape(-1, DIGEST_LANES)
+    total = np.zeros(LANES, np.uint32)
+    total[:DIGEST_LANES] = lanes.sum(0, dtype=np.uint32)
     wide = LANES - DIGEST_LANES
+    sizes = np.fromiter(map(len, paragraphs), np.int64, len(paragraphs))
+    short = np.bincount(lanes[(sizes > 0) & (sizes < GRAM), 0] % (2 * wide), minlength=2 * wide)
+    total[DIGEST_LANES:] += (short[:wide] - short[wide:]).astype(np.uint32)
     for at in range(0, len(data) - GRAM + 1, 1 << 18):
         part = data[at : at + (1 << 18) + GRAM - 1]
         words = np.ndarray((len(part) - 7,), "<u8", part, strides=(1,)).astype(np.uint64)
@@ -39,7 +44,7 @@ def fingerprint(text: str | None) -> np.ndarray:
         breaks = np.cumsum(np.frombuffer(b"\0" + part, np.uint8) == 10)
         mixed = mixed[breaks[GRAM:] == breaks[:-GRAM]]  # strings within one paragraph
         both = np.bincount((mixed % np.uint64(2 * wide)).astype(np.int64), minlength=2 * wide)
-        total[DIGEST_LANES:] += (both[:wide] - both[wide:]).astype(np.uint16)
+        total[DIGEST_LANES:] += (both[:wide] - both[wide:]).astype(np.uint32)
     return total
 
 
@@ -47,7 +52,7 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """1 for equal fingerprints, else about the share of wording in common, from 0 to 1."""
     if np.array_equal(a, b):
         return 1.0
-    x, y = (v[DIGEST_LANES:].view(np.int16).astype(np.float64) for v in (a, b))
+    x, y = (v[DIGEST_LANES:].view(np.int32).astype(np.float64) for v in (a, b))
     size = x @ x + y @ y
     return float(np.clip(2 * (x @ y) / size, 0, 1)) if size else 0.0
 
@@ -109,8 +114,8 @@ def compare_edits(documents: DataFrame, id_column: str = "doc_id", text_column:
                 if before and before[0] == block and before[3]:
                     changed = edited(before[2], text)
                     new = fingerprint(changed)
-                    out.append((before[1], len(before[2]), hashlib.sha256(changed.encode()).hexdigest(), before[4].astype("<u2").tobytes().hex(),
-                                new.astype("<u2").tobytes().hex(), likeness(before[4], new), likeness(before[4], own_print)))
+                    out.append((before[1], len(before[2]), hashlib.sha256(changed.encode()).hexdigest(), before[4].astype("<u4").tobytes().hex(),
+                                new.astype("<u4").tobytes().hex(), likeness(before[4], new), likeness(before[4], own_print)))
                 before = (block, doc, text, own, own_print)
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], names)

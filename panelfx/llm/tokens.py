@@ -87,7 +87,7 @@ def units_of(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarra
 class TextEncoder:
     """Encodes texts with the byte-level BPE tokenizer stored as ``data`` (the JSON text of its file).
 
-    Strings of special tokens inside a text count as ordinary text.  Ids of units
+    Strings of special tokens inside a text get the token's id, as the tokenizer does by default.  Ids of units
     and of the words in them are remembered in two generations of about ``cached_units`` each: when
     the younger is full, the older one is forgotten, except for what has been met again since.
     """
@@ -96,13 +96,15 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(data)
-        self.tokenizer.encode_special_tokens = True
         self.vocabulary_size = self.tokenizer.get_vocab_size()
         self.dtype = id_dtype(self.vocabulary_size)
         self.cached_units = cached_units
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        steps = json.loads(data)["pre_tokenizer"]
+        stored = json.loads(data)
+        steps = stored["pre_tokenizer"]
+        #: Texts with one of these are encoded whole: added tokens are found in any case before a text is split.
+        self.whole = "|".join(map(regex.escape, [BORDER, *(t["content"] for t in stored.get("added_tokens", []))]))
         own = [s["pattern"]["Regex"] for s in steps.get("pretokenizers", []) if s["type"] == "Split"]
         self.split = regex.compile(own[0] if own else BYTE_LEVEL_SPLIT).findall
         self.pack = lambda ids: struct.pack(f"<{len(ids)}{'H' if self.dtype == '<u2' else 'I'}", *ids)
@@ -133,7 +135,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` one after the other (null: none), and the number of each text's ids."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        if pc.any(pc.match_substring(texts, BORDER)).as_py():
+        if pc.any(pc.match_substring_regex(texts, self.whole, ignore_case=True)).as_py():
             coded = self.tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)
             return np.concatenate([np.array(c.ids, self.dtype) for c in coded]), np.array([len(c.ids) for c in coded])
         parts, offsets = units_of(texts)

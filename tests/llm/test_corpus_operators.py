@@ -22,7 +22,7 @@ WORDS = ["alpha", "Beta", "gamma,", "delta", "été", "x1", "don't", "好的", "
 def made_up(n: int, seed: int = 1) -> dict[int, str | None]:
     """Texts with nulls, blanks, copies and a very long one."""
     rnd = random.Random(seed)
-    docs = {0: None, 3: "", 4: " \n ", 5: "word " * 30_000, 6: "a￿b c"}
+    docs = {0: None, 3: "", 4: " \n ", 7: "hello <|endoftext|> world <|ENDOFTEXT|>", 5: "word " * 30_000, 6: "a￿b c"}
     for i in range(n):
         docs[10 + 3 * i] = rnd.choice([" ", "  ", "\n"]).join(rnd.choice(WORDS) for _ in range(rnd.randint(1, 900)))
     docs[10**12] = docs[10]
@@ -35,7 +35,6 @@ def table(spark, docs, extra="1"):
 
 def ids_of(path, text):
     t = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], path))
-    t.encode_special_tokens = True
     return [*t.encode(text or "", add_special_tokens=False).ids, 2]
 
 
@@ -81,7 +80,7 @@ def test_packing(spark):
 def test_pipeline_returns_the_ids_of_every_copy(spark):
     docs = {i: f"{WORDS[i % 10]} text {i}" for i in range(60)}
     rows = table(spark, docs).withColumn("source", F.when(F.col("doc_id") < 4, "small").otherwise("big"))
-    mixed = corpus_pipeline.mix_sources(spark, rows, "").localCheckpoint()
+    mixed = corpus_pipeline.mix_sources(spark, rows, "").cache()
     found = {}
     for p in sorted(corpus_pipeline.pack(spark, mixed, "").collect(), key=lambda p: p.start):
         found[p.doc_id, p.copy] = found.get((p.doc_id, p.copy), b"") + bytes(p.ids)
@@ -135,6 +134,17 @@ def test_fingerprints(spark):
     assert multiset_hash.compare_edits(table(spark, docs).limit(0)).count() == 0
 
 
+def test_likeness_of_short_and_repeated_lines():
+    lines = [f"item {i}" for i in range(200)]
+    a, b = (multiset_hash.fingerprint("\n".join(x)) for x in (lines, [*lines[:-1], "other"]))
+    c = multiset_hash.fingerprint("\n".join(f"thing {i}" for i in range(200)))
+    assert multiset_hash.likeness(a, b) > 0.9 > 0.2 > multiset_hash.likeness(a, c)
+    many = "the same line of some length\n" * 40_000
+    half = many[: len(many) // 2] + "something else entirely, once\n" * 3
+    assert multiset_hash.likeness(multiset_hash.fingerprint(many), multiset_hash.fingerprint(half)) > 0.7
+    assert multiset_hash.likeness(a, multiset_hash.fingerprint("")) == 0.0
+
+
 def test_fingerprints_add_up():
     a, b, c = "first paragraph of some length", "second one, also long enough", "third"
     whole = multiset_hash.fingerprint("\n".join([a, b, c]))
@@ -156,6 +166,9 @@ def test_mixing(spark):
     heavy = mixing.mix_sources(docs.limit(40), {"big": 1.0}, copy_column="copy")
     assert heavy.where("source != 'big'").count() == 0
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+    # A column with the name of the copies' number gives way to it.
+    clash = mixing.mix_sources(docs.withColumn("Copy", F.lit("x")), copy_column="copy")
+    assert clash.columns == [*docs.columns, "copy"] and clash.agg(F.max("copy")).first()[0] >= 1
 
 
 def test_quality_on_held_out_rows(spark):
