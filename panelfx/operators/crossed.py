@@ -126,7 +126,7 @@ def linked_groups(cells: DataFrame, a: str, b: str) -> int:
 
 
 def crossed_regression(df: DataFrame, y: str, x: str, a: str, b: str, weight: str | None = None,
-                       cluster: str | None = None, tol: float = 1e-12, count_effects: bool = False) -> CrossedFit:
+                       cluster: str | None = None, tol: float = 1e-10, count_effects: bool = False) -> CrossedFit:
     """Coefficient of ``x`` in the weighted regression of ``y`` on ``x`` absorbing ``a`` and ``b``.
 
     The coefficient is None if the effects explain ``x`` entirely.  With ``count_effects`` the standard error's

@@ -11,7 +11,7 @@ How it runs on Spark:
 1. Rows are reduced to moments per (group, cell, cluster, shared level, term)
    with one hash aggregate (map-side partial sums, so a hot unit never lands whole
    in one task).  The reduced table is bounded by units x periods, not by rows.
-2. The reduced rows are hash-partitioned by group; each task turns its groups into
+2. The reduced rows are hash-partitioned and sorted by group; each task turns some groups at a time into
    a partial within cross-product ``X'WX - sum_c s_c s_c'/W_c - sum_i r_i r_i'/q_i``
    with NumPy and emits its non-zero entries.  Spark sums the entries.
 3. The driver solves the small system (size = columns, not rows) with a blocked
@@ -23,6 +23,7 @@ How it runs on Spark:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -244,19 +245,39 @@ def _cell_and_slope(pdf: pd.DataFrame, lay: _Layout):
     return out
 
 
+def whole_groups(batches: Iterator[pd.DataFrame], most_rows: int = 20_000) -> Iterator[pd.DataFrame]:
+    """Cut a partition sorted by _grp into tables of whole groups with about ``most_rows`` rows.
+
+    What a task turns into arrays is bounded by this and by its largest group, whatever the partition's size.
+    """
+    held, size = [], 0
+    for batch in batches:
+        if not len(batch):
+            continue
+        held.append(batch)
+        size += len(batch)
+        if size >= most_rows:
+            pdf = pd.concat(held, ignore_index=True)
+            groups = pdf["_grp"].to_numpy()
+            last = int(np.searchsorted(groups, groups[-1]))  # the last group may go on in the next batch
+            if last:
+                yield pdf.iloc[:last].reset_index(drop=True)
+            held, size = [pdf.iloc[last:]], len(pdf) - last
+    if held:
+        yield pd.concat(held, ignore_index=True)
+
+
 def _moment_partials(lay: _Layout):
-    """Per partition: the non-zero entries of its share of the within cross-product.
+    """The non-zero entries of each table's share of the within cross-product.
 
-    Only the columns that occur in the partition are materialised, so wide term
+    Only the columns that occur in the table are materialised, so wide term
     sets (cohort-by-event cells) cost what the partition's groups touch.
     """
     def run(batches):
-        parts = [b for b in batches]
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        if len(pdf) == 0:
-            return
+        for pdf in whole_groups(batches):
+            yield from part(pdf)
+
+    def part(pdf):
         st = _cell_and_slope(pdf, lay)
         A, W = st["A"], st["W"]
         active = np.flatnonzero((A != 0).any(axis=0))
@@ -326,7 +347,7 @@ def fit(df: DataFrame, design: Design, partitions: int | None = None) -> Fit:
     lay = _Layout(design, len(shared_levels), len(term_levels))
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    reduced = reuse.keep(_reduce(rows, design, cont).repartition(n_parts, "_grp"), outside=True)
+    reduced = reuse.keep(_reduce(rows, design, cont).repartition(n_parts, "_grp").sortWithinPartitions("_grp"), outside=True)
     # At most K(K+1)/2 summed entries reach the driver, as Arrow batches.
     entries = (reduced.mapInPandas(_moment_partials(lay), "i int, j int, v double")
                .groupBy("i", "j").agg(F.sum("v").alias("v")).toPandas())
@@ -362,12 +383,10 @@ def _score_partials(lay: _Layout, b_full: np.ndarray, proj: np.ndarray, kept_idx
     n_a = proj.shape[1]
 
     def run(batches):
-        parts = [b for b in batches]
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        if len(pdf) == 0:
-            return
+        for pdf in whole_groups(batches):
+            yield from part(pdf)
+
+    def part(pdf):
         st = _cell_and_slope(pdf, lay)
         A, W = st["A"], st["W"]
         H = len(pdf)
@@ -516,12 +535,10 @@ def cell_effects(fit_: Fit, outcome: int = 0) -> DataFrame:
     component = shared_components(fit_)
 
     def run(batches):
-        parts = [b for b in batches]
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        if len(pdf) == 0:
-            return
+        for pdf in whole_groups(batches):
+            yield from part(pdf)
+
+    def part(pdf):
         st = _cell_and_slope(pdf, lay)
         n_c = len(st["Wc"])
         m = np.zeros((n_c, lay.K))
@@ -611,12 +628,10 @@ def design_projection(fit_: Fit, proj: np.ndarray) -> DataFrame:
     n_a = proj.shape[1]
 
     def run(batches):
-        parts = [b for b in batches]
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        if len(pdf) == 0:
-            return
+        for pdf in whole_groups(batches):
+            yield from part(pdf)
+
+    def part(pdf):
         st = _cell_and_slope(pdf, lay)
         A, W = st["A"], st["W"]
         if lay.absorbed:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelfx.operators import diagnostics as dg
 from panelfx.operators import crossed, did, fe, imputation
 from panelfx.plans.area_imputation import imputed_effects
-from panelfx.plans.area_panel import area_panel, prepare_area_panel
+from panelfx.plans.area_panel import prepare_area_panel, staged_panel
 from panelfx.plans.unit_estimates import Z95, _df, comparison_rows, COMPARISON_SCHEMA
 from panelfx.reuse import keep, small_table
 from panelfx.session import run_folder
@@ -28,7 +28,7 @@ REPORT_WINDOW = (-12, 18)
 
 
 def _obs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keep(area_panel(spark, data_dir).where(F.col("y").isNotNull()))
+    return keep(staged_panel(spark, data_dir).where(F.col("y").isNotNull()))
 
 
 def _weighted(p: DataFrame) -> DataFrame:

@@ -87,6 +87,12 @@ def _reuse_or_write(spark: SparkSession, build, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def staged_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The clean readings, written once for all jobs on the same input."""
+    path = f"{out_dir or f'{checkpoint_root(spark)}/ingest/{_stage_key(spark, data_dir)}'}/clean"
+    return _reuse_or_write(spark, lambda: ingest.clean_readings(read_table(spark, data_dir, "area_days"), read_table(spark, data_dir, "areas")), path)
+
+
 def ingest_area_days(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate raw readings, keep the latest version per (node_id, date), write clean and quarantine.
 
@@ -98,7 +104,7 @@ def ingest_area_days(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out_dir = out_dir or f"{checkpoint_root(spark)}/ingest/{_stage_key(spark, data_dir)}"
     raw = read_table(spark, data_dir, "area_days")
     areas = read_table(spark, data_dir, "areas")
-    clean = _reuse_or_write(spark, lambda: ingest.clean_readings(raw, areas), f"{out_dir}/clean")
+    clean = staged_readings(spark, data_dir, out_dir)
     ingest.quarantine(raw, areas).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     counts = ingest.ingest_counts(raw, areas)
     spark.createDataFrame([counts]).write.mode("overwrite").parquet(f"{out_dir}/counts")
@@ -140,6 +146,12 @@ FROM area_panel
 """
 
 
+def staged_panel(spark: SparkSession, data_dir: str, stage_path: str | None = None) -> DataFrame:
+    """The estimation panel, written once for all jobs on the same input."""
+    stage_path = stage_path or f"{checkpoint_root(spark)}/area_panel/{_stage_key(spark, data_dir)}"
+    return _reuse_or_write(spark, lambda: area_panel(spark, data_dir), f"{stage_path}/panel")
+
+
 def prepare_area_panel(spark: SparkSession, data_dir: str, stage_path: str | None = None) -> DataFrame:
     """Stage the area estimation panel and return the staged rows.
 
@@ -148,7 +160,7 @@ def prepare_area_panel(spark: SparkSession, data_dir: str, stage_path: str | Non
     whose reported treatment disagrees with the adoption month is written beside it.
     """
     stage_path = stage_path or f"{checkpoint_root(spark)}/area_panel/{_stage_key(spark, data_dir)}"
-    staged = _reuse_or_write(spark, lambda: area_panel(spark, data_dir), f"{stage_path}/panel")
+    staged = staged_panel(spark, data_dir, stage_path)
     (staged.agg(F.count_if("mismatch").alias("mismatch_rows"), F.count(F.lit(1)).alias("rows"))
      .write.mode("overwrite").parquet(f"{stage_path}/mismatch_report"))
     return staged
@@ -189,8 +201,7 @@ MOMENT_COLUMNS = ["ideal_trade_surplus", "imperf_netgen_cost", "log_ideal_trade_
 
 def moments_by_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and sample SD of surplus, cost and log surplus for treated and untreated days."""
-    clean = clean_readings(spark, data_dir, columns=["market_operation", *MOMENT_COLUMNS])
-    return describe.moments_by_treatment(clean, MOMENT_COLUMNS, "market_operation")
+    return describe.moments_by_treatment(staged_readings(spark, data_dir), MOMENT_COLUMNS, "market_operation")
 
 
 COHORT_EXPOSURE_SQL = CLEAN_SQL + """
@@ -202,7 +213,7 @@ FROM area_panel GROUP BY cohort
 
 def cohort_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, mean treatment and its SD per adoption cohort."""
-    return describe.cohort_exposure(area_panel(spark, data_dir))
+    return describe.cohort_exposure(staged_panel(spark, data_dir))
 
 
 ADOPTION_CURVE_SQL = CLEAN_SQL + """
@@ -214,7 +225,7 @@ FROM area_panel GROUP BY month_start
 
 def adoption_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, treated rows and treated share per calendar month."""
-    return describe.adoption_curve(area_panel(spark, data_dir), "month_start", "treated")
+    return describe.adoption_curve(staged_panel(spark, data_dir), "month_start", "treated")
 
 
 TIMING_GROUP_RANK_SQL = """
@@ -285,6 +296,6 @@ def estimable_rows(panel_df: DataFrame, effects: list[str], treated: str = "trea
 
 def estimable_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area-panel rows whose year and area-by-calendar-month levels are seen untreated."""
-    obs = area_panel(spark, data_dir).where(F.col("y").isNotNull())
+    obs = staged_panel(spark, data_dir).where(F.col("y").isNotNull())
     return estimable_rows(obs, ["year", "pca_month"]).select(
         "node_id", "date", "area_id", "year", "pca_month", "treated", "y")

@@ -226,6 +226,9 @@ def test_area_callaway_event_study(spark, made_up, panel):
         psi = pd.Series(r["phi"].to_numpy() * coefs).groupby(r["cluster"].to_numpy()).sum()
         se[e] = float(np.sqrt((psi * psi).sum()))
     exp = pd.DataFrame({"rel_time": coef.index, "coef": coef.to_numpy(), "se": [se[e] for e in coef.index]})
+    # Event times that no comparison reaches are listed without an estimate.
+    every = pd.DataFrame({"rel_time": sorted({t - g for g in n_g for t in periods})})
+    exp = every.merge(exp, how="left")
     exp = exp[exp["rel_time"].between(-12, 18)]
     got = ae.estimate_area_panel_all(spark, made_up, out_dir=os.path.join(made_up, "_cmp3")).toPandas()
     mine = got[got["method"] == "es_callaway"][["rel_time", "coef", "se"]]
