@@ -103,8 +103,8 @@ class TextEncoder:
         self.older: dict[str, bytes] = {}
         stored = json.loads(data)
         steps = stored["pre_tokenizer"]
-        #: Texts with one of these are encoded whole: added tokens are found in any case before a text is split.
-        self.whole = "|".join(map(regex.escape, [BORDER, *(t["content"] for t in stored.get("added_tokens", []))]))
+        #: Texts with one of these are encoded whole: added tokens are found, as written, before a text is split.
+        self.whole = [BORDER, *(t["content"] for t in stored.get("added_tokens", []))]
         own = [s["pattern"]["Regex"] for s in steps.get("pretokenizers", []) if s["type"] == "Split"]
         self.split = regex.compile(own[0] if own else BYTE_LEVEL_SPLIT).findall
         self.pack = lambda ids: struct.pack(f"<{len(ids)}{'H' if self.dtype == '<u2' else 'I'}", *ids)
@@ -135,7 +135,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` one after the other (null: none), and the number of each text's ids."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        if pc.any(pc.match_substring_regex(texts, self.whole, ignore_case=True)).as_py():
+        if any(pc.any(pc.match_substring(texts, s)).as_py() for s in self.whole):
             coded = self.tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)
             return np.concatenate([np.array(c.ids, self.dtype) for c in coded]), np.array([len(c.ids) for c in coded])
         parts, offsets = units_of(texts)
