@@ -333,6 +333,26 @@ def es_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
     return _df(spark, _term_frame(f, V), "rel_time int, coef double, se double")
 
 
+def adoption_window_rows(p: DataFrame, before: int = 5, after: int = 5) -> DataFrame:
+    """The rows around an adoption, each once: all units around the earliest cohort's first year, each later cohort around its own."""
+    earliest = p.agg(F.min("cohort")).first()[0]
+    near_first = F.col("year").between(F.lit(earliest) - before, F.lit(earliest) + after)
+    return p.where(near_first | (F.col("year") - F.col("cohort")).between(-before, after))
+
+
+@small_table
+def es_stacked_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead/lag regression on the panel filtered once to the adoption windows, so that no row repeats.
+
+    Event times without an estimate are listed with NULL.
+    """
+    term = F.when((F.col("rel_time") != -1) & F.col("rel_time").between(*WINDOW), F.col("rel_time"))
+    f = _event_fit(keep(adoption_window_rows(_obs(spark, data_dir)).withColumn("_term", term)))
+    found = _term_frame(f, fe.contrast_vcov(f, fe.selector(f, "term"), k_params=_k_terms(f)))
+    every = pd.DataFrame({"rel_time": [e for e in range(WINDOW[0], WINDOW[1] + 1) if e != -1]})
+    return _df(spark, every.merge(found, how="left"), "rel_time int, coef double, se double")
+
+
 def _cohort_event_fit(p: DataFrame, absorb: fe.Absorb, term_cond) -> fe.Fit:
     q = (p.withColumn("_tg", F.when(term_cond, F.col("cohort")))
          .withColumn("_te", F.when(term_cond, F.col("rel_time"))))

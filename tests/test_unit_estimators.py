@@ -150,6 +150,19 @@ def test_imputation_pretrends(spark, made_up, tables):
     assert (got["se"].dropna() > 0).all()
 
 
+def test_es_stacked_filtered(spark, made_up, tables):
+    obs = tables["obs"]
+    first = obs["cohort"].min()
+    rel = obs["year"] - obs["cohort"]
+    s = obs[obs["year"].between(first - 5, first + 5) | rel.between(-5, 5)].reset_index(drop=True)
+    assert not s.duplicated(["id", "year"]).any()
+    s["rel_time"] = (s["year"] - s["cohort"]).where(lambda e: e.between(-5, 5) & (e != -1))
+    levels = sorted(s["rel_time"].dropna().unique())
+    beta, V, kept, ny = _event_fit(s, levels)
+    exp = pd.DataFrame({"rel_time": levels, "coef": beta[ny:], "se": bf.se_of(beta, V, kept)[ny:]})
+    assert_close(ue.es_stacked_filtered(spark, made_up).toPandas(), exp, ["rel_time"], ["coef", "se"])
+
+
 def test_es_stacked(spark, made_up, tables):
     obs = tables["obs"]
     parts = []
