@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfx.functions.columns import band, parse_rel_time, parse_term_cohort, se_from
-from panelfx.operators import describe
-from panelfx.session import checkpoint_root
+from panelfx.operators import describe, panel
+from panelfx.session import checkpoint_root, run_folder
 from panelfx.sources.tables import read_table, write_tsv
 
 
@@ -54,6 +54,47 @@ def confidence_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("est_id", "estimate", "se", lo.alias("ci_low"), hi.alias("ci_high"))
 
 
+#: Names of the estimators, in the order in which figures and tables list them.
+METHOD_LABELS = {
+    "twfe": "Naive TWFE Event Study",
+    "stacked": "Stacked Regression",
+    "sunab": "Sun and Abraham",
+    "wooldridge": "Wooldridge",
+    "callaway": "Callaway and Sant'Anna",
+    "switchers": "de Chaisemartin and D'Haultfoeuille",
+    "imputation": "Borusyak, Jaravel, Spiess",
+    "two_stage": "Gardner",
+}
+
+RECORDED_ESTIMATES_REPORT_SQL = f"""
+WITH terms AS ({PARSE_ESTIMATE_TERMS_SQL}), bands AS ({CONFIDENCE_BANDS_SQL}),
+names(place, method, method_label) AS (VALUES {", ".join(f"({k}, '{m}', '{label.replace(chr(39), chr(39) * 2)}')" for k, (m, label) in enumerate(METHOD_LABELS.items()))})
+SELECT e.est_id, row_number() OVER (ORDER BY n.place NULLS LAST, e.run_label, t.rel_time NULLS LAST, e.est_id) AS position,
+       n.method_label, e.run_label, t.rel_time, e.estimate, b.ci_low, b.ci_high
+FROM estimate_rows e JOIN terms t USING (est_id) JOIN bands b USING (est_id) LEFT JOIN names n ON n.method = t.method
+"""
+
+
+def recorded_estimates_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All recorded coefficients with their method's name and band, numbered in the order of ``METHOD_LABELS``.
+
+    Unknown methods come last, without a name.  Also written as a tab-separated file in that order.
+    """
+    method = F.lower(F.trim("method"))
+    place = F.nullif(F.array_position(F.array(*[F.lit(m) for m in METHOD_LABELS]), method), F.lit(0))
+    lo, hi = band("estimate", "se")
+    rows = (read_table(spark, data_dir, "estimate_rows").withColumn("se", se_from("std_error", "variance"))
+            .withColumn("rel_time", parse_rel_time("term")).withColumn("place", place))
+    # Fields are compared one after the other; est_id is unique, so what follows it is only carried.
+    order = F.struct(F.col("place").isNull().alias("unnamed"), "place", "run_label", F.col("rel_time").isNull().alias("untimed"), "rel_time", "est_id",
+                     F.get(F.array(*[F.lit(v) for v in METHOD_LABELS.values()]), (F.col("place") - 1).cast("int")).alias("method_label"),
+                     "estimate", lo.alias("ci_low"), hi.alias("ci_high"))
+    numbered = panel.dense_ids(rows.select(order.alias("row")), "row", "position")
+    out = numbered.select("row.est_id", "position", "row.method_label", "row.run_label", "row.rel_time", "row.estimate", "row.ci_low", "row.ci_high")
+    write_tsv(out.orderBy("position"), f"{out_dir or run_folder(spark, 'estimates_report')}/estimates.tsv")
+    return out
+
+
 POOLED_ESTIMATES_SQL = """
 WITH kept AS (
   SELECT run_label, term, estimate, weight,

@@ -52,6 +52,7 @@ JOBS = {
     "reshape_load_long": (unit_years.reshape_load_long, unit_years.RESHAPE_LOAD_LONG_SQL),
     "parse_estimate_terms": (reports.parse_estimate_terms, reports.PARSE_ESTIMATE_TERMS_SQL),
     "confidence_bands": (reports.confidence_bands, reports.CONFIDENCE_BANDS_SQL),
+    "recorded_estimates_report": (reports.recorded_estimates_report, reports.RECORDED_ESTIMATES_REPORT_SQL),
     "pooled_estimates": (reports.pooled_estimates, reports.POOLED_ESTIMATES_SQL),
     "benchmark_report": (reports.benchmark_report, reports.BENCHMARK_REPORT_SQL),
     "area_days_stream_upsert": (area_stream.area_days_stream_upsert, area_panel.INGEST_AREA_DAYS_SQL),
