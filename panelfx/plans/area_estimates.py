@@ -232,8 +232,9 @@ def area_multiplier_bootstrap_bands(spark: SparkSession, data_dir: str, reps: in
     lo, hi = REPORT_WINDOW
     c = coef.where(F.col("rel_time").between(lo, hi)).toPandas().sort_values("rel_time")
     keys = [int(k) for k in c["rel_time"]]
-    scores = psi.select(F.col("cluster").alias("unit"), F.col("rel_time").alias("key"), "psi")
-    dev = did.multiplier_replicates(scores, keys, reps, seed)
+    each = [F.coalesce(F.sum(F.when(F.col("rel_time") == k, F.col("psi"))), F.lit(0.0)) for k in keys]
+    scores = did.Scores(psi.groupBy(F.col("cluster").cast("long").alias("unit")).agg(F.array(*each).alias("psi")), keys)
+    dev = did.multiplier_replicates(scores, reps, seed)
     q75, q25 = np.percentile(dev, [75, 25], axis=0)
     se = (q75 - q25) / 1.349
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -258,10 +259,10 @@ def _area_switchers(rows: DataFrame, horizons) -> pd.DataFrame:
     cohorts, periods = did.cohorts_and_periods(cellp, "cohort", "period")
     spark = rows.sparkSession
     tg = did.targets_frame(spark, did.switcher_targets(cohorts, periods, horizons))
-    changes = keep(did.unit_changes(cellp, tg, unit="area_id", period="period"))
-    comps = did.compare(did.change_cells(changes), tg)
+    outcomes = keep(did.unit_outcomes(cellp, unit="area_id", period="period"))
+    comps = did.compare(did.change_cells(outcomes, tg), tg)
     coefs = did.size_weighted(comps)
-    se = did.score_se(did.event_scores(changes, comps, coefs))
+    se = did.score_se(did.event_scores(outcomes, comps, coefs))
     return coefs.join(se, "key", "left").select(F.col("key").alias("rel_time"), "coef", "se").toPandas()
 
 

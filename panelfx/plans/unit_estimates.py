@@ -521,9 +521,9 @@ def compare_to_truth(spark: SparkSession, data_dir: str) -> DataFrame:
 def _cs(spark: SparkSession, b: DataFrame):
     cohorts, periods = did.cohorts_and_periods(b)
     targets = did.targets_frame(spark, did.att_gt_targets(cohorts, periods))
-    changes = keep(did.unit_changes(b, targets))
-    comps = did.compare(did.change_cells(changes), targets, exclude_self=True)
-    return targets, changes, comps
+    outcomes = keep(did.unit_outcomes(b))
+    comps = did.compare(did.change_cells(outcomes, targets), targets, exclude_self=True)
+    return targets, outcomes, comps
 
 
 @small_table
@@ -542,10 +542,10 @@ def _event_view(comps: DataFrame) -> DataFrame:
 
 
 def callaway_event(spark: SparkSession, b: DataFrame):
-    _, changes, comps = _cs(spark, b)
+    _, outcomes, comps = _cs(spark, b)
     ev = _event_view(comps)
     coefs = did.size_weighted(ev)
-    scores = did.event_scores(changes, ev, coefs)
+    scores = did.event_scores(outcomes, ev, coefs)
     return coefs, scores
 
 
@@ -555,10 +555,10 @@ def es_callaway(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Event times at which no cohort has an estimate are listed with NULL and no cohorts.
     """
-    _, changes, comps = _cs(spark, balanced_panel(spark, data_dir))
+    _, outcomes, comps = _cs(spark, balanced_panel(spark, data_dir))
     ev = _event_view(comps)
     coefs = did.size_weighted(ev)
-    se = did.score_se(did.event_scores(changes, ev, coefs))
+    se = did.score_se(did.event_scores(outcomes, ev, coefs))
     return (ev.select("key").distinct().join(coefs, "key", "left").join(se, "key", "left")
             .select(F.col("key").cast("int").alias("rel_time"), "coef", "se",
                     F.coalesce("n_cohorts", F.lit(0)).cast("int").alias("n_cohorts")))
@@ -578,28 +578,28 @@ def sunab_last(spark: SparkSession, b: DataFrame) -> DataFrame:
     rows = [(t - g, g, t, g - 1, last) for g in cohorts if g != last for t in periods
             if t - g != -1 and t < last and g - 1 in have]
     targets = did.targets_frame(spark, rows)
-    changes = keep(did.unit_changes(b, targets))
-    comps = did.compare(did.change_cells(changes), targets, fixed_control=last)
+    outcomes = keep(did.unit_outcomes(b))
+    comps = did.compare(did.change_cells(outcomes, targets), targets, fixed_control=last)
     coefs = did.size_weighted(comps).where(F.col("key").between(*WINDOW))
-    se = did.score_se(did.event_scores(changes, comps, coefs, fixed_control=last, fixed_shares=True))
+    se = did.score_se(did.event_scores(outcomes, comps, coefs, fixed_control=last, fixed_shares=True))
     return coefs.join(se, "key", "left").select(F.col("key").cast("int").alias("rel_time"), "coef", "se")
 
 
 def _switchers(spark: SparkSession, b: DataFrame, horizons=range(0, 6)):
     cohorts, periods = did.cohorts_and_periods(b)
     targets = did.targets_frame(spark, did.switcher_targets(cohorts, periods, horizons))
-    changes = keep(did.unit_changes(b, targets))
-    return targets, changes
+    outcomes = keep(did.unit_outcomes(b))
+    return targets, outcomes
 
 
 @small_table
 def es_switchers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Switcher effects at horizons 0..5 against not-yet-treated units, SEs from influence scores."""
     b = balanced_panel(spark, data_dir)
-    targets, changes = _switchers(spark, b)
-    comps = did.compare(did.change_cells(changes), targets)
+    targets, outcomes = _switchers(spark, b)
+    comps = did.compare(did.change_cells(outcomes, targets), targets)
     coefs = did.size_weighted(comps)
-    se = did.score_se(did.event_scores(changes, comps, coefs))
+    se = did.score_se(did.event_scores(outcomes, comps, coefs))
     return coefs.join(se, "key", "left").select(F.col("key").cast("int").alias("rel_time"), "coef", "se",
                                                 F.col("n_units").cast("long").alias("n_switchers"))
 
@@ -615,10 +615,10 @@ def switcher_placebos(spark: SparkSession, data_dir: str) -> DataFrame:
         if not rows:
             continue
         targets = did.targets_frame(spark, rows)
-        changes = did.unit_changes(b, targets)
-        comps = did.compare(did.change_cells(changes), targets)
+        outcomes = did.unit_outcomes(b)
+        comps = did.compare(did.change_cells(outcomes, targets), targets)
         coefs = did.size_weighted(comps)
-        se = did.score_se(did.event_scores(changes, comps, coefs))
+        se = did.score_se(did.event_scores(outcomes, comps, coefs))
         part = coefs.join(se, "key", "left").select(F.lit(kind).alias("kind"),
                                                     F.col("key").cast("int").alias("rel_time"), "coef", "se")
         out = part if out is None else out.unionByName(part)
@@ -629,10 +629,9 @@ def switcher_placebos(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_bootstrap_se(spark: SparkSession, data_dir: str, reps: int = 100, seed: int = 12345) -> DataFrame:
     """Switcher effects with SEs from resampling units with replacement (one job for all replicates)."""
     b = balanced_panel(spark, data_dir)
-    targets, changes = _switchers(spark, b)
-    coefs = did.size_weighted(did.compare(did.change_cells(changes), targets))
-    draws = did.resample_counts(changes.select("unit").distinct(), reps, seed)
-    boot = did.size_weighted(did.compare(did.change_cells(changes, draws), targets, n_reps=reps))
+    targets, outcomes = _switchers(spark, b)
+    coefs = did.size_weighted(did.compare(did.change_cells(outcomes, targets), targets))
+    boot = did.size_weighted(did.compare(did.change_cells(outcomes, targets, reps, seed), targets, n_reps=reps))
     spread = boot.groupBy("key").agg(F.stddev_samp("coef").alias("se"), F.count("coef").alias("n_reps"))
     return (coefs.join(spread, "key", "left")
             .select(F.col("key").cast("int").alias("rel_time"), "coef", "se", F.col("n_reps").cast("int")))
@@ -645,7 +644,7 @@ def multiplier_bootstrap_bands(spark: SparkSession, data_dir: str, reps: int = 1
     coefs, scores = callaway_event(spark, balanced_panel(spark, data_dir))
     c = coefs.where(F.col("rep") == 0).select("key", "coef").toPandas().sort_values("key")
     keys = [int(k) for k in c["key"]]
-    dev = did.multiplier_replicates(scores, keys, reps, seed)
+    dev = did.multiplier_replicates(scores, reps, seed)
     q75, q25 = np.percentile(dev, [75, 25], axis=0)
     se = (q75 - q25) / 1.349
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -701,10 +700,10 @@ def estimate_unit_years_all(spark: SparkSession, data_dir: str, out_dir: str | N
     cs = coefs.join(did.score_se(scores), "key", "left").select(
         F.col("key").alias("rel_time"), "coef", "se").toPandas()
     parts.append(comparison_rows("es_callaway", cs, WINDOW, False))
-    targets, changes = _switchers(spark, b)
-    comps = did.compare(did.change_cells(changes), targets)
+    targets, outcomes = _switchers(spark, b)
+    comps = did.compare(did.change_cells(outcomes, targets), targets)
     sc = did.size_weighted(comps)
-    sw = sc.join(did.score_se(did.event_scores(changes, comps, sc)), "key", "left").select(
+    sw = sc.join(did.score_se(did.event_scores(outcomes, comps, sc)), "key", "left").select(
         F.col("key").alias("rel_time"), "coef", "se").toPandas()
     parts.append(comparison_rows("es_switchers", sw, WINDOW, True))
     f1, rows = imputation.first_stage(obs)
