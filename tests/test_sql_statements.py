@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from conftest import normalise
-from panelfx.plans import area_panel, reports, unit_estimates, unit_years
+from panelfx.plans import area_audits, area_panel, reports, unit_estimates, unit_years
 from panelfx.streaming import area_stream
 
 JOBS = {
@@ -40,6 +40,7 @@ JOBS = {
     "dense_area_ids": (area_panel.dense_area_ids, area_panel.DENSE_AREA_IDS_SQL),
     "recode_never_treated": (area_panel.recode_never_treated, area_panel.RECODE_NEVER_TREATED_SQL),
     "estimable_sample": (area_panel.estimable_sample, area_panel.ESTIMABLE_SAMPLE_SQL),
+    "audit_effect_ids": (area_audits.audit_effect_ids, area_audits.AUDIT_EFFECT_IDS_SQL),
     "residualize_two_way": (unit_estimates.residualize_two_way, unit_estimates.RESIDUALIZE_TWO_WAY_SQL),
     "static_twfe": (unit_estimates.static_twfe, unit_estimates.STATIC_TWFE_SQL),
     "twfe_row_weights": (unit_estimates.twfe_row_weights, unit_estimates.TWFE_ROW_WEIGHTS_SQL),
