@@ -55,7 +55,7 @@ def test_adoption_curve_stream_matches_batch(spark, made_up, tmp_path):
 def test_batches_follow_volume_not_files(spark, made_up, tmp_path):
     folder = str(tmp_path / "split")
     _split_folder(made_up, folder, parts=6)
-    for job in (area_stream.stream_adoption_curve,):
+    for job in (area_stream.area_days_stream_upsert, area_stream.stream_adoption_curve):
         out = str(tmp_path / job.__name__)
         job(spark, folder, out_dir=out)
         assert [n for n in os.listdir(f"{out}/_checkpoint/commits") if n.isdigit()] == ["0"]
