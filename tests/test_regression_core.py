@@ -117,3 +117,11 @@ def test_no_prediction_across_unconnected_units(spark):
     within = {(i, t): y for i, t, y, treated in rows if not treated}
     assert {k: v for k, v in got.items() if v is not None} == pytest.approx(within)
     assert len(got) == len(rows)
+
+
+def test_tables_stay_small_whatever_the_batch():
+    batches = [pd.DataFrame({"_grp": np.repeat(np.arange(k, k + 300), 7)}) for k in (0, 299)]
+    tables = list(fe.whole_groups(iter(batches), 100))
+    assert max(map(len, tables)) < 100 + 2 * 7
+    assert pd.concat(tables)["_grp"].tolist() == pd.concat(batches)["_grp"].tolist()
+    assert all(a["_grp"].iloc[-1] != b["_grp"].iloc[0] for a, b in zip(tables, tables[1:]))
