@@ -125,3 +125,10 @@ def test_tables_stay_small_whatever_the_batch():
     assert max(map(len, tables)) < 100 + 2 * 7
     assert pd.concat(tables)["_grp"].tolist() == pd.concat(batches)["_grp"].tolist()
     assert all(a["_grp"].iloc[-1] != b["_grp"].iloc[0] for a, b in zip(tables, tables[1:]))
+
+
+def test_a_cohorts_units_never_meet_in_one_task(spark):
+    rows = [(u, t, u % 3, float((7 * u + 3 * t) % 11)) for u in range(90) for t in range(5)]
+    df = spark.createDataFrame(rows, "id long, year int, cohort int, y double")
+    f = fe.fit(df, fe.Design(outcomes=["y"], shared="year", absorb=fe.Absorb("cohort"), cluster="id"))
+    assert f.sums.count() == 3 * 5 and f.n_clusters == 90
