@@ -6,15 +6,13 @@ shares both effects, so the projection on the effects depends only on cell momen
 
 1. Rows are reduced to pieces per (effect a, effect b, cluster) with sums of w, w*y,
    w*x, w*y*y, w*x*x, w*x*y (one hash aggregate with map-side partial sums).
-2. On the cell table (a, b) the part of the weighted cell means of y and x that both effects explain is removed
-   by conjugate gradients.  A step demeans the search direction by b and by a (two window aggregates,
-   one exchange each, keyed by a level, so no key holds more cells than its level spans) and sends a few sums
-   to the driver.  Badly connected effects need about as many steps as the longest chain of levels, where
-   plain alternating sweeps need the square of it.  Cells stay in memory or on local disk between steps;
-   ``checkpoint`` cuts the lineage every few steps, so a lost executor costs these at most.
-3. The fitted effect part of each cell, ``cell mean - swept residual``, turns the piece
-   sums into within cross-products; the coefficient and the cluster scores follow
-   from them, and Spark sums the squared cluster scores.
+2. The effects are found by conjugate gradients on one number per level of the effect with fewer levels.  The
+   cells stay where they are, partitioned by the other effect: a step brings the levels' numbers to the cells,
+   takes out the other effect's means and returns one partial sum per level and partition, so cells are
+   never shuffled again.  A few sums per step reach the driver.  Badly connected effects need about as many steps
+   as the longest chain of levels, where plain alternating sweeps need the square of it.
+3. Each piece's fitted part, the sum of its two effects, turns the piece sums into within cross-products per
+   cluster; the coefficient and the cluster scores follow from them.
 
 Clusters need not nest in either effect.
 """
@@ -44,80 +42,83 @@ class CrossedFit:
     n_effects: int | None = None
 
 
-def _demeaned(cells: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Remove the weighted mean of ``columns`` within each level of ``key``.
+#: Up to so many levels are handed to every task; more are joined by shuffles.
+LEVELS_TO_ALL = 1_000_000
 
-    A window aggregate keeps the plan linear (one exchange per call); a groupBy joined
-    back would reference the cell table twice and double the plan at every step.
-    """
+
+def _joined(table: DataFrame, levels: DataFrame, key: str, n: int) -> DataFrame:
+    return table.join(F.broadcast(levels) if n <= LEVELS_TO_ALL else levels, key)
+
+
+def _demeaned(cells: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Remove the weighted mean of ``columns`` within each level of ``key``."""
     by = Window.partitionBy(key)
     return cells.withColumns({c: F.col(c) - F.sum(F.col("W") * F.col(c)).over(by) / F.sum("W").over(by) for c in columns})
 
 
-def _absorbed(cells: DataFrame, a: str, b: str, columns: list[str], tol: float, cut_every: int = 8) -> tuple[DataFrame, int]:
-    """Project both effects out of ``columns``; returns the cells with the columns' remaining parts and the steps taken.
+def _effects(cells: DataFrame, a: str, b: str, n: int, columns: list[str], tol: float) -> tuple[DataFrame, DataFrame, int]:
+    """The effects of ``a`` and of ``b`` that fit ``columns`` best, a table for each, and the steps taken.
 
-    With T the demeaning by b and then by a, what remains is the solution of (I - T) z = 0 nearest to the column.  Steps end
-    when (I - T) z, computed anew, is ``tol`` times the column's size or less, or stops shrinking.
+    ``cells`` are partitioned by ``a``; ``n`` is about the number of levels of ``b``.  With M the means by b of what is left after
+    demeaning by a, the effects of b solve M(column - effect) = 0.  Steps end when this, computed anew, is ``tol`` times
+    the column's size or less, or stops shrinking.
     """
-    names = [c for c in cells.columns if c not in columns]
+    w = F.col("W")
 
-    def moved(table: DataFrame, source: str) -> DataFrame:
-        """Add v = (I - T) of the columns named ``source``."""
-        copy = table.withColumns({f"{c}_v": F.col(f"{c}{source}") for c in columns})
-        copy = _demeaned(_demeaned(copy, b, [f"{c}_v" for c in columns]), a, [f"{c}_v" for c in columns])
-        return copy.withColumns({f"{c}_v": F.col(f"{c}{source}") - F.col(f"{c}_v") for c in columns})
+    def means(table: DataFrame, names: list[str]) -> DataFrame:
+        """M of ``names``, and the sums of squares behind it (``_q``)."""
+        return _demeaned(table, a, names).groupBy(b).agg(
+            F.sum(w).alias("W"), *[(F.sum(w * F.col(c)) / F.sum(w)).alias(c) for c in names], *[F.sum(w * F.col(c) * F.col(c)).alias(f"{c}_q") for c in names])
 
-    def sums(table: DataFrame, pairs: list[tuple[str, str]]) -> list[list[float]]:
-        w = F.col("W")
-        row = table.agg(*[F.coalesce(F.sum(w * F.col(f"{c}{x}") * F.col(f"{c}{z}")), F.lit(0.0)) for c in columns for x, z in pairs]).first()
-        return [list(row[k * len(pairs):(k + 1) * len(pairs)]) for k in range(len(columns))]
+    def sums(table: DataFrame, values: list[str]) -> list[list[float]]:
+        row = table.agg(*[F.coalesce(F.sum(F.expr(v.replace("@", c))), F.lit(0.0)) for c in columns for v in values]).first()
+        return [list(row[k * len(values):(k + 1) * len(values)]) for k in range(len(columns))]
 
-    cells = _demeaned(cells, a, columns)
+    found = cells.groupBy(b).agg(*[F.lit(0.0).alias(f"{c}_e") for c in columns]).checkpoint()
     steps, last, whole = 0, [float("inf")] * len(columns), None
     while True:
         # (Re)start from the true remainder, so that rounding errors don't add up.
-        state = moved(cells, "").select(*names, *columns, *[F.col(f"{c}_v").alias(f"{c}_r") for c in columns],
-                                        *[F.col(f"{c}_v").alias(f"{c}_p") for c in columns]).checkpoint()
-        size = sums(state, [("", ""), ("_r", "_r")])
+        rest = _joined(cells, found, b, n).withColumns({c: F.col(c) - F.col(f"{c}_e") for c in columns})
+        state = means(rest, columns).join(found, b).select(
+            b, "W", *[F.col(x.replace("@", c)).alias(y.replace("@", c)) for c in columns for x, y in (("@_e", "@_e"), ("@", "@_r"), ("@", "@_p"), ("@_q", "@_q"))]).checkpoint()
+        size = sums(state, ["@_q", "W * @_r * @_r"])
         log.info("crossed effects: %d steps, remainders %s", steps, [r for _, r in size])
         whole = whole or [y for y, _ in size]
         if all(r <= tol * tol * y or r >= before / 4 for (_, r), y, before in zip(size, whole, last)):
-            return state.select(*names, *columns), steps
+            others = rest.groupBy(a).agg(*[(F.sum(w * F.col(c)) / F.sum(w)).alias(f"{c}_o") for c in columns]).checkpoint()
+            return others, found, steps
         last = [r for _, r in size]
-        goal, held = [tol * tol * y / 16 for y in whole], []
-        while True:
-            state = moved(state, "_p").persist(StorageLevel.MEMORY_AND_DISK)
-            held.append(state)
+        goal = [tol * tol * y / 16 for y in whole]
+        left = [True]
+        while any(left):
+            ahead = state.select(b, *[F.col(f"{c}_p").alias(f"{c}_v") for c in columns])
+            moved = means(_joined(cells.select(a, b, "W"), ahead, b, n), [f"{c}_v" for c in columns])
+            state = state.join(moved.select(b, *[f"{c}_v" for c in columns]), b).checkpoint()
             update, left = {}, []
-            for c, (rr, pv, rv, vv), enough in zip(columns, sums(state, [("_r", "_r"), ("_p", "_v"), ("_r", "_v"), ("_v", "_v")]), goal):
+            for c, (rr, pv, rv, vv), enough in zip(columns, sums(state, ["W * @_r * @_r", "W * @_p * @_v", "W * @_r * @_v", "W * @_v * @_v"]), goal):
                 pace = rr / pv if pv > 0 and rr > enough else 0.0
                 after = max(rr - 2 * pace * rv + pace * pace * vv, 0.0)
-                rest = F.col(f"{c}_r") - F.lit(pace) * F.col(f"{c}_v")
-                update |= {c: F.col(c) - F.lit(pace) * F.col(f"{c}_p"), f"{c}_r": rest, f"{c}_p": rest + F.lit(after / rr if rr > 0 else 0.0) * F.col(f"{c}_p")}
+                less = F.col(f"{c}_r") - F.lit(pace) * F.col(f"{c}_v")
+                update |= {f"{c}_e": F.col(f"{c}_e") + F.lit(pace) * F.col(f"{c}_p"), f"{c}_r": less,
+                           f"{c}_p": less + F.lit(after / rr if rr > 0 else 0.0) * F.col(f"{c}_p")}
                 left.append(pace > 0 and after > enough)
             steps += 1
-            state = state.select(*names, *[v.alias(k) for k, v in update.items()])
-            if len(held) == cut_every or not any(left):
-                state = state.checkpoint()
-                for table in held:
-                    table.unpersist()
-                held = []
-            if not any(left):
-                cells = state.select(*names, *columns)
-                break
-
-
-def linked_groups(cells: DataFrame, a: str, b: str) -> int:
+            state = state.select(b, "W", *[v.alias(k) for k, v in update.items()])
+        found = state.select(b, *[f"{c}_e" for c in columns])
+
+
+def linked_groups(cells: DataFrame, a: str, b: str, n: int) -> int:
     """Number of groups of levels that shared cells link, directly or through others.
 
-    Each sweep hands every level the smallest label of its neighbours; there are as many sweeps as the longest chain has links.
+    ``cells`` and ``n`` are as for ``_effects``.  Each sweep hands every level of ``b`` the smallest label of its neighbours;
+    sweeps grow with the longest chain of links.
     """
-    labels = cells.select(a, b, F.xxhash64(F.col(a)).alias("_label"))
+    labels = cells.select(b).distinct().withColumn("_label", F.xxhash64(b))
     before = None
     while True:
-        for key in (b, a, b, a):
-            labels = labels.withColumn("_label", F.min("_label").over(Window.partitionBy(key)))
+        for _ in range(2):
+            near = _joined(cells.select(a, b), labels, b, n).withColumn("_label", F.min("_label").over(Window.partitionBy(a)))
+            labels = near.groupBy(b).agg(F.min("_label").alias("_label"))
         labels = labels.checkpoint()
         now = labels.agg(F.count_distinct("_label"), F.sum(F.col("_label").cast("decimal(38,0)"))).first()
         if now == before:
@@ -137,34 +138,41 @@ def crossed_regression(df: DataFrame, y: str, x: str, a: str, b: str, weight: st
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
     yy, xx = F.col(y).cast("double"), F.col(x).cast("double")
     rows = df.where(yy.isNotNull() & xx.isNotNull() & F.col(a).isNotNull() & F.col(b).isNotNull()
-                    & (w.isNotNull() if weight else F.lit(True)))
+                    & (w > 0 if weight else F.lit(True)))
     clu = F.col(cluster) if cluster else F.lit(0)
     pieces = (rows.groupBy(a, b, clu.alias("_clu"))
               .agg(F.count(F.lit(1)).alias("n"), F.sum(w).alias("W"), F.sum(w * yy).alias("Sy"),
                    F.sum(w * xx).alias("Sx"), F.sum(w * xx * xx).alias("Sxx"), F.sum(w * xx * yy).alias("Sxy"))
-              .checkpoint())
-    cells = (pieces.groupBy(a, b).agg(F.sum("W").alias("W"), F.sum("Sy").alias("Sy"), F.sum("Sx").alias("Sx"))
-             .where(F.col("W") > 0)
-             .select(a, b, "W", (F.col("Sy") / F.col("W")).alias("ybar"), (F.col("Sx") / F.col("W")).alias("xbar"))
-             .withColumn("ry", F.col("ybar")).withColumn("rx", F.col("xbar")))
-    cells, steps = _absorbed(cells, a, b, ["ry", "rx"], tol)
-    # Fitted effect part per cell: p = cell mean - residual.
-    fitted = cells.select(a, b, (F.col("ybar") - F.col("ry")).alias("py"), (F.col("xbar") - F.col("rx")).alias("px"))
-    p = pieces.join(fitted, [a, b])
-    sxy = F.col("Sxy") - F.col("px") * F.col("Sy") - F.col("py") * F.col("Sx") + F.col("W") * F.col("px") * F.col("py")
-    sxx = F.col("Sxx") - 2 * F.col("px") * F.col("Sx") + F.col("W") * F.col("px") * F.col("px")
-    p = p.withColumns({"_sxy": sxy, "_sxx": sxx}).checkpoint()
-    tot = p.agg(F.sum("_sxy"), F.sum("_sxx"), F.sum("n"), F.count_distinct("_clu"), F.sum("Sxx")).first()
-    n_obs, G = int(tot[2] or 0), int(tot[3] or 0)
-    effects = None
-    if count_effects:
-        levels = pieces.agg(F.count_distinct(a), F.count_distinct(b)).first()
-        effects = levels[0] + levels[1] - (linked_groups(pieces.select(a, b).distinct(), a, b) if n_obs else 0)
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    held = [pieces]
+    try:
+        levels = dict(zip((a, b), pieces.agg(F.approx_count_distinct(a), F.approx_count_distinct(b)).first()))
+        many, few = sorted((a, b), key=levels.get, reverse=True)
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        cells = (pieces.select(a, b, "W", "Sy", "Sx").repartition(parts, many).groupBy(many, few)
+                 .agg(F.sum("W").alias("W"), (F.sum("Sy") / F.sum("W")).alias("y"), (F.sum("Sx") / F.sum("W")).alias("x"))
+                 .select(F.col(many).alias("_many"), F.col(few).alias("_few"), "W", F.col("y").alias("_y"), F.col("x").alias("_x"))
+                 .sortWithinPartitions("_many").persist(StorageLevel.MEMORY_AND_DISK))
+        held.append(cells)
+        others, found, steps = _effects(cells, "_many", "_few", levels[few], ["_y", "_x"], tol)
+        p = _joined(pieces.withColumnsRenamed({many: "_many", few: "_few"}), found, "_few", levels[few])
+        p = _joined(p, others, "_many", levels[many]).withColumns({"py": F.col("_y_e") + F.col("_y_o"), "px": F.col("_x_e") + F.col("_x_o")})
+        sxy = F.col("Sxy") - F.col("px") * F.col("Sy") - F.col("py") * F.col("Sx") + F.col("W") * F.col("px") * F.col("py")
+        sxx = F.col("Sxx") - 2 * F.col("px") * F.col("Sx") + F.col("W") * F.col("px") * F.col("px")
+        clusters = p.groupBy("_clu").agg(F.sum(sxy).alias("_sxy"), F.sum(sxx).alias("_sxx"), F.sum("n").alias("n"), F.sum("Sxx").alias("Sxx")).checkpoint()
+        tot = clusters.agg(F.sum("_sxy"), F.sum("_sxx"), F.sum("n"), F.count("_clu"), F.sum("Sxx")).first()
+        n_obs, G = int(tot[2] or 0), int(tot[3] or 0)
+        effects = None
+        if count_effects:
+            effects = others.count() + found.count() - (linked_groups(cells, "_many", "_few", levels[few]) if n_obs else 0)
+    finally:
+        for table in held:
+            table.unpersist()
     if not tot[1] or tot[1] <= 1e-12 * tot[4]:
         return CrossedFit(None, None, n_obs, G, steps, effects)
     beta = tot[0] / tot[1]
-    meat = (p.groupBy("_clu").agg(F.sum(F.col("_sxy") - F.lit(beta) * F.col("_sxx")).alias("_u"))
-            .agg(F.sum(F.col("_u") * F.col("_u"))).first()[0])
+    score = F.col("_sxy") - F.lit(beta) * F.col("_sxx")
+    meat = clusters.agg(F.sum(score * score)).first()[0]
     if count_effects and (G < 2 or n_obs <= 1 + effects):
         return CrossedFit(float(beta), None, n_obs, G, steps, effects)
     m = (G / (G - 1) if G > 1 else 1.0) * ((n_obs - 1) / (n_obs - 1 - effects) if count_effects else 1.0)

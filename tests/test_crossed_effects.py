@@ -55,3 +55,14 @@ def test_nothing_left_to_estimate(spark):
     assert fitted(spark, rows).coef is None
     few = np.array([(0, 0, 1, 1.0, 2.0), (0, 1, 1, 2.0, 5.0), (1, 0, 2, 3.0, 1.0), (1, 1, 2, 9.0, 3.0)])
     assert fitted(spark, few).se is None and fitted(spark, few).coef == pytest.approx(dense(few)[0])
+
+
+def test_effects_are_found_per_level(spark):
+    rng = np.random.default_rng(3)
+    rows = [(a, b, float(rng.uniform(1, 2)), float(np.sin(a) + b * b)) for a in range(9) for b in range(4) if (a + b) % 3]
+    cells = spark.createDataFrame(rows, "a long, b long, W double, y double")
+    others, found, _ = crossed._effects(cells, "a", "b", 4, ["y"], 1e-10)
+    of_a, of_b = (dict(map(tuple, t.collect())) for t in (others, found))
+    assert (len(of_a), len(of_b)) == (9, 4)
+    assert [of_a[a] + of_b[b] for a, b, _, _ in rows] == pytest.approx([y for *_, y in rows], abs=1e-7)
+    assert crossed.linked_groups(cells, "a", "b", 4) == 1
