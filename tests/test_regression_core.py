@@ -132,3 +132,14 @@ def test_a_cohorts_units_never_meet_in_one_task(spark):
     df = spark.createDataFrame(rows, "id long, year int, cohort int, y double")
     f = fe.fit(df, fe.Design(outcomes=["y"], shared="year", absorb=fe.Absorb("cohort"), cluster="id"))
     assert f.sums.count() == 3 * 5 and f.n_clusters == 90
+
+
+def test_rows_stay_in_place_when_predicted(spark):
+    df = spark.createDataFrame([(u, t, float(u + t)) for u in range(20) for t in range(4)], "id long, year int, y double")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fitted = fe.fitted_part(fe.fit(df, fe.Design(outcomes=["y"], shared="year", absorb=fe.Absorb("id"))), df)
+        assert "SortMergeJoin" not in fitted._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
