@@ -8,9 +8,10 @@ shares both effects, so the projection on the effects depends only on cell momen
    w*x, w*y*y, w*x*x, w*x*y (one hash aggregate with map-side partial sums).
 2. The effects are found by conjugate gradients on one number per level of the effect with fewer levels.  The
    cells stay where they are, partitioned by the other effect: a step brings the levels' numbers to the cells,
-   takes out the other effect's means and returns one partial sum per level and partition, so cells are
-   never shuffled again.  A few sums per step reach the driver.  Badly connected effects need about as many steps
-   as the longest chain of levels, where plain alternating sweeps need the square of it.
+   takes out the other effect's means and returns one partial sum per level and partition that holds it, so cells are
+   never shuffled again.  Levels of the other effect that start with the same partner lie side by side, which keeps
+   the partial sums few however many partitions there are.  A few sums per step reach the driver.  Badly connected
+   effects need about as many steps as the longest chain of levels, where plain alternating sweeps need the square of it.
 3. Each piece's fitted part, the sum of its two effects, turns the piece sums into within cross-products per
    cluster; the coefficient and the cluster scores follow from them.
 
@@ -50,6 +51,16 @@ def _joined(table: DataFrame, levels: DataFrame, key: str, n: int) -> DataFrame:
     return table.join(F.broadcast(levels) if n <= LEVELS_TO_ALL else levels, key)
 
 
+def _side_by_side(pieces: DataFrame, many: str, few: str, n: int, parts: int) -> DataFrame:
+    """``pieces`` in ``parts`` partitions that hold levels of ``many`` whole, those with common partners in ``few`` together.
+
+    Adds ``_many``, a struct of the level's smallest partner and the level, by which the rows are
+    partitioned; ``n`` is about the number of levels of ``many``.
+    """
+    first = pieces.groupBy(many).agg(F.min(few).alias("_near"))
+    return _joined(pieces, first, many, n).withColumn("_many", F.struct("_near", F.col(many).alias("level"))).repartitionByRange(parts, "_many")
+
+
 def _demeaned(cells: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Remove the weighted mean of ``columns`` within each level of ``key``."""
     by = Window.partitionBy(key)
@@ -149,12 +160,13 @@ def crossed_regression(df: DataFrame, y: str, x: str, a: str, b: str, weight: st
         levels = dict(zip((a, b), pieces.agg(F.approx_count_distinct(a), F.approx_count_distinct(b)).first()))
         many, few = sorted((a, b), key=levels.get, reverse=True)
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        cells = (pieces.select(a, b, "W", "Sy", "Sx").repartition(parts, many).groupBy(many, few)
+        cells = (_side_by_side(pieces.select(a, b, "W", "Sy", "Sx"), many, few, levels[many], parts).groupBy("_many", few)
                  .agg(F.sum("W").alias("W"), (F.sum("Sy") / F.sum("W")).alias("y"), (F.sum("Sx") / F.sum("W")).alias("x"))
-                 .select(F.col(many).alias("_many"), F.col(few).alias("_few"), "W", F.col("y").alias("_y"), F.col("x").alias("_x"))
+                 .select("_many", F.col(few).alias("_few"), "W", F.col("y").alias("_y"), F.col("x").alias("_x"))
                  .sortWithinPartitions("_many").persist(StorageLevel.MEMORY_AND_DISK))
         held.append(cells)
         others, found, steps = _effects(cells, "_many", "_few", levels[few], ["_y", "_x"], tol)
+        others = others.withColumn("_many", F.col("_many.level"))
         p = _joined(pieces.withColumnsRenamed({many: "_many", few: "_few"}), found, "_few", levels[few])
         p = _joined(p, others, "_many", levels[many]).withColumns({"py": F.col("_y_e") + F.col("_y_o"), "px": F.col("_x_e") + F.col("_x_o")})
         sxy = F.col("Sxy") - F.col("px") * F.col("Sy") - F.col("py") * F.col("Sx") + F.col("W") * F.col("px") * F.col("py")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelfx.operators import crossed
 
@@ -66,3 +67,15 @@ def test_effects_are_found_per_level(spark):
     assert (len(of_a), len(of_b)) == (9, 4)
     assert [of_a[a] + of_b[b] for a, b, _, _ in rows] == pytest.approx([y for *_, y in rows], abs=1e-7)
     assert crossed.linked_groups(cells, "a", "b", 4) == 1
+
+
+def test_levels_with_common_partners_lie_together(spark):
+    # 40 regions of 12 areas and 10 days; each area meets all days of its region.
+    rows = [(100 * area + region, 100 * region + day) for area in range(12) for region in range(40) for day in range(10)]
+    pieces = spark.createDataFrame(rows, "area long, day long")
+    placed = crossed._side_by_side(pieces, "area", "day", 480, 20).withColumn("part", F.spark_partition_id()).cache()
+    assert sorted(map(tuple, placed.select("area", "day").collect())) == sorted(rows)
+    assert placed.select("area", "part").distinct().count() == 480
+    # A day's partial sums come from one partition, or two where a region is cut; hashed areas would lie in up to 12.
+    assert placed.select("day", "part").distinct().count() <= 2 * 400
+    assert placed.select("part").distinct().count() > 10
