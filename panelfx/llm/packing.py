@@ -171,6 +171,7 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, window: int = 4096,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared_encoder.cache_clear()  # this worker may have encoded texts before; the index needs the room
+        pa.default_memory_pool().release_unused()
         first = TaskContext.get().partitionId() << 40
         number = iter(range(first, first + (1 << 40)))
         schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()),

@@ -1,10 +1,12 @@
 """Token ids of whole texts, with repeated words encoded once.
 
 Tokenizers that split a text before they merge never merge across the border between a
-non-space character and the white space behind it, so the ids of a text are the ids of its
-units (a word with the white space before it) put together.  Words repeat far more often
-than texts do: a task splits whole batches column-wise, numbers the distinct units and calls
-the tokenizer only for those that it hasn't met yet.
+non-space character and the white space behind it, nor between a letter and the punctuation
+behind it, so the ids of a text are the ids of its units (a word with the white space before it,
+or punctuation) put together.  Words repeat far more often than texts do: a task splits whole
+batches column-wise, numbers the distinct units and calls the tokenizer only for those that it
+hasn't met yet.  Where the tokenizer drops white space and case, units do without them too, so
+that a word is one unit wherever it stands.
 """
 
 from __future__ import annotations
@@ -12,7 +14,9 @@ from __future__ import annotations
 import functools
 import json
 import os
+import string
 import struct
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,8 +29,14 @@ from pyspark.sql import functions as F
 from panelfx.session import ship_package
 
 #: ASCII's white space, and the UTF-8 forms of Unicode's other White_Space characters as numbers.
-ASCII_SPACE = np.isin(np.arange(256), [*range(0x09, 0x0E), 0x20])
+ASCII_SPACE = b"\t\n\v\f\r "
 WIDE_SPACE = [int.from_bytes(chr(c).encode()) for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
+#: Punctuation that never belongs to the word before it; apostrophes and underscores may.
+CLOSING = string.punctuation.translate(str.maketrans("", "", "'_")).encode()
+#: The kind of each byte, for bytes.translate.
+SPACE, SMALL, CAPITAL, CLOSES, WIDE = 1, 2, 3, 4, 5
+KINDS = bytes(SPACE if b in ASCII_SPACE else CLOSES if b in CLOSING else WIDE if b >= 0x80 else SMALL if chr(b).islower() else CAPITAL if chr(b).isupper() else 0 for b in range(256))
+TO_SMALL = bytes(range(256)).lower()
 #: Marks the borders of units; no Unicode text may hold this code point, and one that does is encoded whole.
 BORDER = "\uffff"
 
@@ -60,28 +70,42 @@ def gather_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def units_of(texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+def text_bytes(texts: pa.LargeStringArray) -> tuple[np.ndarray, bytes]:
+    """Where each text starts and ends in the bytes of all, and these bytes."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    size = int(offsets[-1] - offsets[0])
+    return offsets - offsets[0], texts.buffers()[2].slice(int(offsets[0]), size).to_pybytes() if size else b""
+
+
+def units_of(texts: pa.LargeStringArray, bare: bool = False) -> tuple[pa.LargeStringArray, np.ndarray]:
     """The units of ``texts`` (without nulls) one after the other, and where each text's units start and end.
 
-    A unit ends where ASCII white space follows any other character; the units share the texts' bytes.
+    A unit ends where ASCII white space follows any other character, or ASCII punctuation an ASCII letter.
+    ``bare`` units come without ASCII's white space and with small letters for its capitals.
     """
-    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    base, end = int(offsets[0]), int(offsets[-1])
-    data = texts.buffers()[2].slice(base, end - base) if end > base else pa.py_buffer(b"")
+    offsets, data = text_bytes(texts)
+    kind = np.frombuffer(data.translate(KINDS), np.uint8)
+    space = kind == SPACE
+    border = np.zeros(len(data) + 1, bool)
+    border[1:-1] = space[1:] & ~space[:-1] | (kind[1:] == CLOSES) & ((kind[:-1] == SMALL) | (kind[:-1] == CAPITAL))
+    wide = np.flatnonzero(border[1:-1] & (kind[:-1] == WIDE)) + 1
     text = np.frombuffer(data, np.uint8)
-    space = ASCII_SPACE[text]
-    border = np.zeros(len(text) + 1, bool)
-    border[1:-1] = space[1:] & ~space[:-1]
-    wide = np.flatnonzero(border[1:-1] & (text[:-1] >= 0x80)) + 1
     if len(wide):
         # No border where the character before is white space outside ASCII.
         code = sum(text[np.maximum(wide - k, 0)].astype(np.int64) << 8 * (k - 1) for k in (1, 2, 3))
         border[wide[np.isin(code, WIDE_SPACE) | np.isin(code & 0xFFFF, WIDE_SPACE)]] = False
-    starts = offsets - base
-    border[starts] = True
+    border[offsets] = True
     borders = np.flatnonzero(border)
-    units = pa.LargeStringArray.from_buffers(len(borders) - 1, pa.py_buffer(borders), data)
-    return units, np.searchsorted(borders, starts)
+    places = np.searchsorted(borders, offsets)
+    if bare:
+        # A capital before a character outside ASCII stays, as small letters compose with other marks.
+        marked = np.flatnonzero((kind[:-1] == CAPITAL) & (kind[1:] == WIDE) & ~border[1:-1])
+        dropped = np.zeros(len(data) + 1, np.int32)
+        np.cumsum(space, out=dropped[1:])
+        data = bytearray(data.translate(TO_SMALL, ASCII_SPACE))
+        np.frombuffer(data, np.uint8)[marked - dropped[marked]] = text[marked]
+        borders = borders - dropped[borders]
+    return pa.LargeStringArray.from_buffers(len(borders) - 1, pa.py_buffer(borders), pa.py_buffer(data)), places
 
 
 class TextEncoder:
@@ -104,49 +128,66 @@ class TextEncoder:
         stored = json.loads(data)
         steps = stored["pre_tokenizer"]
         #: Texts with one of these are encoded whole: added tokens are found, as written, before a text is split.
-        self.whole = [BORDER, *(t["content"] for t in stored.get("added_tokens", []))]
+        self.whole = [s.encode() for s in (BORDER, *(t["content"] for t in stored.get("added_tokens", [])))]
         own = [s["pattern"]["Regex"] for s in steps.get("pretokenizers", []) if s["type"] == "Split"]
         self.split = regex.compile(own[0] if own else BYTE_LEVEL_SPLIT).findall
-        self.pack = lambda ids: struct.pack(f"<{len(ids)}{'H' if self.dtype == '<u2' else 'I'}", *ids)
+        letter = "H" if self.dtype == "<u2" else "I"
+        self.pack = lambda ids: struct.pack(f"<{len(ids)}{letter}", *ids)  # without self, or only the garbage collector frees the encoder
         self.letters = dict(enumerate(byte_characters()))
+        #: White space only parts words, and capitals count as small letters.
+        small = string.ascii_lowercase
+        self.bare = self.split(f" \t\n{small} .  1 \n") == [small, ".", "1"] and self._normal(small.upper()) == small
+
+    def _merge(self, word: str) -> bytes:
+        symbols = word if word.isascii() and word.isalnum() else word.encode().decode("latin-1").translate(self.letters)
+        return self.pack([t.id for t in self.tokenizer.model.tokenize(symbols)])
 
     def _word(self, word: str) -> bytes:
         """Ids of a word that the younger generation doesn't have."""
         ids = self.older.get(word)
         if ids is None:
-            symbols = word if word.isascii() and word.isalnum() else word.encode().decode("latin-1").translate(self.letters)
-            ids = self.pack([t.id for t in self.tokenizer.model.tokenize(symbols)])
+            ids = self._merge(word)
         self.known[word] = ids
         return ids
 
     def _normal(self, text: str) -> str:
         return self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
 
-    def _learn(self, units: list[str]) -> None:
-        """Remember the ids of new units: normalise all at once, split each, merge each new word."""
+    def _learn(self, units: list[str]) -> list[bytes]:
+        """Remember and return the ids of new units: normalise all at once, split each, merge each new word."""
         known, older = self.known, self.older
-        met = {u: ids for u in units if (ids := older.get(u)) is not None}
-        known.update(met)
-        units = [u for u in units if u not in met]
-        plain = self._normal(BORDER.join(units))
-        for unit, text in zip(units, plain.split(BORDER)):
-            known[unit] = b"".join([known.get(w) or self._word(w) for w in self.split(text)])
+        others = []
+        for unit in units:
+            if (ids := older.get(unit)) is not None:
+                known[unit] = ids
+            elif self.bare and unit.isalpha() and unit.isascii():  # normal already, and one word
+                known[unit] = self._merge(unit)
+            else:
+                others.append(unit)
+        plain = self._normal(BORDER.join(others))
+        for unit, text in zip(others, plain.split(BORDER)):
+            if text.isascii() or unicodedata.is_normalized("NFC", text):
+                known[unit] = b"".join([known.get(w) or self._word(w) for w in self.split(text)])
+            else:  # small letters that would compose if they were normalised again: not the ids of a unit spelt like that
+                known[unit] = b"".join(map(self._merge, self.split(text)))
+        return [known[u] for u in units]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` one after the other (null: none), and the number of each text's ids."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        if any(pc.any(pc.match_substring(texts, s)).as_py() for s in self.whole):
+        data = text_bytes(texts)[1]
+        if any(s in data for s in self.whole):
             coded = self.tokenizer.encode_batch(texts.to_pylist(), add_special_tokens=False)
             return np.concatenate([np.array(c.ids, self.dtype) for c in coded]), np.array([len(c.ids) for c in coded])
-        parts, offsets = units_of(texts)
+        parts, offsets = units_of(texts, self.bare)
         coded = parts.dictionary_encode()
         if len(self.known) > self.cached_units:
             self.known, self.older = {}, self.known
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self.known.get, distinct))
-        if new := [u for u, known in zip(distinct, ids) if known is None]:
-            self._learn(new)
-            ids = list(map(self.known.get, distinct))
+        new = [i for i, known in enumerate(ids) if known is None]
+        for i, learned in zip(new, self._learn([distinct[i] for i in new])):
+            ids[i] = learned
         size = np.dtype(self.dtype).itemsize
         lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // size
         starts = np.cumsum(lengths) - lengths

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import math
 import os
 import random
+import weakref
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +57,35 @@ def test_encoder_agrees_with_the_tokenizer_on_whole_texts(file):
         assert ids.tolist() == [i for c in whole for i in c.ids]
 
 
+@pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_encoder_keeps_marks_with_their_letters(file):
+    # Made up: small letters that compose where their capitals don't, and marks in an order that only a capital leaves behind.
+    texts = ["J\u030c j\u030c", "j\u030c", "J", "\u030c", "İ\u0331 \u0307\u0331", "\u0307\u0331", "H\u0331,h\u0331.", "ΟΔΟΣ. Σ,a_b-c's"]
+    encoder = tokens.TextEncoder(tokens.tokenizer_json(file))
+    whole = [c.ids for c in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    for part in ([*zip(texts, whole)], [*zip(texts, whole)][::-1]):
+        ids, counts = encoder.encode(pa.array([t for t, _ in part]))
+        assert [x.tolist() for x in np.split(ids, np.cumsum(counts)[:-1])] == [w for _, w in part]
+
+
+def test_encoder_learns_a_word_once_wherever_it_stands():
+    encoder = tokens.TextEncoder(tokens.tokenizer_json("word_bpe_49k.json"))
+    encoder.encode(pa.array(["Harbour harbour, (harbour)\nHARBOUR.", "harbour\tharbour; harbour"]))
+    assert set(encoder.known) == {"harbour", "(harbour", "(", ")", ",", ".", ";"}
+
+
+def test_encoder_frees_its_memory_at_once():
+    encoder = tokens.TextEncoder(tokens.tokenizer_json("word_bpe_49k.json"))
+    encoder.encode(pa.array(["some words"]))
+    gone = weakref.ref(encoder)
+    gc.disable()
+    try:
+        del encoder
+        assert gone() is None
+    finally:
+        gc.enable()
+
+
 def test_packing(spark):
     docs = made_up(40)
     pieces = packing.pack(table(spark, docs), tokens.tokenizer_json("word_bpe_49k.json"), 2, window=256, shard_tokens=3000).collect()
