stream_adoption_curve: keep counted versions as numbers, not dates

Symptom: counting readings from the stream spent most of its time in Python, far more than comparing a few columns needs.
Evidence: over 2.06 million readings the stage that updates state took 27 s of task time, 4 s of it JVM CPU; a state with dates and times is turned into one Python object per value, and pandas then sorted and joined columns of objects.
Fix: days, months and load times go in and out of the state as numbers, and one stable sort over arrived and counted versions finds each day's latest.
Effect: at 1 GB of input CPU 974 -> 612 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 4051 -> 2228 s, shuffle 2.50 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.80 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 766 -> 616 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,13 +87,13 @@ def area_days_stream_upsert(spark: SparkSession, data_dir: str, out_dir: str | N
     return merged_table(spark, f"{folder}/table")
 
 
-CURVE_DELTA_SCHEMA = "month_start date, d_rows long, d_treated long"
+CURVE_DELTA_SCHEMA = "month int, d_rows long, d_treated long"
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# Per node: the version currently counted for each of its reading days.
-COUNTED_STATE_SCHEMA = ("dates array<date>, loaded array<timestamp>, rids array<long>, months array<date>, "
-                        "flags array<boolean>")
-_STATE_FIELDS = ["date", "loaded_at", "reading_id", "month_start", "treated"]
+# Per node: the version currently counted for each of its reading days.  Days and months are days since 1970, load
+# times microseconds: Python turns every date or time in a state into an object of its own, numbers go as they are.
+COUNTED_STATE_SCHEMA = "days array<int>, loaded array<long>, rids array<long>, months array<int>, flags array<boolean>"
+_STATE_FIELDS = ["day", "loaded_at", "reading_id", "month", "treated"]
 
 
 def count_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -105,33 +106,23 @@ def count_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     parts = [b for b in batches if len(b)]
     if not parts:
         return
-    new = (pd.concat(parts, ignore_index=True).sort_values(["date", "loaded_at", "reading_id"])
-           .drop_duplicates("date", keep="last"))
-    if state.exists:
-        old = pd.DataFrame(dict(zip(_STATE_FIELDS, state.get)))
-    else:
-        old = pd.DataFrame({c: pd.Series(dtype=new[c].dtype) for c in _STATE_FIELDS})
-    old["loaded_at"] = pd.to_datetime(old["loaded_at"])
-    new["loaded_at"] = pd.to_datetime(new["loaded_at"])
-    m = new.merge(old, on="date", how="left", suffixes=("", "_old"))
-    has_old = m["reading_id_old"].notna()
-    newer = ~has_old | (m["loaded_at"] > m["loaded_at_old"]) | (
-        (m["loaded_at"] == m["loaded_at_old"]) & (m["reading_id"] > m["reading_id_old"]))
-    upd = m[newer]
-    if upd.empty:
+    new = [np.concatenate([b[c].to_numpy() for b in parts]) for c in _STATE_FIELDS]
+    new[1] = new[1].astype("datetime64[us]").astype("int64")
+    old = [np.array(c) for c in state.get] if state.exists else [c[:0] for c in new]
+    day, loaded, reading, month, treated = both = [np.concatenate(c) for c in zip(new, old)]
+    counted = np.arange(len(day)) >= len(new[0])
+    # A day's latest version comes last; of equal ones it is the counted one, as the sort is stable.
+    order = np.lexsort((reading, loaded, day))
+    latest = order[np.append(day[order][1:] != day[order][:-1], True)]
+    arrived = latest[~counted[latest]]
+    if not len(arrived):
         return
-    gone = upd[has_old[newer]]
-    deltas = pd.concat([
-        pd.DataFrame({"month_start": upd["month_start"], "d_rows": 1, "d_treated": upd["treated"].astype(int)}),
-        pd.DataFrame({"month_start": gone["month_start_old"], "d_rows": -1,
-                      "d_treated": -gone["treated_old"].astype(bool).astype(int)}),
-    ], ignore_index=True)
-    kept = old[~old["date"].isin(upd["date"])]
-    counted = pd.concat([kept, upd[_STATE_FIELDS]], ignore_index=True)
-    state.update((list(counted["date"]), [t.to_pydatetime() for t in counted["loaded_at"]],
-                  [int(r) for r in counted["reading_id"]], list(counted["month_start"]),
-                  [bool(f) for f in counted["treated"]]))
-    yield deltas.groupby("month_start", as_index=False)[["d_rows", "d_treated"]].sum()
+    state.update(tuple(c[latest].tolist() for c in both))
+    changed = np.append(arrived, np.flatnonzero(counted & np.isin(day, day[arrived])))
+    change = np.where(counted[changed], -1, 1)
+    months, at = np.unique(month[changed], return_inverse=True)
+    sums = [np.bincount(at, change * by).astype("int64") for by in (1, treated[changed])]
+    yield pd.DataFrame({"month": months, "d_rows": sums[0], "d_treated": sums[1]})
 
 
 def curve_writer(delta_dir: str):
@@ -167,8 +158,11 @@ def stream_adoption_curve(spark: SparkSession, data_dir: str, out_dir: str | Non
     events = checked.select("node_id", "date", "loaded_at", "reading_id",
                             month_start("year", "month").alias("month_start"),
                             (F.col("market_operation") == F.lit(1)).alias("treated"))
-    deltas = events.groupBy("node_id").applyInPandasWithState(
+    versions = events.select("node_id", F.unix_date("date").alias("day"), "loaded_at", "reading_id",
+                             F.unix_date("month_start").alias("month"), "treated")
+    deltas = versions.groupBy("node_id").applyInPandasWithState(
         count_latest, CURVE_DELTA_SCHEMA, COUNTED_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    deltas = deltas.select(F.date_from_unix_date("month").alias("month_start"), "d_rows", "d_treated")
     q = (deltas.writeStream.outputMode("append").foreachBatch(curve_writer(f"{folder}/deltas"))
          .option("checkpointLocation", f"{folder}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import shutil
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -52,6 +53,26 @@ def test_adoption_curve_stream_matches_batch(spark, made_up, tmp_path):
     assert normalise(again) == normalise(streamed)
 
 
+def test_counted_versions_are_kept_as_numbers():
+    class State:
+        exists, get = False, None
+
+        def update(self, value):
+            self.exists, self.get = True, value
+
+    def arrive(*rows):
+        frame = pd.DataFrame(rows, columns=["day", "loaded_at", "reading_id", "month", "treated"]).astype({"loaded_at": "datetime64[ns]"})
+        return [tuple(r) for part in area_stream.count_latest((1,), iter([frame, frame[:0]]), state) for r in part.itertuples(index=False)]
+
+    state = State()
+    # Made-up readings: the first day comes twice, and again with the same load time and a larger id.
+    assert arrive((5, "2020-01-02", 1, 0, True), (5, "2020-01-01", 9, 0, False), (40, "2020-01-01", 2, 31, False)) == [(0, 1, 1), (31, 1, 0)]
+    assert arrive((5, "2020-01-02", 1, 0, True), (40, "2019-12-31", 8, 31, True)) == []
+    assert arrive((5, "2020-01-02", 3, 0, False), (41, "2020-01-01", 4, 31, True)) == [(0, 0, -1), (31, 1, 1)]
+    assert [len(c) for c in state.get] == [3] * 5
+    assert {type(v) for c in state.get for v in c} == {int, bool}
+
+
 def test_batches_follow_volume_not_files(spark, made_up, tmp_path):
     folder = str(tmp_path / "split")
     _split_folder(made_up, folder, parts=6)
