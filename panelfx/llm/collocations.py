@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -117,12 +118,20 @@ class PhraseTrie:
         return self.size - before
 
     def runs(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All phrases in order, subtree by subtree, with their counts."""
-        for word in sorted(self.children):
-            child = self.children[word]
-            parts = child.runs(width - 1) if isinstance(child, PhraseTrie) else [sorted_rows(child, width - 1)]
-            for rows, counts in parts:
-                yield np.concatenate([np.full((len(rows), 1), word, ">u4"), rows], 1), np.array(counts)
+        """All phrases in order, with their counts; most words have few, so neighbouring containers are sorted as one."""
+        for burst, words in groupby(sorted(self.children), lambda word: isinstance(self.children[word], PhraseTrie)):
+            words = list(words)
+            children = [self.children[word] for word in words]
+            if burst:
+                for word, child in zip(words, children):
+                    for rows, counts in child.runs(width - 1):
+                        yield np.concatenate([np.full((len(rows), 1), word, ">u4"), rows], 1), counts
+                continue
+            rest = np.array([*chain.from_iterable(children)], f"S{4 * (width - 1)}").view(">u4").reshape(-1, width - 1)
+            counts = np.array([*chain.from_iterable(child.values() for child in children)])
+            rows = np.concatenate([np.repeat(np.array(words, np.uint32), [*map(len, children)])[:, None], rest], 1)
+            order = np.lexsort(rows.T[::-1])
+            yield rows[order].astype(">u4"), counts[order]
 
     def take_largest(self, most: int) -> PhraseTrie:
         """Remove the largest subtrees until at most ``most`` phrases remain; they form the returned trie."""
@@ -223,7 +232,7 @@ def phrase_counts(texts: DataFrame, least: int, longest: int, least_times: int,
     def rows_of(lang: str, some: pa.Array, numbers: dict[bytes, int]) -> np.ndarray:
         found = split_words(some, KINDS)
         coded = found.words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         hashes = hash_words(lang, distinct)
         number = np.zeros(len(distinct), np.uint32)
         for k in np.flatnonzero(passes(words, hashes)).tolist():

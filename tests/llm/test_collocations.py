@@ -80,3 +80,17 @@ def test_filter_never_misses(spark):
     bits = collocations.bit_filter(spark.createDataFrame(words, "lang string, phrase string"))
     assert collocations.passes(bits, collocations.hash_words("en", [w.encode() for lang, w in words if lang == "en"])).all()
     assert collocations.passes(bits, collocations.hash_words("de", [b"z%d" % i for i in range(5000)])).mean() < 0.01
+
+
+def test_small_containers_are_sorted_as_one():
+    rnd = np.random.default_rng(4)
+    # Word 500 has so many phrases that its container bursts; the others have about two each.
+    rows = np.concatenate([rnd.integers(1, 1000, (2000, 3)), np.column_stack([np.full(900, 500), rnd.integers(1, 1000, (900, 2))])]).astype(">u4")
+    rows = rows[np.lexsort(rows.T[::-1])]
+    trie = collocations.PhraseTrie(burst=100)
+    trie.add(rows)
+    runs = list(trie.runs(3))
+    assert len(runs) == 3 and [len(set(found[:, 0].tolist())) > 1 for found, _ in runs] == [True, False, True]
+    want = Counter(map(tuple, rows.tolist()))
+    assert [tuple(r) for found, _ in runs for r in found.tolist()] == sorted(want)
+    assert [n for _, counts in runs for n in counts.tolist()] == [want[r] for r in sorted(want)]
